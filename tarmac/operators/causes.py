@@ -63,3 +63,49 @@ def monthly_trend_and_causes(df: DataFrame, cap: float = 60) -> DataFrame:
     return df.groupBy(month_label("month").alias("month")).agg(
         F.avg(F.when(under, F.col("arr_delay"))).alias("mean_arr"), *counts
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each report independently of Spark.
+
+DELAY_CAUSE_COUNTS_SQL = r"""
+WITH counted AS (
+  SELECT * FROM ontime_flights
+  WHERE carrier_delay IS NOT NULL AND weather_delay IS NOT NULL
+    AND nas_delay IS NOT NULL AND security_delay IS NOT NULL
+)
+SELECT 'carrier' AS cause, CAST(count(*) FILTER (WHERE carrier_delay > 0) AS BIGINT) AS flights FROM counted
+UNION ALL SELECT 'weather', CAST(count(*) FILTER (WHERE weather_delay > 0) AS BIGINT) FROM counted
+UNION ALL SELECT 'nas', CAST(count(*) FILTER (WHERE nas_delay > 0) AS BIGINT) FROM counted
+UNION ALL SELECT 'security', CAST(count(*) FILTER (WHERE security_delay > 0) AS BIGINT) FROM counted
+"""
+
+CARRIER_CAUSE_COUNTS_SQL = r"""
+WITH counted AS (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier, *
+  FROM ontime_flights
+  WHERE carrier_delay IS NOT NULL AND weather_delay IS NOT NULL
+    AND nas_delay IS NOT NULL AND security_delay IS NOT NULL
+)
+SELECT carrier, 'carrier' AS cause, CAST(count(*) FILTER (WHERE carrier_delay > 0) AS BIGINT) AS flights FROM counted GROUP BY carrier
+UNION ALL SELECT carrier, 'weather', CAST(count(*) FILTER (WHERE weather_delay > 0) AS BIGINT) FROM counted GROUP BY carrier
+UNION ALL SELECT carrier, 'nas', CAST(count(*) FILTER (WHERE nas_delay > 0) AS BIGINT) FROM counted GROUP BY carrier
+UNION ALL SELECT carrier, 'security', CAST(count(*) FILTER (WHERE security_delay > 0) AS BIGINT) FROM counted GROUP BY carrier
+"""
+
+MONTHLY_TREND_AND_CAUSES_SQL = r"""
+SELECT CASE month WHEN 1 THEN 'JAN' WHEN 2 THEN 'FEB' WHEN 3 THEN 'MAR' WHEN 4 THEN 'APR'
+                  WHEN 5 THEN 'MAY' WHEN 6 THEN 'JUN' WHEN 7 THEN 'JUL' WHEN 8 THEN 'AUG'
+                  WHEN 9 THEN 'SEP' WHEN 10 THEN 'OCT' WHEN 11 THEN 'NOV' WHEN 12 THEN 'DEC'
+                  ELSE 'invalid' END AS month,
+       avg(arr_delay) FILTER (WHERE arr_delay < 60) AS mean_arr,
+       CAST(count(*) FILTER (WHERE all_four AND carrier_delay > 0) AS BIGINT) AS carrier,
+       CAST(count(*) FILTER (WHERE all_four AND weather_delay > 0) AS BIGINT) AS weather,
+       CAST(count(*) FILTER (WHERE all_four AND nas_delay > 0) AS BIGINT) AS nas,
+       CAST(count(*) FILTER (WHERE all_four AND security_delay > 0) AS BIGINT) AS security
+FROM (
+  SELECT *, (carrier_delay IS NOT NULL AND weather_delay IS NOT NULL AND nas_delay IS NOT NULL
+             AND security_delay IS NOT NULL) AS all_four
+  FROM ontime_flights
+)
+GROUP BY 1
+"""

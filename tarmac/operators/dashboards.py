@@ -182,3 +182,130 @@ def delay_forecast_by_carrier(df: DataFrame, horizon: int = 3, base_year: int =
         "slope",
         "intercept",
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each table independently of Spark.
+
+DEP_DELAY_BY_ORIGIN_SQL = r"""
+WITH a AS (SELECT code, max(description) AS description FROM airport_codes GROUP BY code),
+per AS (
+  SELECT origin_airport_id, CAST(count(dep_delay) AS BIGINT) AS flights, sum(dep_delay) AS total_delay
+  FROM ontime_flights GROUP BY 1
+)
+SELECT per.origin_airport_id, coalesce(a.description, CAST(per.origin_airport_id AS VARCHAR)) AS origin_name,
+       flights, total_delay, total_delay / nullif(flights, 0) AS mean_delay
+FROM per LEFT JOIN a ON a.code = per.origin_airport_id
+"""
+
+ARR_DELAY_BY_ORIGIN_SQL = r"""
+WITH a AS (SELECT code, max(description) AS description FROM airport_codes GROUP BY code),
+per AS (
+  SELECT origin_airport_id, CAST(count(arr_delay) AS BIGINT) AS flights, sum(arr_delay) AS total_delay
+  FROM ontime_flights GROUP BY 1
+)
+SELECT per.origin_airport_id, coalesce(a.description, CAST(per.origin_airport_id AS VARCHAR)) AS origin_name,
+       flights, total_delay, total_delay / nullif(flights, 0) AS mean_delay
+FROM per LEFT JOIN a ON a.code = per.origin_airport_id
+"""
+
+DELAY_BY_STATE_AND_AIRPORT_SQL = r"""
+SELECT CAST(CASE grouping(origin_state_nm, origin_airport_id) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       origin_state_nm AS state, origin_airport_id, CAST(count(*) AS BIGINT) AS flights,
+       avg(dep_delay) AS mean_dep, avg(arr_delay) AS mean_arr
+FROM ontime_flights
+GROUP BY ROLLUP (origin_state_nm, origin_airport_id)
+"""
+
+USUALLY_DELAYED_ROUTES_SQL = r"""
+SELECT * FROM (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         origin_airport_id, dest_airport_id,
+         CAST(count(arr_delay) AS BIGINT) AS arrivals,
+         CAST(count(*) FILTER (WHERE arr_delay >= 15) AS BIGINT) AS late,
+         count(*) FILTER (WHERE arr_delay >= 15) / nullif(count(arr_delay), 0) AS late_rate
+  FROM ontime_flights GROUP BY 1, 2, 3
+) WHERE arrivals >= 5 AND late_rate >= 0.5
+"""
+
+TEMPORAL_VARIABILITY_SQL = r"""
+WITH base AS (
+  SELECT year, month, dep_delay,
+         CAST(isodow(try_strptime(printf('%04d-%02d-%02d', year, month, day_of_month), '%Y-%m-%d')) AS INTEGER) AS weekday,
+         CASE WHEN crs_dep_time >= 0 AND crs_dep_time <= 2400 AND crs_dep_time % 100 < 60
+              THEN CAST((crs_dep_time // 100) % 24 AS INTEGER) END AS hour
+  FROM ontime_flights
+)
+SELECT 'year' AS grain, year AS bucket, CAST(count(dep_delay) AS BIGINT) AS flights, avg(dep_delay) AS mean_delay, stddev_samp(dep_delay) AS sd_delay FROM base GROUP BY year
+UNION ALL SELECT 'month', month, CAST(count(dep_delay) AS BIGINT), avg(dep_delay), stddev_samp(dep_delay) FROM base GROUP BY month
+UNION ALL SELECT 'weekday', weekday, CAST(count(dep_delay) AS BIGINT), avg(dep_delay), stddev_samp(dep_delay) FROM base GROUP BY weekday
+UNION ALL SELECT 'hour', hour, CAST(count(dep_delay) AS BIGINT), avg(dep_delay), stddev_samp(dep_delay) FROM base GROUP BY hour
+"""
+
+BEST_CARRIERS_SQL = r"""
+WITH per AS (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         sum(arr_delay) FILTER (WHERE arr_delay IS NOT NULL AND flights IS NOT NULL)
+           / nullif(sum(flights) FILTER (WHERE arr_delay IS NOT NULL AND flights IS NOT NULL), 0) AS arr_mean,
+         sum(dep_delay) FILTER (WHERE dep_delay IS NOT NULL AND flights IS NOT NULL)
+           / nullif(sum(flights) FILTER (WHERE dep_delay IS NOT NULL AND flights IS NOT NULL), 0) AS dep_mean
+  FROM ontime_flights GROUP BY 1
+),
+c AS (SELECT code, max(description) AS description FROM carrier_codes GROUP BY code)
+SELECT CAST(rank() OVER (ORDER BY arr_mean ASC NULLS LAST) AS INTEGER) AS rank, carrier,
+       coalesce(c.description, carrier) AS name, arr_mean, dep_mean
+FROM per LEFT JOIN c ON c.code = per.carrier
+"""
+
+CARRIER_VS_NAS_SQL = r"""
+SELECT carrier, carrier_mean, nas_mean, carrier_mean - nas_mean AS difference FROM (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         sum(carrier_delay) FILTER (WHERE carrier_delay IS NOT NULL AND flights IS NOT NULL)
+           / nullif(sum(flights) FILTER (WHERE carrier_delay IS NOT NULL AND flights IS NOT NULL), 0) AS carrier_mean,
+         sum(nas_delay) FILTER (WHERE nas_delay IS NOT NULL AND flights IS NOT NULL)
+           / nullif(sum(flights) FILTER (WHERE nas_delay IS NOT NULL AND flights IS NOT NULL), 0) AS nas_mean
+  FROM ontime_flights WHERE arr_delay IS NOT NULL AND arr_delay < 60 GROUP BY 1
+)
+"""
+
+DELAY_PROBABILITY_HEATMAP_SQL = r"""
+SELECT CAST(isodow(try_strptime(printf('%04d-%02d-%02d', year, month, day_of_month), '%Y-%m-%d')) AS INTEGER) AS weekday,
+       CASE WHEN crs_dep_time >= 0 AND crs_dep_time <= 2400 AND crs_dep_time % 100 < 60
+            THEN CAST((crs_dep_time // 100) % 24 AS INTEGER) END AS hour,
+       CAST(count(*) AS BIGINT) AS flights,
+       count(*) FILTER (WHERE arr_delay >= 15) / nullif(count(arr_delay), 0) AS p_late,
+       count(*) FILTER (WHERE dep_delay >= 15 AND arr_delay >= 15)
+         / nullif(count(arr_delay) FILTER (WHERE dep_delay >= 15), 0) AS p_late_after_late_dep
+FROM ontime_flights GROUP BY 1, 2
+"""
+
+DELAY_PROBABILITY_BY_STATE_SQL = r"""
+SELECT origin_state_nm AS state, CAST(count(*) AS BIGINT) AS flights,
+       count(*) FILTER (WHERE arr_delay >= 15) / nullif(count(arr_delay), 0) AS p_late,
+       count(*) FILTER (WHERE dep_delay >= 15 AND arr_delay >= 15)
+         / nullif(count(arr_delay) FILTER (WHERE dep_delay >= 15), 0) AS p_late_after_late_dep
+FROM ontime_flights GROUP BY 1
+"""
+
+AIRTIME_BY_DISTANCE_GROUP_SQL = r"""
+SELECT CAST(grouping(distance_group) AS INTEGER) AS level, distance_group, CAST(count(*) AS BIGINT) AS flights,
+       avg(air_time) AS mean_air_time,
+       covar_pop(air_time, distance) / nullif(stddev_pop(air_time) * stddev_pop(distance), 0) AS correlation
+FROM ontime_flights WHERE air_time IS NOT NULL AND distance IS NOT NULL
+GROUP BY ROLLUP (distance_group)
+"""
+
+DELAY_FORECAST_BY_CARRIER_SQL = r"""
+WITH monthly AS (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         12 * (year - 2010) + month - 1 AS t, avg(arr_delay) AS m
+  FROM ontime_flights WHERE arr_delay IS NOT NULL GROUP BY 1, 2
+),
+fit AS (
+  SELECT carrier, count(*) AS points, max(t) AS last_t, regr_slope(m, t) AS slope, regr_intercept(m, t) AS intercept
+  FROM monthly GROUP BY carrier HAVING count(*) >= 2
+)
+SELECT carrier, CAST(step AS INTEGER) AS step,
+       CAST(2010 + (last_t + step) // 12 AS INTEGER) AS year, CAST((last_t + step) % 12 + 1 AS INTEGER) AS month,
+       intercept + slope * (last_t + step) AS predicted, slope, intercept
+FROM fit CROSS JOIN range(1, 4) AS steps(step)
+"""

@@ -117,3 +117,85 @@ def monthly_delay_trend(df: DataFrame, cap: float | None = 60) -> DataFrame:
     if cap is not None:
         kept = kept.filter(F.col("arr_delay") < F.lit(cap))
     return kept.groupBy(month_label("month").alias("month")).agg(F.avg("arr_delay").alias("value"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each report independently of Spark.
+
+AVG_ARR_DELAY_BY_CARRIER_SQL = r"""
+SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+       CASE WHEN sum(flights) = 0 THEN NULL ELSE sum(arr_delay) / sum(flights) END AS value
+FROM ontime_flights
+WHERE arr_delay IS NOT NULL AND flights IS NOT NULL
+GROUP BY 1
+"""
+
+AVG_DEP_DELAY_BY_CARRIER_SQL = r"""
+SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+       CASE WHEN sum(flights) = 0 THEN NULL ELSE sum(dep_delay) / sum(flights) END AS value
+FROM ontime_flights
+WHERE dep_delay IS NOT NULL AND flights IS NOT NULL
+GROUP BY 1
+"""
+
+AVG_CARRIER_CAUSED_DELAY_SQL = r"""
+SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+       CASE WHEN sum(flights) = 0 THEN NULL ELSE sum(carrier_delay) / sum(flights) END AS value
+FROM ontime_flights
+WHERE carrier_delay IS NOT NULL AND flights IS NOT NULL AND arr_delay IS NOT NULL AND arr_delay < 60
+GROUP BY 1
+"""
+
+AVG_NAS_DELAY_SQL = r"""
+SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+       CASE WHEN sum(flights) = 0 THEN NULL ELSE sum(nas_delay) / sum(flights) END AS value
+FROM ontime_flights
+WHERE nas_delay IS NOT NULL AND flights IS NOT NULL AND arr_delay IS NOT NULL
+GROUP BY 1
+"""
+
+AVG_ARR_DELAY_BY_STATE_SQL = r"""
+SELECT regexp_replace(origin_state_nm, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS state,
+       CASE WHEN sum(flights) = 0 THEN NULL ELSE sum(arr_delay) / sum(flights) END AS value
+FROM ontime_flights
+WHERE arr_delay IS NOT NULL AND flights IS NOT NULL
+GROUP BY 1
+"""
+
+AVG_DELAY_FROM_SUMMARY_SQL = r"""
+SELECT regexp_replace(carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+       CASE WHEN sum(arr_flights) = 0 THEN NULL ELSE sum(arr_delay) / sum(arr_flights) END AS value
+FROM delay_summary
+WHERE arr_flights IS NOT NULL AND arr_delay IS NOT NULL AND arr_flights <> 0 AND arr_delay <> 0
+GROUP BY 1
+"""
+
+SUMMARY_TOTALS_BY_CARRIER_SQL = r"""
+SELECT regexp_replace(carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+       sum(arr_flights) AS arr_flights, sum(arr_del15) AS arr_del15, sum(arr_cancelled) AS arr_cancelled,
+       sum(arr_diverted) AS arr_diverted, sum(arr_delay) AS arr_delay
+FROM delay_summary
+WHERE coalesce(arr_flights <> 0, true) AND coalesce(arr_delay <> 0, true)
+GROUP BY 1
+"""
+
+MONTHLY_CANCELLATIONS_SQL = r"""
+SELECT CASE month WHEN 1 THEN 'JAN' WHEN 2 THEN 'FEB' WHEN 3 THEN 'MAR' WHEN 4 THEN 'APR'
+                  WHEN 5 THEN 'MAY' WHEN 6 THEN 'JUN' WHEN 7 THEN 'JUL' WHEN 8 THEN 'AUG'
+                  WHEN 9 THEN 'SEP' WHEN 10 THEN 'OCT' WHEN 11 THEN 'NOV' WHEN 12 THEN 'DEC'
+                  ELSE 'invalid' END AS month,
+       CAST(count(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS cancellations,
+       CAST(count(*) AS BIGINT) AS flights
+FROM ontime_flights
+GROUP BY 1
+"""
+
+MONTHLY_DELAY_TREND_SQL = r"""
+SELECT CASE month WHEN 1 THEN 'JAN' WHEN 2 THEN 'FEB' WHEN 3 THEN 'MAR' WHEN 4 THEN 'APR'
+                  WHEN 5 THEN 'MAY' WHEN 6 THEN 'JUN' WHEN 7 THEN 'JUL' WHEN 8 THEN 'AUG'
+                  WHEN 9 THEN 'SEP' WHEN 10 THEN 'OCT' WHEN 11 THEN 'NOV' WHEN 12 THEN 'DEC'
+                  ELSE 'invalid' END AS month,
+       avg(arr_delay) AS value
+FROM ontime_flights
+WHERE arr_delay IS NOT NULL AND arr_delay < 60
+GROUP BY 1
+"""

@@ -75,3 +75,48 @@ def known_carrier_flights(flights: DataFrame, carriers: DataFrame, code: str | N
     """Flight rows whose trimmed carrier appears in the lookup, optionally only ``code``."""
     base = flights.select("flight_id", "loaded_at", trim_key("op_unique_carrier").alias("carrier"))
     return known_carriers_only(base, carriers, code=code)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each result independently of Spark.
+
+CLEAN_CARRIER_LOOKUP_SQL = r"""
+SELECT code, max(description) AS description FROM carrier_codes GROUP BY code
+"""
+
+CLEAN_AIRPORT_LOOKUP_SQL = r"""
+SELECT code, max(description) AS description FROM airport_codes GROUP BY code
+"""
+
+CARRIER_LABELS_SQL = r"""
+WITH flown AS (
+  SELECT DISTINCT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier
+  FROM ontime_flights
+),
+lookup AS (SELECT code, max(description) AS description FROM carrier_codes GROUP BY code)
+SELECT carrier, coalesce(description, carrier) AS name, carrier || ': ' || coalesce(description, carrier) AS label
+FROM flown LEFT JOIN lookup ON lookup.code = flown.carrier
+"""
+
+FLIGHTS_WITH_NAMES_SQL = r"""
+WITH c AS (SELECT code, max(description) AS description FROM carrier_codes GROUP BY code),
+     a AS (SELECT code, max(description) AS description FROM airport_codes GROUP BY code),
+     f AS (
+       SELECT flight_id, loaded_at,
+              regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+              origin_airport_id
+       FROM ontime_flights
+     )
+SELECT f.flight_id, f.loaded_at, f.carrier, coalesce(c.description, f.carrier) AS carrier_name,
+       f.origin_airport_id, coalesce(a.description, CAST(f.origin_airport_id AS VARCHAR)) AS origin_name
+FROM f LEFT JOIN c ON c.code = f.carrier LEFT JOIN a ON a.code = f.origin_airport_id
+"""
+
+KNOWN_CARRIER_FLIGHTS_SQL = r"""
+SELECT flight_id, loaded_at, carrier
+FROM (
+  SELECT flight_id, loaded_at,
+         regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier
+  FROM ontime_flights
+)
+WHERE carrier IN (SELECT code FROM carrier_codes)
+"""

@@ -154,3 +154,48 @@ def summary_flight_reconciliation(flights: DataFrame, summary: DataFrame, late:
         "report_flights",
         "report_late",
     ).withColumn("difference", F.col("flight_rows") - F.col("report_flights"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each result independently of Spark.
+
+LATE_AND_MISFILED_ROWS_SQL = r"""
+WITH parsed AS (
+  SELECT flight_id, loaded_at, year, month, extract_file,
+         regexp_matches(extract_file, '^([0-9]{4})/([a-z]+)_([0-9]{4})\.csv$') AS shaped,
+         CASE regexp_extract(extract_file, '^([0-9]{4})/([a-z]+)_([0-9]{4})\.csv$', 2)
+           WHEN 'january' THEN 1 WHEN 'february' THEN 2 WHEN 'march' THEN 3 WHEN 'april' THEN 4
+           WHEN 'may' THEN 5 WHEN 'june' THEN 6 WHEN 'july' THEN 7 WHEN 'august' THEN 8
+           WHEN 'september' THEN 9 WHEN 'october' THEN 10 WHEN 'november' THEN 11 WHEN 'december' THEN 12
+         END AS m
+  FROM ontime_flights
+),
+periods AS (
+  SELECT flight_id, loaded_at, year, month, extract_file,
+         CASE WHEN shaped AND m IS NOT NULL THEN CAST(regexp_extract(extract_file, '^([0-9]{4})/', 1) AS INTEGER) END AS folder_year,
+         CASE WHEN shaped AND m IS NOT NULL THEN CAST(regexp_extract(extract_file, '_([0-9]{4})\.csv$', 1) AS INTEGER) END AS file_year,
+         CASE WHEN shaped THEN CAST(m AS INTEGER) END AS file_month
+  FROM parsed
+)
+SELECT *, CAST(12 * (file_year - year) + file_month - month AS INTEGER) AS months_late
+FROM periods
+WHERE months_late IS NULL OR months_late <> 0 OR folder_year IS DISTINCT FROM file_year
+"""
+
+SUMMARY_FLIGHT_RECONCILIATION_SQL = r"""
+WITH f AS (
+  SELECT year, month, regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         origin AS airport, count(*) AS flight_rows, count(*) FILTER (WHERE arr_delay >= 15) AS flight_late
+  FROM ontime_flights GROUP BY 1, 2, 3, 4
+),
+r AS (
+  SELECT year, month, regexp_replace(carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier, airport,
+         sum(arr_flights) AS report_flights, sum(arr_del15) AS report_late
+  FROM delay_summary GROUP BY 1, 2, 3, 4
+)
+SELECT coalesce(f.year, r.year) AS year, coalesce(f.month, r.month) AS month,
+       coalesce(f.carrier, r.carrier) AS carrier, coalesce(f.airport, r.airport) AS airport,
+       CAST(coalesce(f.flight_rows, 0) AS BIGINT) AS flight_rows, CAST(coalesce(f.flight_late, 0) AS BIGINT) AS flight_late,
+       r.report_flights, r.report_late, coalesce(f.flight_rows, 0) - r.report_flights AS difference
+FROM f FULL OUTER JOIN r
+  ON f.year = r.year AND f.month = r.month AND f.carrier = r.carrier AND f.airport = r.airport
+"""

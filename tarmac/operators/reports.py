@@ -176,3 +176,115 @@ def approx_delay_quantiles_by_carrier(df: DataFrame, accuracy: int = 10_000) ->
     return per.select(
         "carrier", "flights", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each report independently of Spark.
+
+CANCELLATIONS_BY_REASON_SQL = r"""
+WITH f AS (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier, *
+  FROM ontime_flights
+),
+totals AS (SELECT carrier, count(*) AS all_rows FROM f GROUP BY carrier)
+SELECT f.carrier, cancellation_code AS reason, CAST(count(*) AS BIGINT) AS cancellations,
+       count(*) / any_value(totals.all_rows) AS rate
+FROM f JOIN totals ON totals.carrier = f.carrier
+WHERE cancelled = 1
+GROUP BY f.carrier, cancellation_code
+"""
+
+TOP_CANCELLING_CARRIER_BY_MONTH_SQL = r"""
+WITH per AS (
+  SELECT year, month, regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         count(*) AS n
+  FROM ontime_flights WHERE cancelled = 1 GROUP BY 1, 2, 3
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY n DESC, carrier) AS r,
+         sum(n) OVER (PARTITION BY year, month) AS total
+  FROM per
+)
+SELECT year, month, carrier, CAST(n AS BIGINT) AS cancellations, n / total AS share FROM ranked WHERE r = 1
+"""
+
+BUSIEST_AIRPORTS_SQL = r"""
+WITH a AS (SELECT code, max(description) AS description FROM airport_codes GROUP BY code),
+per AS (
+  SELECT origin_airport_id, CAST(count(*) AS BIGINT) AS departures,
+         count(*) FILTER (WHERE dep_delay >= 15) / nullif(count(dep_delay), 0) AS late_share
+  FROM ontime_flights GROUP BY 1
+),
+ranked AS (SELECT *, row_number() OVER (ORDER BY departures DESC, origin_airport_id) AS rank FROM per)
+SELECT CAST(rank AS INTEGER) AS rank, ranked.origin_airport_id,
+       coalesce(a.description, CAST(ranked.origin_airport_id AS VARCHAR)) AS origin_name, departures, late_share
+FROM ranked LEFT JOIN a ON a.code = ranked.origin_airport_id
+WHERE rank <= 20
+"""
+
+ROUTE_DELAY_STATS_SQL = r"""
+SELECT origin_airport_id, dest_airport_id, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS cancelled,
+       avg(dep_delay) AS mean_dep, avg(arr_delay) AS mean_arr, max(distance) AS distance
+FROM ontime_flights GROUP BY 1, 2
+"""
+
+CARRIER_LATE_RATE_BY_YEAR_SQL = r"""
+WITH per AS (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier, year,
+         count(*) FILTER (WHERE arr_delay >= 15) / count(*) AS late_rate
+  FROM ontime_flights WHERE arr_delay IS NOT NULL GROUP BY 1, 2
+)
+SELECT carrier, year, late_rate, late_rate - lag(late_rate) OVER (PARTITION BY carrier ORDER BY year) AS change
+FROM per
+"""
+
+ARR_VS_DEP_DELAY_FIT_SQL = r"""
+SELECT carrier, n,
+       CASE WHEN vx > 0 AND vy > 0 THEN slope END AS slope,
+       CASE WHEN vx > 0 AND vy > 0 THEN intercept END AS intercept,
+       CASE WHEN vx > 0 AND vy > 0 THEN cov * cov / (vx * vy) END AS r2
+FROM (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         CAST(count(*) AS BIGINT) AS n, regr_slope(arr_delay, dep_delay) AS slope,
+         regr_intercept(arr_delay, dep_delay) AS intercept, covar_pop(arr_delay, dep_delay) AS cov,
+         var_pop(dep_delay) AS vx, var_pop(arr_delay) AS vy
+  FROM ontime_flights WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL GROUP BY 1
+)
+"""
+
+SUMMARY_CAUSE_MINUTES_BY_CARRIER_SQL = r"""
+WITH per AS (
+  SELECT regexp_replace(carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         sum(carrier_delay) AS c1, sum(weather_delay) AS c2, sum(nas_delay) AS c3,
+         sum(security_delay) AS c4, sum(late_aircraft_delay) AS c5
+  FROM delay_summary
+  WHERE carrier_delay IS NOT NULL AND weather_delay IS NOT NULL AND nas_delay IS NOT NULL
+    AND security_delay IS NOT NULL AND late_aircraft_delay IS NOT NULL
+  GROUP BY 1
+),
+long AS (
+  SELECT carrier, 'carrier' AS cause, c1 AS minutes, c1 + c2 + c3 + c4 + c5 AS total FROM per
+  UNION ALL SELECT carrier, 'weather', c2, c1 + c2 + c3 + c4 + c5 FROM per
+  UNION ALL SELECT carrier, 'nas', c3, c1 + c2 + c3 + c4 + c5 FROM per
+  UNION ALL SELECT carrier, 'security', c4, c1 + c2 + c3 + c4 + c5 FROM per
+  UNION ALL SELECT carrier, 'late_aircraft', c5, c1 + c2 + c3 + c4 + c5 FROM per
+)
+SELECT carrier, cause, minutes, minutes / nullif(total, 0) AS share FROM long
+"""
+
+AIRCRAFT_ROTATION_RIPPLE_SQL = r"""
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY loaded_at DESC) AS rn FROM ontime_flights
+  ) WHERE rn = 1
+),
+legs AS (
+  SELECT * FROM cur
+  WHERE tail_num IS NOT NULL AND crs_dep_time >= 0 AND crs_dep_time <= 2400 AND crs_dep_time % 100 < 60
+)
+SELECT flight_id, tail_num,
+       CAST(row_number() OVER w AS INTEGER) AS leg,
+       lag(flight_id) OVER w AS prev_flight_id, lag(arr_delay) OVER w AS prev_arr_delay, dep_delay
+FROM legs
+WINDOW w AS (PARTITION BY tail_num, year, month, day_of_month ORDER BY crs_dep_time, flight_id)
+"""

@@ -178,3 +178,100 @@ __all__ = [
     "state_carrier_matrix",
     "state_carrier_stats",
 ]
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each report independently of Spark.
+
+DEP_DELAY_STATS_BY_CARRIER_SQL = r"""
+WITH per AS (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         min(dep_delay) AS min_delay, max(dep_delay) AS max_delay,
+         CAST(count(dep_delay) AS BIGINT) AS flights, avg(dep_delay) AS mean_delay
+  FROM ontime_flights WHERE carrier_delay IS NOT NULL GROUP BY 1
+)
+SELECT *, CAST(row_number() OVER (ORDER BY flights, carrier) AS INTEGER) AS position FROM per
+"""
+
+DEP_VS_ARR_BY_CARRIER_SQL = r"""
+SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+       avg(dep_delay) AS mean_dep, avg(arr_delay) AS mean_arr
+FROM ontime_flights WHERE carrier_delay IS NOT NULL GROUP BY 1
+"""
+
+COUNT_AIRPORTS_SQL = r"""
+SELECT CAST(count(*) AS BIGINT) AS airports
+FROM (SELECT DISTINCT origin_airport_id FROM ontime_flights WHERE carrier_delay IS NOT NULL)
+"""
+
+AIRPORTS_PER_CARRIER_SQL = r"""
+WITH lookup AS (SELECT code FROM carrier_codes GROUP BY code),
+flown AS (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         count(DISTINCT origin_airport_id) AS airports
+  FROM ontime_flights WHERE carrier_delay IS NOT NULL GROUP BY 1
+)
+SELECT lookup.code AS carrier, CAST(coalesce(flown.airports, 0) AS BIGINT) AS airports
+FROM lookup LEFT JOIN flown ON flown.carrier = lookup.code
+"""
+
+DISTINCT_CARRIER_CODES_SQL = r"""
+SELECT op_unique_carrier AS raw_code,
+       regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+       CAST(count(*) AS BIGINT) AS rows
+FROM ontime_flights GROUP BY op_unique_carrier
+"""
+
+STATE_CARRIER_STATS_SQL = r"""
+SELECT origin_state_nm AS state, carrier,
+       min(dep_delay) AS min_delay, max(dep_delay) AS max_delay,
+       CAST(count(dep_delay) AS BIGINT) AS flights, avg(dep_delay) AS mean_delay
+FROM (
+  SELECT *, regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier
+  FROM ontime_flights WHERE carrier_delay IS NOT NULL AND origin_state_nm IS NOT NULL
+)
+WHERE carrier IN (SELECT code FROM carrier_codes)
+GROUP BY 1, 2
+"""
+
+STATE_CARRIER_GRID_SQL = r"""
+WITH rows AS (
+  SELECT origin_state_nm AS state,
+         regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier, dep_delay
+  FROM ontime_flights WHERE carrier_delay IS NOT NULL AND origin_state_nm IS NOT NULL
+),
+states AS (SELECT DISTINCT state FROM rows),
+codes AS (SELECT DISTINCT code FROM carrier_codes),
+means AS (SELECT state, carrier, avg(dep_delay) AS mean_delay FROM rows GROUP BY 1, 2)
+SELECT states.state, codes.code AS carrier, means.mean_delay
+FROM states CROSS JOIN codes
+LEFT JOIN means ON means.state = states.state AND means.carrier = codes.code
+"""
+
+DELAY_DISTRIBUTION_SQL = r"""
+SELECT carrier, bucket, printf('%2dh%2dm', bucket, 0) AS label, CAST(count(*) AS BIGINT) AS flights
+FROM (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         CAST(floor(dep_delay / 60) AS BIGINT) AS bucket
+  FROM ontime_flights WHERE carrier_delay IS NOT NULL AND dep_delay IS NOT NULL
+)
+GROUP BY 1, 2
+"""
+
+FLIGHT_SHARE_BY_CARRIER_SQL = r"""
+WITH per AS (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         CAST(count(dep_delay) AS BIGINT) AS flights
+  FROM ontime_flights WHERE carrier_delay IS NOT NULL GROUP BY 1
+)
+SELECT carrier, flights, 100.0 * flights / nullif(sum(flights) OVER (), 0) AS share_pct FROM per
+"""
+
+MEAN_DELAY_SHARE_SQL = r"""
+WITH per AS (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         avg(dep_delay) AS mean_delay
+  FROM ontime_flights WHERE carrier_delay IS NOT NULL GROUP BY 1
+),
+floored AS (SELECT *, CASE WHEN mean_delay < 0 THEN 0.0 ELSE mean_delay END AS floored FROM per)
+SELECT carrier, mean_delay, floored, 100.0 * floored / nullif(sum(floored) OVER (), 0) AS share_pct FROM floored
+"""
