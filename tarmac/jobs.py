@@ -155,20 +155,20 @@ def clean_airport_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule violations, one row per (row, rule); violations are stored as a quarantine table,
-    rows without any violation as the clean table, and the count per rule beside them."""
+    """Rule violations, one row per (row, rule). Violations are stored as a quarantine table and
+    the rows without any as the clean table; the count per rule is observed while the quarantine
+    is written."""
     folder = job_dir(spark, "validate_flight_rows", tables_dir)
     annotated = quality.annotate_violations(
         flights(spark, tables_dir), read_table(spark, tables_dir, "airport_codes"), read_table(spark, tables_dir, "carrier_codes")
     )
-    annotated.write.mode("overwrite").parquet(f"{folder}/annotated")
-    stored = spark.read.parquet(f"{folder}/annotated")
-    stored.filter(F.size("violations") == 0).drop("violations").write.mode("overwrite").parquet(f"{folder}/clean")
-    violations = stored.select("flight_id", "loaded_at", F.inline("violations"))
+    counts = Observation("rule_counts")
+    violations = annotated.select("flight_id", "loaded_at", F.inline("violations"))
+    violations = violations.observe(counts, *[F.count_if(F.col("rule") == r).alias(r) for r in quality.RULES])
     violations.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    quarantine = spark.read.parquet(f"{folder}/quarantine")
-    quarantine.groupBy("rule").count().write.mode("overwrite").parquet(f"{folder}/rule_counts")
-    return quarantine
+    _write_json(spark, f"{folder}/rule_counts", counts.get)
+    annotated.filter(F.size("violations") == 0).drop("violations").write.mode("overwrite").parquet(f"{folder}/clean")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 # Delay ratios and monthly reports (each also written as a tab-separated report) ------------------

@@ -8,8 +8,6 @@ so applying a small batch to a large table does not rewrite the table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +15,16 @@ BUCKET = "flight_bucket"
 DEFAULT_BUCKETS = 64
 
 
-def latest_per_flight(df: DataFrame, key: str = "flight_id", order: str = "loaded_at") -> DataFrame:
+def latest_per_flight(
+    df: DataFrame, key: str = "flight_id", order: str = "loaded_at", within: list[str] | None = None
+) -> DataFrame:
     """One row per ``key``: the one with the greatest ``order`` (ties are identical copies).
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the shuffle, so copies of
-    a hot flight are cut down on the map side.
+    a hot flight are cut down on the map side. ``within`` adds leading partition columns that the
+    input is already clustered by (such as the storage bucket), so no second shuffle is needed.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last())
+    w = Window.partitionBy(*(within or []), key).orderBy(F.col(order).desc_nulls_last())
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -62,31 +63,29 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_into_current(
-    spark: SparkSession, batch: DataFrame, table: str, staging_root: str, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, batch: DataFrame, table: str, staging_root: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> None:
     """Upsert ``batch`` into the current table at ``table``, the latest ``loaded_at`` winning.
 
-    1. The batch is reduced to its latest row per flight and tagged with the flight's bucket.
-    2. The stored rows of the touched buckets (partition-pruned read) and the batch are merged
-       to one row per flight, written to a fresh staging folder.
-    3. The staged buckets replace the stored ones (dynamic partition overwrite).
+    1. Exact copies in the batch (equal flight and load time) collapse in a map-side partial
+       aggregate, so a flight delivered many times cannot overload one task.
+    2. The stored rows of the touched buckets (a partition-pruned read) join the batch, the rows
+       are clustered by bucket, and the latest delivery per flight is kept.
+    3. The touched buckets are replaced by dynamic partition overwrite; new files become visible
+       only at job commit, and untouched buckets are not rewritten.
 
-    Merging is idempotent: applying a batch twice, or again after a stop in any step, gives the
-    same table, and an older delivery never replaces a newer one.
+    Merging is idempotent: applying a batch twice, or again after a stop, gives the same table, and
+    an older delivery never replaces a newer one. ``staging_root`` is kept for callers that pass
+    it; the write commits through Spark's own staging folder.
     """
-    tagged = latest_per_flight(batch).withColumn(BUCKET, bucket_of(buckets=buckets))
+    tagged = batch.dropDuplicates(["flight_id", "loaded_at"]).withColumn(BUCKET, bucket_of(buckets=buckets))
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
         return
+    rows = tagged
     if _exists(spark, table):
         stored = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
-        merged = latest_per_flight(stored.unionByName(tagged, allowMissingColumns=True))
-    else:
-        merged = tagged
-    staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.select(*[c for c in merged.columns]).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(BUCKET).parquet(table)
-    _delete_own(spark, staging)
+        rows = stored.unionByName(tagged.select(*stored.columns), allowMissingColumns=True)
+    clustered = rows.repartition(min(buckets, len(touched)), BUCKET)
+    merged = latest_per_flight(clustered, within=[BUCKET])
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)

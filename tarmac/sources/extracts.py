@@ -5,10 +5,11 @@
 delivered again later; each delivery's header covers the lines from its own ``line_id`` up to the
 next delivery's header.
 
-Parsing stays inside Spark: ``from_csv`` splits each line (CSV quoting, doubled quotes), the
-header's names are an array column, and every output column picks its field with
-``array_position`` on that array. Headers (one row per delivered file) join map-side to the lines,
-after a size check, so the lines are never shuffled.
+Parsing stays inside Spark: ``from_csv`` splits each line once (CSV quoting, doubled quotes), and
+every output column picks its field by the position its name has in the line's own header. Only
+the distinct header texts (a handful of layouts) reach the driver, to resolve names to positions.
+Headers (one row per delivered file) join map-side to the lines, after a size check, so the lines
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -50,10 +51,10 @@ def field_count(text: Column) -> Column:
     return F.size(F.split(F.regexp_replace(text, _QUOTED, ""), ",", -1))
 
 
-def _fields(text: Column, width: int) -> Column:
+def _csv_struct(text: Column, width: int) -> Column:
+    """The line split into ``width`` text fields ``_c0``, ``_c1``, ... (CSV quoting honoured)."""
     ddl = ", ".join(f"_c{i} string" for i in range(width))
-    parsed = F.from_csv(text, ddl, _CSV_OPTIONS)
-    return F.array(*[parsed[f"_c{i}"] for i in range(width)])
+    return F.from_csv(text, ddl, _CSV_OPTIONS)
 
 
 def extract_headers(lines: DataFrame) -> DataFrame:
@@ -68,32 +69,43 @@ def extract_headers(lines: DataFrame) -> DataFrame:
     return heads.withColumn("next_header_line_id", nxt)
 
 
-def header_layouts(headers: DataFrame) -> list[list[str]]:
-    """The distinct lists of lower-cased column names (a handful of layouts), trailing blanks dropped."""
-    probe = headers.select("header_text").distinct().limit(MAX_LAYOUTS + 1).collect()
-    if len(probe) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} distinct extract header layouts")
-    layouts = []
-    for row in probe:
-        names = _split_header_text(row["header_text"])
-        if names not in layouts:
-            layouts.append(names)
-    return layouts
+@dataclass
+class Layout:
+    """One distinct header: its text and the lower-cased name at each field position."""
 
+    header_text: str
+    names: list[str | None]
 
-def _split_header_text(text: str) -> list[str]:
+    def position(self, name: str) -> int | None:
+        return self.names.index(name) if name in self.names else None
+
+
+def split_header(text: str) -> list[str | None]:
+    """Column names of a header line, by position; an unnamed field is None."""
     import csv
 
-    names = next(csv.reader([text]), [])
-    return [n.strip().lower() for n in names if n.strip()]
+    fields = next(csv.reader([text]), [])
+    return [f.strip().lower() or None for f in fields]
+
+
+def header_layouts(headers: DataFrame) -> list[Layout]:
+    """The distinct header texts (a handful per table) and the names at each position.
 
+    Only the distinct header lines reach the driver, bounded by ``MAX_LAYOUTS``.
+    """
+    probe = headers.select("header_text").distinct().limit(MAX_LAYOUTS + 1).collect()
+    if len(probe) > MAX_LAYOUTS:
+        raise ValueError(f"more than {MAX_LAYOUTS} distinct extract header layouts")
+    texts = sorted(r["header_text"] for r in probe)
+    return [Layout(t, split_header(t)) for t in texts]
 
-def output_columns(layouts: list[list[str]]) -> list[str]:
-    """Union of the layouts' names, in first-seen order."""
+
+def output_columns(layouts: list[Layout]) -> list[str]:
+    """Union of the layouts' names, in first-seen order; unnamed fields are dropped."""
     seen: list[str] = []
-    for names in layouts:
-        for n in names:
-            if n not in seen:
+    for layout in layouts:
+        for n in layout.names:
+            if n and n not in seen:
                 seen.append(n)
     return seen
 
@@ -107,10 +119,9 @@ def typed_value(raw: Column, name: str) -> Column:
     target = _FLIGHT_TYPES.get(name, T.StringType())
     if isinstance(target, T.StringType):
         return F.nullif(raw, F.lit(""))
-    as_double = raw.try_cast(T.DoubleType())
-    as_double = F.when(~F.isnan(as_double), as_double)
+    as_double = F.nanvl(raw.try_cast(T.DoubleType()), F.lit(None).cast(T.DoubleType()))
     if isinstance(target, (T.IntegerType, T.LongType)):
-        return F.when(F.abs(as_double) < 9.2e18, F.floor(as_double)).try_cast(target)
+        return F.floor(as_double).try_cast(target)
     return as_double.try_cast(target)
 
 
@@ -121,22 +132,18 @@ class ParsedExtract:
     columns: list[str]
 
 
-def classify_lines(lines: DataFrame, headers: DataFrame, width: int) -> DataFrame:
-    """Attach each line's header and classify it as header, blank, short, orphan or data."""
-    heads = bounded_broadcast(
-        headers.select(
-            F.col("extract_file").alias("_file"),
-            "header_line_id",
-            "next_header_line_id",
-            "header_text",
-            # Positions matter, so an unnamed field stays in the array as null.
-            F.transform(
-                _fields(F.col("header_text"), width),
-                lambda x: F.when(F.trim(F.coalesce(x, F.lit(""))) != "", F.lower(F.trim(x))),
-            ).alias("names"),
-            field_count(F.col("header_text")).alias("header_fields"),
-        )
-    )
+def classify_lines(lines: DataFrame, headers: DataFrame, layouts: list[Layout]) -> DataFrame:
+    """Attach each line's header layout and classify it as header, blank, short, orphan or data."""
+    layout_ids = F.create_map(*[x for i, lay in enumerate(layouts) for x in (F.lit(lay.header_text), F.lit(i))])
+    widths = F.create_map(*[x for i, lay in enumerate(layouts) for x in (F.lit(i), F.lit(len(lay.names)))])
+    heads = headers.select(
+        F.col("extract_file").alias("_file"),
+        "header_line_id",
+        "next_header_line_id",
+        "header_text",
+        F.try_element_at(layout_ids, F.col("header_text")).alias("layout"),
+    ).withColumn("header_fields", F.try_element_at(widths, F.col("layout")))
+    heads = bounded_broadcast(heads)
     base = lines.select("line_id", "extract_file", "line_no", _text().alias("text"))
     in_range = (
         (base["extract_file"] == heads["_file"])
@@ -147,7 +154,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame, width: int) -> DataFram
     kind = (
         F.when(F.col("line_id") == F.col("header_line_id"), F.lit("header"))
         .when(F.trim(F.col("text")) == "", F.lit("blank"))
-        .when(F.col("header_text").isNull(), F.lit("orphan"))
+        .when(F.col("layout").isNull(), F.lit("orphan"))
         .when(F.col("text") == F.col("header_text"), F.lit("header"))
         .when(field_count(F.col("text")) < F.col("header_fields"), F.lit("short"))
         .otherwise(F.lit("data"))
@@ -155,13 +162,26 @@ def classify_lines(lines: DataFrame, headers: DataFrame, width: int) -> DataFram
     return joined.withColumn("kind", kind)
 
 
-def parse_classified(classified: DataFrame, columns: list[str], width: int) -> ParsedExtract:
+def _pick(parsed: Column, layouts: list[Layout], name: str) -> Column:
+    """The field holding ``name`` in each line's own layout (null where the layout lacks it)."""
+    if len(layouts) == 1:
+        pos = layouts[0].position(name)
+        return parsed[f"_c{pos}"] if pos is not None else F.lit(None).cast("string")
+    value = F.lit(None).cast("string")
+    for i, layout in enumerate(layouts):
+        pos = layout.position(name)
+        if pos is not None:
+            value = F.when(F.col("layout") == i, parsed[f"_c{pos}"]).otherwise(value)
+    return value
+
+
+def parse_classified(classified: DataFrame, layouts: list[Layout], columns: list[str] | None = None) -> ParsedExtract:
     """Typed rows of the data lines and the quarantine of short and orphan lines."""
-    data = classified.filter(F.col("kind") == "data").withColumn("_f", _fields(F.col("text"), width))
+    columns = output_columns(layouts) if columns is None else columns
+    width = max([len(lay.names) for lay in layouts] + [1])
+    data = classified.filter(F.col("kind") == "data").withColumn("_p", _csv_struct(F.col("text"), width))
     out = [F.col("line_id"), F.col("extract_file")]
-    for name in columns:
-        pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-        out.append(typed_value(F.get(F.col("_f"), pos - 1), name).alias(name))
+    out += [typed_value(_pick(F.col("_p"), layouts, name), name).alias(name) for name in columns]
     rows = data.select(*out)
     reason = F.when(F.col("kind") == "short", F.lit("fewer fields than the header")).otherwise(
         F.lit("no header for this line")
@@ -172,7 +192,7 @@ def parse_classified(classified: DataFrame, columns: list[str], width: int) -> P
     return ParsedExtract(rows=rows, quarantine=quarantine, columns=columns)
 
 
-def parse_extract_lines(lines: DataFrame, layouts: list[list[str]] | None = None) -> ParsedExtract:
+def parse_extract_lines(lines: DataFrame, layouts: list[Layout] | None = None) -> ParsedExtract:
     """Parse raw lines by their file's header into typed flight rows plus a quarantine.
 
     Header lines (first or repeated), blank lines and lines with fewer fields than the header are
@@ -180,10 +200,8 @@ def parse_extract_lines(lines: DataFrame, layouts: list[list[str]] | None = None
     """
     headers = extract_headers(lines)
     layouts = header_layouts(headers) if layouts is None else layouts
-    columns = output_columns(layouts)
-    width = max([len(n) for n in layouts] + [1]) + 1
-    classified = classify_lines(lines, headers, width)
-    return parse_classified(classified, columns, width)
+    classified = classify_lines(lines, headers, layouts)
+    return parse_classified(classified, layouts)
 
 
 # Zero-based field positions the batch jobs read from a comma-split extract line.
