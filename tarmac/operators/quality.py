@@ -59,7 +59,8 @@ def annotate_violations(flights: DataFrame, airports: DataFrame, carriers: DataF
         _rule("bad_clock", F.size(bad_clocks) > 0, F.array_join(bad_clocks, ",")),
         _rule(
             "cause_sum",
-            all_causes & (cause_total != F.col("arr_delay")),
+            # A breakdown with no arrival delay to add up to counts as differing.
+            all_causes & ~cause_total.eqNullSafe(F.col("arr_delay")),
             F.format_string("causes=%s arr_delay=%s", cause_total.cast("string"), F.col("arr_delay").cast("string")),
         ),
         _rule(
