@@ -27,6 +27,13 @@ CATEGORICAL = ["carrier", "origin", "dest"]
 CALENDAR = ["month", "weekday", "dep_hour", "arr_hour"]
 NUMERIC = ["distance"]
 
+# Booking-time inputs of the late-arrival classifier. In the delivered history only the carrier's
+# late rate carries over from one year to the next; airports, calendar and clock one-hots add
+# hundreds of weights that fit noise, so the classifier keeps the carrier alone.
+CLASSIFIER_CATEGORICAL = ["carrier"]
+CLASSIFIER_CALENDAR: list[str] = []
+CLASSIFIER_NUMERIC: list[str] = []
+
 
 def model_frame(flights: DataFrame) -> DataFrame:
     """Current flights with a known arrival outcome, with booking-time features."""
@@ -53,16 +60,16 @@ def split_by_year(frame: DataFrame, test_year: int = 2020) -> tuple[DataFrame, D
     return frame.filter(F.col("year") < test_year), frame.filter(F.col("year") == test_year)
 
 
-def _feature_stages(with_dep_delay: bool):
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+def _feature_stages(categorical: list[str], calendar: list[str], numeric: list[str]):
+    """Index and one-hot encode categories and calendar values, then assemble one vector."""
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
     encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL] + CALENDAR,
-        outputCols=[f"{c}_vec" for c in CATEGORICAL + CALENDAR],
+        inputCols=[f"{c}_idx" for c in categorical] + calendar,
+        outputCols=[f"{c}_vec" for c in categorical + calendar],
         handleInvalid="keep",
     )
-    numeric = NUMERIC + (["dep_delay"] if with_dep_delay else [])
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL + CALENDAR] + numeric, outputCol="features", handleInvalid="keep"
+        inputCols=[f"{c}_vec" for c in categorical + calendar] + numeric, outputCol="features", handleInvalid="keep"
     )
     return [*indexers, encoder, assembler]
 
@@ -80,15 +87,18 @@ def _save(spark: SparkSession, fitted: Fitted, folder: str) -> None:
     metrics.coalesce(1).write.mode("overwrite").text(f"{folder}/metrics")
 
 
-def late_arrival_classifier(spark: SparkSession, flights: DataFrame, folder: str | None = None, test_year: int = 2020) -> Fitted:
-    """Logistic regression of the 15-minute late flag on booking-time features.
+def late_arrival_classifier(
+    spark: SparkSession, flights: DataFrame, folder: str | None = None, test_year: int = 2020, reg: float = 0.05
+) -> Fitted:
+    """Logistic regression (L2 ``reg``) of the 15-minute late flag on booking-time features.
 
     Metrics: test log loss, the log loss of predicting the training late share for every flight,
     and the area under the ROC curve.
     """
     train, test = split_by_year(model_frame(flights), test_year)
-    lr = LogisticRegression(featuresCol="features", labelCol="label_late", maxIter=100, regParam=0.001, elasticNetParam=0.0)
-    model = Pipeline(stages=[*_feature_stages(with_dep_delay=False), lr]).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="label_late", maxIter=100, regParam=reg, elasticNetParam=0.0)
+    stages = _feature_stages(CLASSIFIER_CATEGORICAL, CLASSIFIER_CALENDAR, CLASSIFIER_NUMERIC)
+    model = Pipeline(stages=[*stages, lr]).fit(train)
     scored = model.transform(test).withColumn("p_late", vector_to_array("probability")[1])
     prior = train.agg(F.avg("label_late")).first()[0]
     eps = 1e-15
@@ -120,7 +130,8 @@ def arrival_delay_regression(spark: SparkSession, flights: DataFrame, folder: st
     """
     train, test = split_by_year(model_frame(flights), test_year)
     lin = LinearRegression(featuresCol="features", labelCol="label_minutes", maxIter=100, regParam=0.01)
-    model = Pipeline(stages=[*_feature_stages(with_dep_delay=True), lin]).fit(train)
+    stages = _feature_stages(CATEGORICAL, CALENDAR, NUMERIC + ["dep_delay"])
+    model = Pipeline(stages=[*stages, lin]).fit(train)
     scored = model.transform(test).withColumnRenamed("prediction", "predicted")
     mean = train.agg(F.avg("label_minutes")).first()[0]
     errors = scored.agg(
