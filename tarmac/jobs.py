@@ -124,7 +124,7 @@ def split_by_delay_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_redelivered_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every delivery into the current table, one row per flight, latest delivery winning."""
     folder = job_dir(spark, "upsert_redelivered_flights", tables_dir)
-    current.merge_into_current(spark, flights(spark, tables_dir), f"{folder}/table", f"{folder}/staging")
+    current.merge_into_current(spark, flights(spark, tables_dir), f"{folder}/table")
     return current.read_current(spark, f"{folder}/table").select(*FLIGHT_COLUMNS)
 
 

@@ -51,20 +51,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this process created."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop(BUCKET)
 
 
-def merge_into_current(
-    spark: SparkSession, batch: DataFrame, table: str, staging_root: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def merge_into_current(spark: SparkSession, batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert ``batch`` into the current table at ``table``, the latest ``loaded_at`` winning.
 
     1. Exact copies in the batch (equal flight and load time) collapse in a map-side partial
@@ -75,8 +66,7 @@ def merge_into_current(
        only at job commit, and untouched buckets are not rewritten.
 
     Merging is idempotent: applying a batch twice, or again after a stop, gives the same table, and
-    an older delivery never replaces a newer one. ``staging_root`` is kept for callers that pass
-    it; the write commits through Spark's own staging folder.
+    an older delivery never replaces a newer one.
     """
     tagged = batch.dropDuplicates(["flight_id", "loaded_at"]).withColumn(BUCKET, bucket_of(buckets=buckets))
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]

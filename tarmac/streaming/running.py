@@ -151,11 +151,10 @@ def run_current_flights(
     batch after a restart changes nothing. Returns the stored table.
     """
     table = f"{folder}/table"
-    staging = f"{folder}/staging"
     stream = flight_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch.sparkSession, batch, table, staging, buckets=buckets)
+        merge_into_current(batch.sparkSession, batch, table, buckets=buckets)
 
     run_to_completion(stream, upsert, f"{folder}/checkpoint", output_mode="append")
     return spark.read.parquet(table).drop("flight_bucket")
