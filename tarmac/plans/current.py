@@ -58,24 +58,31 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 def merge_into_current(spark: SparkSession, batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert ``batch`` into the current table at ``table``, the latest ``loaded_at`` winning.
 
-    1. Exact copies in the batch (equal flight and load time) collapse in a map-side partial
-       aggregate, so a flight delivered many times cannot overload one task.
+    1. The batch is cut to its latest row per flight; the partial group limit runs before the
+       shuffle, so a flight delivered or copied many times cannot overload one task.
     2. The stored rows of the touched buckets (a partition-pruned read) join the batch, the rows
        are clustered by bucket, and the latest delivery per flight is kept.
     3. The touched buckets are replaced by dynamic partition overwrite; new files become visible
        only at job commit, and untouched buckets are not rewritten.
 
     Merging is idempotent: applying a batch twice, or again after a stop, gives the same table, and
-    an older delivery never replaces a newer one.
+    an older delivery never replaces a newer one. ``buckets`` is part of the table's layout: keep it
+    fixed for a table, sized so that a bucket holds about a gigabyte.
     """
-    tagged = batch.dropDuplicates(["flight_id", "loaded_at"]).withColumn(BUCKET, bucket_of(buckets=buckets))
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+    tagged = latest_per_flight(batch).withColumn(BUCKET, bucket_of(buckets=buckets))
+    # At most ``buckets`` small integers reach the driver.
+    touched = [r[0] for r in batch.select(bucket_of(buckets=buckets).alias(BUCKET)).distinct().collect()]
     if not touched:
         return
     rows = tagged
     if _exists(spark, table):
         stored = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
         rows = stored.unionByName(tagged.select(*stored.columns), allowMissingColumns=True)
-    clustered = rows.repartition(min(buckets, len(touched)), BUCKET)
-    merged = latest_per_flight(clustered, within=[BUCKET])
+    # Spread each touched bucket over a few tasks (sub-buckets of the flight id), so the merge uses
+    # the cluster's parallelism while every bucket is still written as a handful of files.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(touched))
+    per_bucket = max(1, tasks // len(touched))
+    sub = F.pmod(F.xxhash64(F.col("flight_id"), F.lit(7)), F.lit(per_bucket)).cast("int")
+    clustered = rows.withColumn("_sub", sub).repartition(tasks, BUCKET, "_sub")
+    merged = latest_per_flight(clustered, within=[BUCKET, "_sub"]).drop("_sub")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
