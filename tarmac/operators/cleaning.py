@@ -16,6 +16,17 @@ def drop_header_rows(lines: DataFrame, token: str, column: str = "line") -> Data
     return lines.filter(~F.col(column).contains(token))
 
 
+def drop_short_rows(lines: DataFrame, min_fields: int, column: str = "line") -> DataFrame:
+    """Keep comma-split text lines with more than ``min_fields`` fields; trailing empty fields
+    (trailing commas) do not count."""
+    fields = F.size(F.split(F.regexp_replace(F.col(column), ",+$", ""), ",", -1))
+    return lines.filter(fields > F.lit(min_fields))
+
+
+def select_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(*columns)
+
+
 def drop_unparsable(df: DataFrame, columns: list[str]) -> DataFrame:
     """Drop rows where any listed (already try-cast) column is null."""
     return df.dropna(subset=columns)

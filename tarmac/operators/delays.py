@@ -94,6 +94,15 @@ def avg_delay_from_summary(summary: DataFrame) -> DataFrame:
     return weighted_ratio(kept, trim_key("carrier").alias("carrier"), "arr_delay", weight="arr_flights")
 
 
+def total_by_carrier(df: DataFrame, measure: str, nonzero: list[str] | None = None, carrier: str = "op_unique_carrier") -> DataFrame:
+    """Sum of one named measure per carrier, after dropping rows where a ``nonzero`` column is 0.
+
+    Rows with a null measure add nothing; a carrier whose measure is always null sums to null.
+    """
+    kept = drop_zero_rows(df, nonzero) if nonzero else df
+    return kept.groupBy(trim_key(carrier).alias("carrier")).agg(F.sum(measure).alias(measure))
+
+
 SUMMARY_TOTALS = ["arr_flights", "arr_del15", "arr_cancelled", "arr_diverted", "arr_delay"]
 
 

@@ -38,7 +38,7 @@ def late_edges(flights: DataFrame, late: float = 15) -> tuple[DataFrame, DataFra
 def ripple_rank(
     flights: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_iterations: int = 300,
     check_every: int = 10,
     late: float = 15,
@@ -50,7 +50,8 @@ def ripple_rank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").cast("int").alias("airport_id"), F.lit(0.0).alias("score"))
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
+    scores = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
+    settled = scores
     teleport = (1.0 - damping) / n
     for step in range(1, max_iterations + 1):
         inflow = (
@@ -62,19 +63,18 @@ def ripple_rank(
         # spread evenly. The window sums over the airports only (a small, bounded table).
         moved = nodes.join(inflow, "node", "left").fillna(0.0, ["inflow"])
         total_in = F.sum("inflow").over(Window.partitionBy())
-        new_scores = moved.select(
+        scores = moved.select(
             "node", (F.lit(teleport) + F.lit(damping) * (F.col("inflow") + (F.lit(1.0) - total_in) / F.lit(n))).alias("score")
         )
         if step % check_every == 0 or step == max_iterations:
-            new_scores = new_scores.checkpoint()
+            # Cut the lineage, then compare with the previous checkpoint (``check_every`` steps back).
+            scores = scores.checkpoint()
             delta = (
-                new_scores.join(scores.withColumnRenamed("score", "old"), "node")
+                scores.join(settled.withColumnRenamed("score", "old"), "node")
                 .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
                 .first()["d"]
             )
-            scores = new_scores
+            settled = scores
             if delta is not None and delta < tolerance:
                 break
-        else:
-            scores = new_scores
     return scores.select(F.col("node").cast("int").alias("airport_id"), "score")

@@ -29,3 +29,9 @@ def sample_rows(df: DataFrame, n: int = 8, seed: int = 0, columns: list[str] | N
     ordered = df.withColumn("_draw", key).orderBy("_draw", *[F.col(f"`{c}`").asc_nulls_first() for c in df.columns[:2]])
     picked = ordered.limit(n).drop("_draw")
     return picked.select(*columns) if columns else picked
+
+
+def sort_by_key(df: DataFrame, key: list[str] | str) -> DataFrame:
+    """Order a report by its key's bytes (so month labels run APR, AUG, DEC, ...)."""
+    keys = [key] if isinstance(key, str) else key
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

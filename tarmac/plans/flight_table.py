@@ -72,6 +72,17 @@ def write_flight_table(df: DataFrame, target: str) -> None:
     )
 
 
+def write_by_period(df: DataFrame, target: str, fmt: str = "parquet") -> None:
+    """Store rows one folder per (year, month), replacing only the periods present in ``df``."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS)
+        .format(fmt)
+        .save(target)
+    )
+
+
 def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored table with its columns in declared order (partition columns put back in place)."""
     df = spark.read.parquet(path)

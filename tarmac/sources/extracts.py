@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions import trim_key
+from tarmac.operators.cleaning import drop_header_rows, drop_short_rows
 from tarmac.operators.lookups import bounded_broadcast
 from tarmac.schema import FLIGHTS
 
@@ -230,8 +231,8 @@ def positional_extract_fields(
     ``min_fields`` or fewer fields dropped. A field past the end of a line is null.
     """
     parts = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",", -1)
-    kept = lines.filter(~F.col("line").contains(header_token)).select("line_id", parts.alias("_p"))
-    kept = kept.filter(F.size("_p") > min_fields)
+    kept = drop_short_rows(drop_header_rows(lines, header_token), min_fields)
+    kept = kept.select("line_id", parts.alias("_p"))
     return kept.select(
         "line_id",
         F.get("_p", 1).alias("month"),
