@@ -86,8 +86,10 @@ def load_month_extract(spark: SparkSession, tables_dir: str, year: int | None =
     if year is None or month is None:
         year, month = flight_table.latest_period(delivered)
     target = f"{job_dir(spark, 'load_month_extract', tables_dir)}/table"
-    others = delivered.filter(~((F.col("year") == year) & (F.col("month") == month)))
-    flight_table.write_flight_table(flight_table.clean_flights(others), target)
+    if not current.path_exists(spark, f"{target}/_SUCCESS"):
+        # First run (or a first run that stopped): store every other month once.
+        others = delivered.filter(~((F.col("year") == year) & (F.col("month") == month)))
+        flight_table.write_flight_table(flight_table.clean_flights(others), target)
     return flight_table.load_month_extract(spark, delivered, target, year, month)
 
 
@@ -417,6 +419,16 @@ def summary_cause_minutes_by_carrier(spark: SparkSession, tables_dir: str) -> Da
     return reports.summary_cause_minutes_by_carrier(summary(spark, tables_dir))
 
 
+def on_time_rate_by_carrier_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly on-time and cancellation percentages per carrier over current flight records."""
+    return reports.on_time_rate_by_carrier_month(current.latest_per_flight(flights(spark, tables_dir)))
+
+
+def cause_minutes_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late minutes per carrier and cause from current flight records, with each cause's share."""
+    return reports.cause_minutes_by_carrier(current.latest_per_flight(flights(spark, tables_dir)))
+
+
 def approx_airports_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_airports_per_carrier(flights(spark, tables_dir))
 

@@ -288,3 +288,89 @@ SELECT flight_id, tail_num,
 FROM legs
 WINDOW w AS (PARTITION BY tail_num, year, month, day_of_month ORDER BY crs_dep_time, flight_id)
 """
+
+
+def on_time_rate_by_carrier_month(current: DataFrame, late: float = LATE_MINUTES) -> DataFrame:
+    """Monthly punctuality per carrier over current flight records (one row per flight).
+
+    flights = records; arrivals = records with an arrival delay; on_time = arrivals less than
+    ``late`` minutes late; on_time_pct = 100 * on_time / arrivals; cancelled and cancel_pct likewise
+    over all records.
+    """
+    per = current.groupBy(_carrier(), "year", "month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("arr_delay").alias("arrivals"),
+        F.count_if(F.col("arr_delay") < late).alias("on_time"),
+        F.count_if(F.col("cancelled") == 1).alias("cancelled"),
+    )
+    return per.select(
+        "carrier",
+        "year",
+        "month",
+        "flights",
+        "arrivals",
+        "on_time",
+        F.try_divide(F.col("on_time") * F.lit(100.0), F.col("arrivals")).alias("on_time_pct"),
+        "cancelled",
+        (F.col("cancelled") * F.lit(100.0) / F.col("flights")).alias("cancel_pct"),
+    )
+
+
+def cause_minutes_by_carrier(current: DataFrame) -> DataFrame:
+    """Each carrier's late minutes per cause, from flight records with all five causes reported,
+    and that cause's share of the five (to set beside the monthly reports' split)."""
+    complete = F.lit(True)
+    for _, column in SUMMARY_CAUSES:
+        complete = complete & F.col(column).isNotNull()
+    per = current.filter(complete).groupBy(_carrier()).agg(
+        *[F.sum(column).alias(f"_m_{cause}") for cause, column in SUMMARY_CAUSES]
+    )
+    total = None
+    for cause, _ in SUMMARY_CAUSES:
+        total = F.col(f"_m_{cause}") if total is None else total + F.col(f"_m_{cause}")
+    cells = F.array(
+        *[F.struct(F.lit(cause).alias("cause"), F.col(f"_m_{cause}").alias("minutes")) for cause, _ in SUMMARY_CAUSES]
+    )
+    long = per.select("carrier", total.alias("_total"), F.inline(cells))
+    return long.select("carrier", "cause", "minutes", F.try_divide(F.col("minutes"), F.col("_total")).alias("share"))
+
+
+ON_TIME_RATE_BY_CARRIER_MONTH_SQL = r"""
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY loaded_at DESC) AS rn FROM ontime_flights
+  ) WHERE rn = 1
+)
+SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier, year, month,
+       CAST(count(*) AS BIGINT) AS flights, CAST(count(arr_delay) AS BIGINT) AS arrivals,
+       CAST(count(*) FILTER (WHERE arr_delay < 15) AS BIGINT) AS on_time,
+       100.0 * count(*) FILTER (WHERE arr_delay < 15) / nullif(count(arr_delay), 0) AS on_time_pct,
+       CAST(count(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS cancelled,
+       100.0 * count(*) FILTER (WHERE cancelled = 1) / count(*) AS cancel_pct
+FROM cur GROUP BY 1, 2, 3
+"""
+
+CAUSE_MINUTES_BY_CARRIER_SQL = r"""
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY loaded_at DESC) AS rn FROM ontime_flights
+  ) WHERE rn = 1
+),
+per AS (
+  SELECT regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+         sum(carrier_delay) AS c1, sum(weather_delay) AS c2, sum(nas_delay) AS c3,
+         sum(security_delay) AS c4, sum(late_aircraft_delay) AS c5
+  FROM cur
+  WHERE carrier_delay IS NOT NULL AND weather_delay IS NOT NULL AND nas_delay IS NOT NULL
+    AND security_delay IS NOT NULL AND late_aircraft_delay IS NOT NULL
+  GROUP BY 1
+),
+long AS (
+  SELECT carrier, 'carrier' AS cause, c1 AS minutes, c1 + c2 + c3 + c4 + c5 AS total FROM per
+  UNION ALL SELECT carrier, 'weather', c2, c1 + c2 + c3 + c4 + c5 FROM per
+  UNION ALL SELECT carrier, 'nas', c3, c1 + c2 + c3 + c4 + c5 FROM per
+  UNION ALL SELECT carrier, 'security', c4, c1 + c2 + c3 + c4 + c5 FROM per
+  UNION ALL SELECT carrier, 'late_aircraft', c5, c1 + c2 + c3 + c4 + c5 FROM per
+)
+SELECT carrier, cause, minutes, minutes / nullif(total, 0) AS share FROM long
+"""

@@ -44,7 +44,7 @@ def bucket_of(key: str = "flight_id", buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -75,7 +75,7 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, table: str, bucket
     if not touched:
         return
     rows = tagged
-    if _exists(spark, table):
+    if path_exists(spark, table):
         stored = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
         rows = stored.unionByName(tagged.select(*stored.columns), allowMissingColumns=True)
     # Spread each touched bucket over a few tasks (sub-buckets of the flight id), so the merge uses

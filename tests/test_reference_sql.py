@@ -58,6 +58,8 @@ CHECKED = {
     "aircraft_rotation_ripple": reports.AIRCRAFT_ROTATION_RIPPLE_SQL,
     "late_and_misfiled_rows": quality.LATE_AND_MISFILED_ROWS_SQL,
     "summary_flight_reconciliation": quality.SUMMARY_FLIGHT_RECONCILIATION_SQL,
+    "on_time_rate_by_carrier_month": reports.ON_TIME_RATE_BY_CARRIER_MONTH_SQL,
+    "cause_minutes_by_carrier": reports.CAUSE_MINUTES_BY_CARRIER_SQL,
 }
 
 # Fits and correlations are sums of products; they agree to about 1e-7 relative.
