@@ -9,6 +9,7 @@ test metrics.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import scheduled_hour, trim_key
 from tarmac.plans.current import latest_per_flight
+from tarmac.session import checkpoint_root
 
 CATEGORICAL = ["carrier", "origin", "dest"]
 CALENDAR = ["month", "weekday", "dep_hour", "arr_hour"]
@@ -81,10 +83,20 @@ class Fitted:
     metrics: dict
 
 
-def _save(spark: SparkSession, fitted: Fitted, folder: str) -> None:
-    fitted.model.write().overwrite().save(f"{folder}/model")
-    metrics = spark.createDataFrame([(json.dumps(fitted.metrics),)], "metrics string")
-    metrics.coalesce(1).write.mode("overwrite").text(f"{folder}/metrics")
+def _save_metrics(spark: SparkSession, metrics: dict, folder: str) -> None:
+    frame = spark.createDataFrame([(json.dumps(metrics),)], "metrics string")
+    frame.coalesce(1).write.mode("overwrite").text(f"{folder}/metrics")
+
+
+def _kept(spark: SparkSession, model: PipelineModel, folder: str | None) -> PipelineModel:
+    """Save the fitted pipeline and score with the reloaded copy.
+
+    The reloaded model carries no training summary (which holds a reference to the session), so
+    it ships to executors cleanly whatever state the session is in.
+    """
+    folder = folder or f"{checkpoint_root(spark)}/tarmac/models/{uuid.uuid4().hex}"
+    model.write().overwrite().save(f"{folder}/model")
+    return PipelineModel.load(f"{folder}/model")
 
 
 def late_arrival_classifier(
@@ -98,7 +110,7 @@ def late_arrival_classifier(
     train, test = split_by_year(model_frame(flights), test_year)
     lr = LogisticRegression(featuresCol="features", labelCol="label_late", maxIter=100, regParam=reg, elasticNetParam=0.0)
     stages = _feature_stages(CLASSIFIER_CATEGORICAL, CLASSIFIER_CALENDAR, CLASSIFIER_NUMERIC)
-    model = Pipeline(stages=[*stages, lr]).fit(train)
+    model = _kept(spark, Pipeline(stages=[*stages, lr]).fit(train), folder)
     scored = model.transform(test).withColumn("p_late", vector_to_array("probability")[1])
     prior = train.agg(F.avg("label_late")).first()[0]
     eps = 1e-15
@@ -119,7 +131,7 @@ def late_arrival_classifier(
                "train_late_share": prior, "test_rows": losses["test_rows"]}
     fitted = Fitted(model, scored.select("flight_id", "p_late"), metrics)
     if folder:
-        _save(spark, fitted, folder)
+        _save_metrics(spark, metrics, folder)
     return fitted
 
 
@@ -131,7 +143,7 @@ def arrival_delay_regression(spark: SparkSession, flights: DataFrame, folder: st
     train, test = split_by_year(model_frame(flights), test_year)
     lin = LinearRegression(featuresCol="features", labelCol="label_minutes", maxIter=100, regParam=0.01)
     stages = _feature_stages(CATEGORICAL, CALENDAR, NUMERIC + ["dep_delay"])
-    model = Pipeline(stages=[*stages, lin]).fit(train)
+    model = _kept(spark, Pipeline(stages=[*stages, lin]).fit(train), folder)
     scored = model.transform(test).withColumnRenamed("prediction", "predicted")
     mean = train.agg(F.avg("label_minutes")).first()[0]
     errors = scored.agg(
@@ -143,5 +155,5 @@ def arrival_delay_regression(spark: SparkSession, flights: DataFrame, folder: st
                "test_rows": errors["test_rows"]}
     fitted = Fitted(model, scored.select("flight_id", "predicted"), metrics)
     if folder:
-        _save(spark, fitted, folder)
+        _save_metrics(spark, metrics, folder)
     return fitted
