@@ -11,7 +11,10 @@ from tarmac.functions.expressions import (
     scheduled_departure,
     scheduled_hour,
     trim_key,
+    trim_keys,
     utc_date,
+    with_duration_label,
+    with_month_label,
 )
 
 __all__ = [
@@ -25,5 +28,8 @@ __all__ = [
     "scheduled_departure",
     "scheduled_hour",
     "trim_key",
+    "trim_keys",
     "utc_date",
+    "with_duration_label",
+    "with_month_label",
 ]

@@ -98,3 +98,16 @@ def duration_label(minutes) -> Column:
 def utc_date(ts) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def trim_keys(df, columns: list[str]):
+    """``trim_key`` applied in place to each grouping-key column."""
+    return df.withColumns({c: trim_key(c) for c in columns})
+
+
+def with_month_label(df, month: str = "month", name: str = "month_label"):
+    return df.withColumn(name, month_label(month))
+
+
+def with_duration_label(df, minutes: str, name: str = "label"):
+    return df.withColumn(name, duration_label(minutes))

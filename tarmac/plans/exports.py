@@ -31,3 +31,8 @@ def split_by_delay_cause(spark: SparkSession, flights: DataFrame, folder: str) -
     counted.write.mode("overwrite").partitionBy("cause").parquet(folder)
     counts = {cause: int(observation.get.get(cause, 0)) for cause, _ in S.CAUSES}
     return spark.read.parquet(folder), counts
+
+
+def write_cause_bins(spark: SparkSession, flights: DataFrame, folder: str) -> dict:
+    """Write the per-cause bins and return only their sizes."""
+    return split_by_delay_cause(spark, flights, folder)[1]

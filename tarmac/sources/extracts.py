@@ -240,3 +240,19 @@ def positional_extract_fields(
         trim_key(F.get("_p", 12)).alias("state"),
         *[_number(F.get("_p", i)).alias(name) for name, i in POSITIONAL_FIELDS.items()],
     )
+
+
+def read_positional_csv(spark, path: str, fields: dict[str, int], header_token: str | None = None, min_fields: int = 0) -> DataFrame:
+    """Read text files and pick comma-split fields by zero-based position (quotes ignored).
+
+    ``fields`` maps output names to positions; lines holding ``header_token`` and lines with
+    ``min_fields`` or fewer fields (trailing commas not counted) are dropped. A position past the
+    end of a line gives null. Values stay text.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    if header_token:
+        lines = drop_header_rows(lines, header_token)
+    if min_fields:
+        lines = drop_short_rows(lines, min_fields)
+    parts = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",", -1)
+    return lines.select(parts.alias("_p")).select(*[F.get("_p", i).alias(name) for name, i in fields.items()])

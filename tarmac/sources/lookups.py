@@ -14,6 +14,14 @@ def one_row_per_code(lookup: DataFrame, code: str = "code", description: str = "
     return lookup.groupBy(code).agg(F.max(description).alias(description))
 
 
+def read_lookup(spark, path: str, code_type: str = "string") -> DataFrame:
+    """Load a ``Code``/``Description`` CSV lookup as one row per code (greatest description)."""
+    raw = spark.read.option("header", "true").option("escape", '"').csv(path)
+    renamed = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    typed = renamed.select(F.col("code").try_cast(code_type).alias("code"), F.col("description"))
+    return one_row_per_code(typed.filter(F.col("code").isNotNull()))
+
+
 def clean_carrier_lookup(carrier_codes: DataFrame) -> DataFrame:
     """Carrier ``code`` (as given, exact) to ``description``."""
     return one_row_per_code(carrier_codes.select("code", "description"))

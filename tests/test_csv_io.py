@@ -90,3 +90,25 @@ def test_total_by_carrier(spark):
     df = spark.createDataFrame([(" A", 1.0, 2.0), ("A", 0.0, 5.0), ("B", None, 1.0)], "op_unique_carrier string, w double, m double")
     got = {r[0]: r[1] for r in delays.total_by_carrier(df, "m", ["w"]).collect()}
     assert got == {"A": 2.0, "B": 1.0}
+
+
+def test_positional_reader_and_lookup_file(spark):
+    folder = tempfile.mkdtemp(prefix="tarmac-positional-")
+    # Made-up lines for the test: a header, a short line and a line with trailing commas.
+    _write(os.path.join(folder, "x.csv"), "A,ARR_DELAY_NEW,C,D\n1,2,3,4,,\n5,6\n7,8,9,\n")
+    from tarmac.sources.extracts import read_positional_csv
+    from tarmac.sources.lookups import read_lookup
+
+    got = read_positional_csv(spark, folder, {"first": 0, "fourth": 3}, header_token="ARR_DELAY_NEW", min_fields=2).collect()
+    assert sorted(tuple(r) for r in got) == [("1", "4"), ("7", None)]
+    _write(os.path.join(folder, "lookup.txt"), 'Code,Description\n"AA","Alpha, Inc."\nAA,Beta\nBB,Gamma\n')
+    lookup = read_lookup(spark, os.path.join(folder, "lookup.txt"))
+    assert sorted(tuple(r) for r in lookup.collect()) == [("AA", "Beta"), ("BB", "Gamma")]
+
+
+def test_key_and_label_helpers(spark):
+    from tarmac.functions import trim_keys, with_duration_label, with_month_label
+
+    df = spark.createDataFrame([(" A\t", 3, -10)], "k string, month int, m int")
+    row = with_duration_label(with_month_label(trim_keys(df, ["k"])), "m").first()
+    assert (row["k"], row["month_label"], row["label"]) == ("A", "MAR", "-1h50m")
