@@ -43,38 +43,38 @@ def ripple_rank(
     check_every: int = 10,
     late: float = 15,
 ) -> DataFrame:
-    """Score per airport (summing to 1) of the damped walk over late-arrival traffic."""
+    """Score per airport (summing to 1) of the damped walk over late-arrival traffic.
+
+    Airports without late departures spread their score evenly, exactly like the random jump, so
+    the scores are the normalised solution of ``x = u + damping * P^T x`` (``u`` uniform). Each step
+    is one join of the edges with the current vector and one ``groupBy``; the normalisation is a
+    single aggregate at the end.
+    """
     nodes, edges = late_edges(flights, late)
     nodes = nodes.checkpoint()
     edges = edges.checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").cast("int").alias("airport_id"), F.lit(0.0).alias("score"))
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
-    settled = scores
-    teleport = (1.0 - damping) / n
+    jump = nodes.select("node", F.lit(1.0 / n).alias("c"))
+    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
+    settled = x
     for step in range(1, max_iterations + 1):
-        inflow = (
-            edges.join(scores, edges["src"] == scores["node"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-        )
-        # Mass that did not flow along an edge sat on airports without late departures; it is
-        # spread evenly. The window sums over the airports only (a small, bounded table).
-        moved = nodes.join(inflow, "node", "left").fillna(0.0, ["inflow"])
-        total_in = F.sum("inflow").over(Window.partitionBy())
-        scores = moved.select(
-            "node", (F.lit(teleport) + F.lit(damping) * (F.col("inflow") + (F.lit(1.0) - total_in) / F.lit(n))).alias("score")
+        flow = edges.join(x, edges["src"] == x["node"]).select(
+            F.col("dst").alias("node"), (F.lit(damping) * F.col("x") * F.col("p")).alias("c")
         )
+        x = flow.unionByName(jump).groupBy("node").agg(F.sum("c").alias("x"))
         if step % check_every == 0 or step == max_iterations:
             # Cut the lineage, then compare with the previous checkpoint (``check_every`` steps back).
-            scores = scores.checkpoint()
-            delta = (
-                scores.join(settled.withColumnRenamed("score", "old"), "node")
-                .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
-                .first()["d"]
+            x = x.checkpoint()
+            change = (
+                x.join(settled.withColumnRenamed("x", "old"), "node")
+                .agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("d"), F.sum("x").alias("t"))
+                .first()
             )
-            settled = scores
-            if delta is not None and delta < tolerance:
+            settled = x
+            # Stop when the scores, once normalised, moved less than ``tolerance`` in total.
+            if change["d"] is not None and change["d"] < tolerance * change["t"]:
                 break
-    return scores.select(F.col("node").cast("int").alias("airport_id"), "score")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("node").cast("int").alias("airport_id"), (F.col("x") / F.lit(total)).alias("score"))
