@@ -41,10 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # Spark appends a random sub-folder to the configured directory; store next to it.
         return os.path.dirname(current.rstrip("/"))
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
