@@ -48,3 +48,29 @@ def test_duration_label(spark):
     df = spark.createDataFrame([(-60,), (120,), (-10,), (None,)], "m int")
     got = [r[0] for r in df.select(duration_label(F.col("m"))).collect()]
     assert got == ["-1h 0m", " 2h 0m", "-1h50m", None]
+
+
+def _python_clock(x):
+    if x is None or x < 0 or x > 2400 or x - (x // 100) * 100 >= 60:
+        return None, None
+    hours, minutes = int(x // 100), int(x - (x // 100) * 100)
+    return f"{hours % 24:02d}:{minutes:02d}:00", hours * 60 + minutes
+
+
+def test_clock_rules_hold_for_any_hhmm(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=1, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.integers(-100, 2600)), min_size=50, max_size=200))
+    def check(values):
+        df = spark.createDataFrame([(dt.date(2020, 2, 28), v) for v in values], "d date, hhmm int")
+        got = df.select(clock_text("hhmm"), scheduled_departure("d", "hhmm"), scheduled_hour("hhmm")).collect()
+        for v, row in zip(values, got):
+            text, minutes = _python_clock(v)
+            assert row[0] == text
+            expected = None if minutes is None else dt.datetime(2020, 2, 28) + dt.timedelta(minutes=minutes)
+            assert row[1] == expected
+            assert row[2] == (None if minutes is None else (minutes // 60) % 24)
+
+    check()
