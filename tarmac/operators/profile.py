@@ -56,3 +56,38 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         "row_count", F.lit(len(df.columns)).cast(T.IntegerType()).alias("column_count")
     )
+
+
+# Reference SQL (DuckDB dialect), built by one rule per column of the flight records.
+
+def _profile_rows(types: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT {i} AS ordinal, '{name}' AS column_name, '{kind}' AS type, "
+        f"CAST(count(*) FILTER (WHERE {name} IS NULL) AS BIGINT) AS nulls, count(*) AS n_rows FROM a"
+        for i, (name, kind) in enumerate(types, start=1)
+    )
+
+
+def _flight_types() -> list[tuple[str, str]]:
+    from tarmac.schema import FLIGHTS
+
+    return [(f.name, f.dataType.simpleString()) for f in FLIGHTS.fields]
+
+
+COLUMN_PROFILE_SQL = (
+    "WITH a AS (SELECT * FROM ontime_flights WHERE carrier_delay IS NOT NULL), p AS (\n"
+    + _profile_rows(_flight_types())
+    + "\n)\nSELECT column_name, type, nulls, nulls * 100.0 / nullif(n_rows, 0) AS null_pct FROM p"
+)
+
+FILL_FACTOR_SQL = (
+    "WITH a AS (SELECT * FROM ontime_flights WHERE carrier_delay IS NOT NULL), p AS (\n"
+    + _profile_rows(_flight_types())
+    + "\n), f AS (SELECT column_name, nulls AS missing, (n_rows - nulls) * 100.0 / nullif(n_rows, 0) AS fill_pct FROM p)\n"
+    "SELECT CAST(row_number() OVER (ORDER BY fill_pct ASC NULLS LAST, column_name) AS INTEGER) AS position, "
+    "column_name, missing, fill_pct FROM f"
+)
+
+TABLE_SHAPE_SQL = r"""
+SELECT CAST(count(*) AS BIGINT) AS row_count, 47 AS column_count FROM ontime_flights WHERE carrier_delay IS NOT NULL
+"""

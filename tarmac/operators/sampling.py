@@ -35,3 +35,12 @@ def sort_by_key(df: DataFrame, key: list[str] | str) -> DataFrame:
     """Order a report by its key's bytes (so month labels run APR, AUG, DEC, ...)."""
     keys = [key] if isinstance(key, str) else key
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+PREVIEW_ROWS_SQL = r"""
+SELECT flight_id, loaded_at, crs_dep_time, crs_arr_time, dep_time, arr_time, dep_delay, arr_delay
+FROM ontime_flights WHERE carrier_delay IS NOT NULL
+ORDER BY flight_id, loaded_at LIMIT 5
+"""

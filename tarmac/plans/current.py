@@ -86,3 +86,22 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, table: str, bucket
     clustered = rows.withColumn("_sub", sub).repartition(tasks, BUCKET, "_sub")
     merged = latest_per_flight(clustered, within=[BUCKET, "_sub"]).drop("_sub")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+UPSERT_REDELIVERED_FLIGHTS_SQL = r"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY loaded_at DESC) AS rn FROM ontime_flights
+) WHERE rn = 1
+"""
+
+DEDUPE_REPEATED_ROWS_SQL = r"""
+SELECT DISTINCT * FROM ontime_flights
+"""
+
+CURRENT_FLIGHTS_SQL = r"""
+SELECT flight_id, loaded_at, extract_file, dep_delay, arr_delay, carrier_delay, cancelled FROM (
+  SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY loaded_at DESC) AS rn FROM ontime_flights
+) WHERE rn = 1
+"""

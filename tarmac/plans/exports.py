@@ -36,3 +36,21 @@ def split_by_delay_cause(spark: SparkSession, flights: DataFrame, folder: str) -
 def write_cause_bins(spark: SparkSession, flights: DataFrame, folder: str) -> dict:
     """Write the per-cause bins and return only their sizes."""
     return split_by_delay_cause(spark, flights, folder)[1]
+
+
+# Reference SQL (DuckDB dialect): what the exports hold.
+
+EXPORT_FLIGHTS_CSV_SQL = r"""
+SELECT * FROM ontime_flights
+"""
+
+SPLIT_BY_DELAY_CAUSE_SQL = r"""
+WITH f AS (
+  SELECT * FROM ontime_flights
+  WHERE carrier_delay IS NOT NULL AND weather_delay IS NOT NULL AND nas_delay IS NOT NULL AND security_delay IS NOT NULL
+)
+SELECT 'carrier' AS cause, flight_id, year, month, op_unique_carrier, carrier_delay, weather_delay, nas_delay, security_delay FROM f WHERE carrier_delay > 0
+UNION ALL SELECT 'weather', flight_id, year, month, op_unique_carrier, carrier_delay, weather_delay, nas_delay, security_delay FROM f WHERE weather_delay > 0
+UNION ALL SELECT 'nas', flight_id, year, month, op_unique_carrier, carrier_delay, weather_delay, nas_delay, security_delay FROM f WHERE nas_delay > 0
+UNION ALL SELECT 'security', flight_id, year, month, op_unique_carrier, carrier_delay, weather_delay, nas_delay, security_delay FROM f WHERE security_delay > 0
+"""

@@ -142,3 +142,37 @@ def load_month_extract(
 
 def load_log(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target.rstrip('/')}/_loads")
+
+
+# Reference SQL (DuckDB dialect): the stored table as the build defines it, row for row.
+
+_CLOCK_SQL = (
+    "CASE WHEN {c} >= 0 AND {c} <= 2400 AND {c} - floor({c} / 100) * 100 < 60 "
+    "THEN printf('%02d:%02d:00', CAST(floor({c} / 100) AS INTEGER) % 24, CAST(floor({c} - floor({c} / 100) * 100) AS INTEGER)) END"
+)
+
+BUILD_FLIGHT_TABLE_SQL = r"""
+WITH a AS (
+  SELECT *, CAST(try_strptime(printf('%04d-%02d-%02d', year, month, day_of_month), '%Y-%m-%d') AS DATE) AS d
+  FROM ontime_flights WHERE carrier_delay IS NOT NULL
+)
+SELECT flight_id, year, month, day_of_week, day_of_month AS day, d AS date,
+       op_unique_carrier, op_carrier_airline_id, op_carrier, tail_num, op_carrier_fl_num,
+       origin_airport_id, origin, origin_city_name, origin_state_abr, origin_state_nm,
+       dest_airport_id, dest, dest_city_name, dest_state_abr, dest_state_nm,
+       CASE WHEN d IS NOT NULL AND crs_dep_time >= 0 AND crs_dep_time <= 2400 AND crs_dep_time % 100 < 60
+            THEN CAST(d AS TIMESTAMP) + to_minutes(CAST((crs_dep_time // 100) * 60 + crs_dep_time % 100 AS BIGINT)) END AS crs_dep_time,
+       """ + _CLOCK_SQL.format(c="dep_time") + r""" AS dep_time,
+       dep_delay, dep_delay_new, dep_del15,
+       """ + _CLOCK_SQL.format(c="crs_arr_time") + r""" AS crs_arr_time,
+       """ + _CLOCK_SQL.format(c="arr_time") + r""" AS arr_time,
+       arr_delay, arr_delay_new, arr_del15, cancelled, diverted, crs_elapsed_time, actual_elapsed_time,
+       air_time, flights, distance, distance_group, carrier_delay, weather_delay, nas_delay, security_delay,
+       late_aircraft_delay, div_airport_landings, extract_file, loaded_at
+FROM a
+"""
+
+LOAD_MONTH_EXTRACT_SQL = (
+    "SELECT * FROM (" + BUILD_FLIGHT_TABLE_SQL + ") AS built "
+    "WHERE (year, month) = (SELECT (year, month) FROM ontime_flights ORDER BY year DESC, month DESC LIMIT 1)"
+)

@@ -256,3 +256,28 @@ def read_positional_csv(spark, path: str, fields: dict[str, int], header_token:
         lines = drop_short_rows(lines, min_fields)
     parts = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",", -1)
     return lines.select(parts.alias("_p")).select(*[F.get("_p", i).alias(name) for name, i in fields.items()])
+
+
+# Reference SQL (DuckDB dialect): the positional split, stated on the raw lines.
+
+POSITIONAL_EXTRACT_FIELDS_SQL = r"""
+WITH kept AS (
+  SELECT line_id, string_split(regexp_replace(line, ',+$', ''), ',') AS p
+  FROM extract_lines WHERE NOT contains(line, 'ARR_DELAY_NEW')
+),
+n AS (
+  SELECT line_id, p,
+         TRY_CAST(p[24] AS DOUBLE) AS f23, TRY_CAST(p[29] AS DOUBLE) AS f28, TRY_CAST(p[37] AS DOUBLE) AS f36,
+         TRY_CAST(p[39] AS DOUBLE) AS f38, TRY_CAST(p[40] AS DOUBLE) AS f39, TRY_CAST(p[41] AS DOUBLE) AS f40,
+         TRY_CAST(p[42] AS DOUBLE) AS f41
+  FROM kept WHERE len(p) > 23
+)
+SELECT line_id, p[2] AS month,
+       regexp_replace(p[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+       regexp_replace(p[13], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS state,
+       CASE WHEN NOT isnan(f23) THEN f23 END AS dep_delay, CASE WHEN NOT isnan(f28) THEN f28 END AS arr_delay,
+       CASE WHEN NOT isnan(f36) THEN f36 END AS flights, CASE WHEN NOT isnan(f38) THEN f38 END AS carrier_delay,
+       CASE WHEN NOT isnan(f39) THEN f39 END AS weather_delay, CASE WHEN NOT isnan(f40) THEN f40 END AS nas_delay,
+       CASE WHEN NOT isnan(f41) THEN f41 END AS security_delay
+FROM n
+"""

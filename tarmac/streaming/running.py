@@ -158,3 +158,15 @@ def run_current_flights(
 
     run_to_completion(stream, upsert, f"{folder}/checkpoint", output_mode="append")
     return spark.read.parquet(table).drop("flight_bucket")
+
+
+# Reference SQL (DuckDB dialect) for the one running report that has no batch twin.
+
+DAILY_LOAD_VOLUME_SQL = r"""
+SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date,
+       regexp_replace(op_unique_carrier, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS carrier,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE arr_delay >= 15) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS cancelled
+FROM ontime_flights GROUP BY 1, 2
+"""
