@@ -61,17 +61,35 @@ def read_flights_csv(spark: SparkSession, path: str, declared: T.StructType) ->
     return _typed_from_text(_text_reader(spark).csv(path), declared)
 
 
+def _header_line(spark: SparkSession, path: str) -> str:
+    """The first line of a file, read through the Hadoop file system (a few bytes per file)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hadoop_path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    return (line or "").lstrip("\ufeff").rstrip("\r")
+
+
 def read_csv_folder(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv") -> DataFrame:
-    """Read every matching file of a delivery folder as one table.
+    """Read every matching file of a delivery folder as one table, binding columns by name.
 
-    Spark binds the columns of a multi-file CSV read by position, so files whose headers differ
-    (another column order, a missing column) are read one by one and appended by name. A
-    delivery folder holds one file per month, so the number of reads stays small.
+    Spark binds the columns of a multi-file CSV read by the first file's header, so files are
+    grouped by their header line (read from each file's first bytes) and each group is read in one
+    pass; the groups are then appended by column name. The number of reads is the number of
+    distinct layouts, not the number of files.
     """
     files = sorted(_text_reader(spark).option("pathGlobFilter", glob).csv(folder).inputFiles())
     if not files:
         raise FileNotFoundError(f"no files matching {glob} under {folder}")
-    return union_extracts(*[read_flights_csv(spark, f, declared) for f in files])
+    groups: dict[str, list[str]] = {}
+    for f in files:
+        groups.setdefault(_header_line(spark, f), []).append(f)
+    frames = [_typed_from_text(_text_reader(spark).csv(group), declared) for group in groups.values()]
+    return union_extracts(*frames)
 
 
 def union_extracts(*frames: DataFrame) -> DataFrame:

@@ -112,3 +112,17 @@ def test_key_and_label_helpers(spark):
     df = spark.createDataFrame([(" A\t", 3, -10)], "k string, month int, m int")
     row = with_duration_label(with_month_label(trim_keys(df, ["k"])), "m").first()
     assert (row["k"], row["month_label"], row["label"]) == ("A", "MAR", "-1h50m")
+
+
+def test_files_sharing_a_header_are_read_together(spark):
+    folder = tempfile.mkdtemp(prefix="tarmac-layouts-")
+    # Made-up files for the test: three months in one layout, one in another column order.
+    for i in range(3):
+        _write(os.path.join(folder, f"m{i}.csv"), f'"YEAR","MONTH","DEP_DELAY"\n2019,{i + 1},{i}.0\n')
+    _write(os.path.join(folder, "m9.csv"), '"MONTH","YEAR","DEP_DELAY"\n12,2019,9.0\n')
+    df = read_csv_folder(spark, folder, FLIGHTS)
+    assert sorted((r["year"], r["month"], r["dep_delay"]) for r in df.collect()) == [
+        (2019, 1, 0.0), (2019, 2, 1.0), (2019, 3, 2.0), (2019, 12, 9.0)
+    ]
+    scans = df._jdf.queryExecution().executedPlan().toString().count("FileScan csv")
+    assert scans == 2
