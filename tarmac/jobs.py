@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tarmac import schema as S
 from tarmac.operators import causes, dashboards, delays, lookups, profile, quality, reports, sampling, stats
 from tarmac.operators.cleaning import drop_unattributed
+from tarmac.operators import network
 from tarmac.operators.network import ripple_rank as _ripple_rank
 from tarmac.plans import current, exports, flight_table, models
 from tarmac.session import job_dir
@@ -441,6 +442,11 @@ def ripple_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ripple_rank(flights(spark, tables_dir))
 
 
+def ripple_rank_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The late-traffic ripple ranking within each carrier's route network."""
+    return network.ripple_rank_by_carrier(flights(spark, tables_dir))
+
+
 def late_arrival_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-arrival probability per 2020 flight from a model trained on 2010-2019."""
     folder = job_dir(spark, "late_arrival_classifier", tables_dir)

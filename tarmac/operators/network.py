@@ -78,3 +78,61 @@ def ripple_rank(
                 break
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").cast("int").alias("airport_id"), (F.col("x") / F.lit(total)).alias("score"))
+
+
+def ripple_rank_by_carrier(
+    flights: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    max_iterations: int = 300,
+    check_every: int = 10,
+    late: float = 15,
+) -> DataFrame:
+    """The ripple ranking within each carrier's own route network, all carriers at once.
+
+    Every table is keyed by (carrier, airport), so one join and one ``groupBy`` per step advance
+    the walk of every carrier together; no loop over carriers runs on the driver. A carrier's
+    airports are those its rows fly from or to; scores sum to 1 per carrier.
+    """
+    from tarmac.functions import trim_key
+
+    rows = flights.select(
+        trim_key("op_unique_carrier").alias("carrier"), "origin_airport_id", "dest_airport_id", "arr_delay"
+    )
+    ends = rows.select("carrier", F.col("origin_airport_id").alias("node")).union(
+        rows.select("carrier", F.col("dest_airport_id").alias("node"))
+    )
+    nodes = ends.filter(F.col("node").isNotNull()).distinct()
+    sizes = nodes.groupBy("carrier").agg(F.count(F.lit(1)).alias("n"))
+    nodes = nodes.join(sizes, "carrier").checkpoint()
+    w = (
+        rows.filter(F.col("origin_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull() & (F.col("arr_delay") >= late))
+        .groupBy("carrier", F.col("origin_airport_id").alias("src"), F.col("dest_airport_id").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+    edges = w.select(
+        "carrier", "src", "dst", (F.col("w") / F.sum("w").over(Window.partitionBy("carrier", "src"))).alias("p")
+    ).checkpoint()
+    jump = nodes.select("carrier", "node", (F.lit(1.0) / F.col("n")).alias("c"))
+    x = nodes.select("carrier", "node", (F.lit(1.0) / F.col("n")).alias("x")).checkpoint()
+    settled = x
+    for step in range(1, max_iterations + 1):
+        at = x.select(F.col("carrier").alias("_carrier"), F.col("node").alias("_src"), "x")
+        flow = edges.join(at, (F.col("carrier") == F.col("_carrier")) & (F.col("src") == F.col("_src"))).select(
+            "carrier", F.col("dst").alias("node"), (F.lit(damping) * F.col("x") * F.col("p")).alias("c")
+        )
+        x = flow.unionByName(jump).groupBy("carrier", "node").agg(F.sum("c").alias("x"))
+        if step % check_every == 0 or step == max_iterations:
+            x = x.checkpoint()
+            change = (
+                x.join(settled.withColumnRenamed("x", "old"), ["carrier", "node"])
+                .agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("d"), F.sum("x").alias("t"))
+                .first()
+            )
+            settled = x
+            if change["d"] is not None and change["d"] < tolerance * change["t"]:
+                break
+    totals = x.groupBy("carrier").agg(F.sum("x").alias("_t"))
+    return x.join(totals, "carrier").select(
+        "carrier", F.col("node").cast("int").alias("airport_id"), (F.col("x") / F.col("_t")).alias("score")
+    )

@@ -139,3 +139,18 @@ def test_matrix_and_heatmap_agree_with_grid(spark, sf001):
     heat = jobs.heatmap_slice(spark, sf001)
     assert heat.count() == min(50, matrix.count())
     assert all(": " in c for c in heat.columns[1:])
+
+
+def test_ripple_rank_by_carrier_matches_power_iteration(spark, sf0001):
+    pdf = pd.read_parquet(f"{sf0001}/ontime_flights.parquet")
+    pdf["carrier"] = pdf.op_unique_carrier.str.strip("".join(chr(c) for c in range(33)))
+    got = {}
+    for r in network.ripple_rank_by_carrier(spark.read.parquet(f"{sf0001}/ontime_flights.parquet")).collect():
+        got.setdefault(r["carrier"], {})[r["airport_id"]] = r["score"]
+    assert set(got) == set(pdf.carrier)
+    for carrier in sorted(got)[:5]:
+        want = _rank_by_numpy(pdf[pdf.carrier == carrier])
+        assert set(got[carrier]) == set(want)
+        assert sum(got[carrier].values()) == pytest.approx(1.0, abs=1e-9)
+        for a, s in want.items():
+            assert got[carrier][a] == pytest.approx(s, rel=1e-6, abs=1e-10)
