@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
-from tarmac.operators import causes, dashboards, delays, lookups, profile, quality, reports, sampling, stats
+from tarmac.operators import causes, dashboards, delays, lookups, network, profile, quality, reports, sampling, stats
 from tarmac.operators.cleaning import drop_unattributed
-from tarmac.operators import network
-from tarmac.operators.network import ripple_rank as _ripple_rank
 from tarmac.plans import current, exports, flight_table, models
 from tarmac.session import job_dir
 from tarmac.sources.csv_io import read_report, union_extracts, write_report
@@ -384,6 +382,11 @@ def cancellations_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cancellations_by_reason(flights(spark, tables_dir))
 
 
+def cancellation_rate_by_month_and_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled flights per calendar month and reason, all years pooled, with their share."""
+    return reports.cancellation_rate_by_month_and_reason(flights(spark, tables_dir))
+
+
 def top_cancelling_carrier_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_cancelling_carrier_by_month(flights(spark, tables_dir))
 
@@ -439,7 +442,7 @@ def approx_delay_quantiles_by_carrier(spark: SparkSession, tables_dir: str) -> D
 
 
 def ripple_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ripple_rank(flights(spark, tables_dir))
+    return network.ripple_rank(flights(spark, tables_dir))
 
 
 def ripple_rank_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:

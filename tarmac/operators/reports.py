@@ -374,3 +374,40 @@ long AS (
 )
 SELECT carrier, cause, minutes, minutes / nullif(total, 0) AS share FROM long
 """
+
+
+def cancellation_rate_by_month_and_reason(df: DataFrame) -> DataFrame:
+    """Cancelled rows per calendar-month label and reason, all years pooled, with their share of
+    the month's rows. One aggregate keyed by (month, cancelled?, reason); month totals are summed
+    over those few aggregated rows."""
+    from tarmac.functions import month_label
+
+    is_cancelled = F.col("cancelled") == 1
+    per = df.groupBy(
+        month_label("month").alias("month"),
+        F.coalesce(is_cancelled, F.lit(False)).alias("_cancelled"),
+        F.when(is_cancelled, F.col("cancellation_code")).alias("reason"),
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    month_rows = F.sum("_rows").over(Window.partitionBy("month"))
+    return (
+        per.withColumn("_all", month_rows)
+        .filter(F.col("_cancelled"))
+        .select("month", "reason", F.col("_rows").alias("cancellations"), (F.col("_rows") / F.col("_all")).alias("rate"))
+    )
+
+
+CANCELLATION_RATE_BY_MONTH_AND_REASON_SQL = r"""
+WITH f AS (
+  SELECT CASE month WHEN 1 THEN 'JAN' WHEN 2 THEN 'FEB' WHEN 3 THEN 'MAR' WHEN 4 THEN 'APR'
+                    WHEN 5 THEN 'MAY' WHEN 6 THEN 'JUN' WHEN 7 THEN 'JUL' WHEN 8 THEN 'AUG'
+                    WHEN 9 THEN 'SEP' WHEN 10 THEN 'OCT' WHEN 11 THEN 'NOV' WHEN 12 THEN 'DEC'
+                    ELSE 'invalid' END AS label, *
+  FROM ontime_flights
+),
+totals AS (SELECT label, count(*) AS all_rows FROM f GROUP BY label)
+SELECT f.label AS month, cancellation_code AS reason, CAST(count(*) AS BIGINT) AS cancellations,
+       count(*) / any_value(totals.all_rows) AS rate
+FROM f JOIN totals ON totals.label = f.label
+WHERE cancelled = 1
+GROUP BY f.label, cancellation_code
+"""

@@ -63,6 +63,7 @@ CHECKED = {
     "summary_flight_reconciliation": quality.SUMMARY_FLIGHT_RECONCILIATION_SQL,
     "on_time_rate_by_carrier_month": reports.ON_TIME_RATE_BY_CARRIER_MONTH_SQL,
     "cause_minutes_by_carrier": reports.CAUSE_MINUTES_BY_CARRIER_SQL,
+    "cancellation_rate_by_month_and_reason": reports.CANCELLATION_RATE_BY_MONTH_AND_REASON_SQL,
     "build_flight_table": flight_table.BUILD_FLIGHT_TABLE_SQL,
     "load_month_extract": flight_table.LOAD_MONTH_EXTRACT_SQL,
     "upsert_redelivered_flights": current.UPSERT_REDELIVERED_FLIGHTS_SQL,
