@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from tarmac import __version__
+
 # Settings every tarmac session wants. Adaptive execution re-plans joins and coalesces shuffle
 # partitions at run time; UTC keeps wall-clock conversions stable; the UI stays off.
 DEFAULT_CONF = {
@@ -55,4 +57,6 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     checkpoints resume; a different input gets a folder of its own.
     """
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tarmac/{job}/{digest}"
+    # Stream checkpoints and stored layouts belong to one library version; a new version starts
+    # in folders of its own instead of resuming state it may not read.
+    return f"{checkpoint_root(spark)}/tarmac/{__version__}/{job}/{digest}"
