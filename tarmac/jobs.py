@@ -38,7 +38,7 @@ def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attributed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flight rows carrying a carrier-delay value, the population of the notebook analysis."""
+    """Flight rows carrying a carrier-delay value: the attributed records the statistics describe."""
     return drop_unattributed(flights(spark, tables_dir))
 
 
@@ -230,7 +230,7 @@ def carrier_cause_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return causes.carrier_cause_counts(flights(spark, tables_dir))
 
 
-# Profiles and notebook statistics over the attributed rows ----------------------------------------
+# Profiles and descriptive statistics over the attributed rows----------------------------------------
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.column_profile(attributed(spark, tables_dir))

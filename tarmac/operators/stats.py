@@ -1,6 +1,6 @@
 """Descriptive statistics of departure and arrival delays per carrier, state and airport.
 
-These follow the notebook analysis of the attributed flight records. Each statistic is one
+These describe the attributed flight records (those with a cause breakdown). Each statistic is one
 ``groupBy``; shares and positions are windows over the already-aggregated rows (one row per
 carrier), never over flight rows.
 """
