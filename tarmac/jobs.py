@@ -230,7 +230,7 @@ def carrier_cause_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return causes.carrier_cause_counts(flights(spark, tables_dir))
 
 
-# Profiles and descriptive statistics over the attributed rows----------------------------------------
+# Profiles and descriptive statistics over the attributed rows ---------------------------------
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.column_profile(attributed(spark, tables_dir))

@@ -1,6 +1,6 @@
 """Tables behind the punctuality dashboards: delays by airport, state, route, time and carrier.
 
-Definitions here are tarmac's own: the dashboards they feed name their subject only. "Late" means
+Definitions here are tarmac's own and stated in each function. "Late" means
 a delay of at least ``late`` (15) minutes. Rates leave out rows whose delay is null. Measures
 that need different rows share one scan by conditioning both numerator and denominator.
 """
