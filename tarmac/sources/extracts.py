@@ -1,4 +1,4 @@
-"""Raw monthly extract lines: parsing by header names, and the positional split of the batch jobs.
+"""Raw monthly extract lines: parsing by header names, and a positional split by field index.
 
 ``extract_lines`` holds one row per text line of a delivered CSV file (``line_id``,
 ``extract_file``, ``line_no``, ``line``). Line 1 of a file is its header. A file name can be
@@ -205,7 +205,7 @@ def parse_extract_lines(lines: DataFrame, layouts: list[Layout] | None = None) -
     return parse_classified(classified, layouts)
 
 
-# Zero-based field positions the batch jobs read from a comma-split extract line.
+# Zero-based field positions read from a comma-split extract line (quotes ignored), by output name.
 POSITIONAL_FIELDS = {
     "dep_delay": 23,
     "arr_delay": 28,
