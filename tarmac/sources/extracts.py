@@ -28,7 +28,7 @@ from tarmac.schema import FLIGHTS
 # Most distinct header layouts parsing accepts; each adds columns to the parsed schema.
 MAX_LAYOUTS = 1_000
 
-_BOM = "﻿"
+_BOM = "\ufeff"
 _QUOTED = r'"(?:[^"]|"")*"'
 _CSV_OPTIONS = {
     "sep": ",",

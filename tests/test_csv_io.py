@@ -28,7 +28,7 @@ def test_folder_of_extracts_binds_columns_by_name(spark):
     # a byte-order mark, quoted commas and quotes, junk numbers and padded codes.
     _write(
         os.path.join(folder, "a.csv"),
-        '﻿"YEAR","MONTH","OP_UNIQUE_CARRIER","ORIGIN_CITY_NAME","CRS_DEP_TIME","DEP_DELAY",\n'
+        '\ufeff"YEAR","MONTH","OP_UNIQUE_CARRIER","ORIGIN_CITY_NAME","CRS_DEP_TIME","DEP_DELAY",\n'
         '2019,12," AA\t","Town, ST","0930",12.00,\n'
         '2019,12,BB,"Say ""hi""",930.0,NaN,\n',
     )

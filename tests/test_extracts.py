@@ -34,10 +34,10 @@ def brute_force_parse(path):
     headers = {}
     for r in table:
         if r["line_no"] == 1:
-            headers[r["extract_file"]] = (r["line_id"], r["line"].lstrip("﻿"))
+            headers[r["extract_file"]] = (r["line_id"], r["line"].lstrip("\ufeff"))
     out = {}
     for r in table:
-        text = r["line"].lstrip("﻿").rstrip("\r")
+        text = r["line"].lstrip("\ufeff").rstrip("\r")
         head = headers.get(r["extract_file"])
         if head is None or r["line_id"] == head[0] or text.strip() == "" or text == head[1]:
             continue
@@ -65,12 +65,12 @@ def test_parse_matches_plain_reader(spark, request, folder):
 
 def test_parse_edge_lines(spark):
     # Made-up lines for the test: a byte-order mark, a repeated header, quotes, junk numbers.
-    header = '﻿"YEAR","MONTH","OP_UNIQUE_CARRIER","ORIGIN_CITY_NAME","CRS_DEP_TIME","DEP_DELAY",'
+    header = '\ufeff"YEAR","MONTH","OP_UNIQUE_CARRIER","ORIGIN_CITY_NAME","CRS_DEP_TIME","DEP_DELAY",'
     lines = [
         (1, "a.csv", 1, header),
         (2, "a.csv", 2, '2019,12," AA\t","Town, ST","0930",12.00,'),
         (3, "a.csv", 3, '2019,12,BB,"Say ""hi""",930.0,NaN,'),
-        (4, "a.csv", 4, header.lstrip("﻿")),
+        (4, "a.csv", 4, header.lstrip("\ufeff")),
         (5, "a.csv", 5, ""),
         (6, "a.csv", 6, "2019,12,CC"),
         (7, "a.csv", 7, "2019,n/a,DD,X,2400,,"),
