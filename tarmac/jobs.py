@@ -100,9 +100,11 @@ def parse_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = _parse_lines(lines.observe(seen, F.count(F.lit(1)).alias("read")))
     kept = Observation("extract_rows_parsed")
     parsed.rows.observe(kept, F.count(F.lit(1)).alias("parsed")).write.mode("overwrite").parquet(f"{folder}/rows")
-    parsed.quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    quarantined = spark.read.parquet(f"{folder}/quarantine").count()
-    counts = {"read": seen.get.get("read"), "parsed": kept.get.get("parsed"), "quarantined": quarantined}
+    held = Observation("extract_lines_quarantined")
+    parsed.quarantine.observe(held, F.count(F.lit(1)).alias("quarantined")).write.mode("overwrite").parquet(
+        f"{folder}/quarantine"
+    )
+    counts = {"read": seen.get.get("read"), "parsed": kept.get.get("parsed"), "quarantined": held.get.get("quarantined")}
     _write_json(spark, f"{folder}/counts", counts)
     return spark.read.parquet(f"{folder}/rows")
 
