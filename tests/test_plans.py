@@ -142,3 +142,13 @@ def test_validation_rules_against_pandas(spark, odd):
     five = pdf[["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]]
     mismatch = five.notna().all(axis=1) & (five.sum(axis=1) != pdf.arr_delay)
     assert got["cause_sum"] == mismatch.sum()
+
+
+def test_month_load_job_reruns_to_the_same_month(spark, sf001):
+    first = _rows(jobs.load_month_extract(spark, sf001))
+    second = _rows(jobs.load_month_extract(spark, sf001))
+    assert first == second and sum(first.values()) > 0
+    flights = spark.read.parquet(f"{sf001}/ontime_flights.parquet")
+    year, month = flight_table.latest_period(flights)
+    expected = flight_table.clean_flights(flights.filter((F.col("year") == year) & (F.col("month") == month)))
+    assert first == _rows(expected)
