@@ -8,8 +8,9 @@ similarity of exactly 0.75 do with a probability of 0.9997, and more similar one
 to. Links are confirmed on the full shingle sets.
 
 Large groups cost little: texts with equal shingle sets are one class with one signature; in each
-bucket, all classes are first compared with the smallest id only; and only classes that are still in
-different components afterwards are compared with each other.
+bucket, all classes are first compared with its leader only; and only classes that are still in
+different components afterwards are compared with each other. The leader is the class that meets most others
+over all its buckets: among the copies of a text, that is the one closest to what they have in common.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ PER_CHUNK = 5
 BITS = 12
 # Met pairs at a larger distance are not compared: at a similarity of 0.75, 1 in 100,000 is.
 MAX_DISTANCE = 22
+# Classes of different components are compared by a sketch before their sets are: 2,048 minima of one bit
+# each. It misses a similarity of 0.75 by 0.06 or more once in 50,000 pairs.
+SKETCH_LONGS = 32
+SKETCH_MARGIN = 0.06
 _WORDS = [f"chunk_{i}" for i in range(CHUNKS)]
 _SET = ["n_shingles", "set_a", "set_b"]
 
@@ -77,6 +82,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    factors = constants(64 * SKETCH_LONGS, 4)
+    for batch in batches:
+        rows = []
+        for shingles in batch.column(1):
+            values = shingles.values.to_numpy().view(U64)
+            lowest = np.full(len(factors), U64(0xFFFFFFFFFFFFFFFF))
+            with np.errstate(over="ignore"):
+                for start in range(0, len(values), 128):
+                    np.minimum(lowest, (values[start : start + 128, None] * factors).min(axis=0), out=lowest)
+                rows.append(np.packbits(mix(lowest) & U64(1) > 0).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int64()))], names=["id", "sketch"])
+
+
 def _index_keys() -> Column:
     """One key for each chunk and left-out minimum."""
     field = (1 << BITS) - 1
@@ -92,16 +111,35 @@ def _index_keys() -> Column:
     )
 
 
-def _distance(one: str, other: str) -> Column:
-    """Number of minima in which two signatures differ."""
+def _differing(one: str, other: str) -> list[Column]:
+    """Number of minima in which two signatures differ, for each chunk."""
     top = sum(1 << (BITS * i + BITS - 1) for i in range(PER_CHUNK))
     low = sum(((1 << (BITS - 1)) - 1) << (BITS * i) for i in range(PER_CHUNK))
-    total = F.lit(0)
+    out = []
     for word in _WORDS:
         differ = F.col(f"{one}.{word}").bitwiseXOR(F.col(f"{other}.{word}"))
         # Adding the low bits' maximum carries into a field's top bit unless its low bits are all 0.
-        total += F.bit_count((differ.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(differ).bitwiseAND(F.lit(top)))
-    return total
+        out.append(F.bit_count((differ.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(differ).bitwiseAND(F.lit(top))))
+    return out
+
+
+def _distance(one: str, other: str) -> Column:
+    return sum(_differing(one, other), F.lit(0))
+
+
+def _met_first(table: str, one: str, other: str) -> Column:
+    """Whether two signatures meet in no table before this one, so that each pair is taken once."""
+    before = F.lit(False)
+    for chunk, errors in enumerate(_differing(one, other)):
+        first = chunk * PER_CHUNK
+        before = before | ((F.col(table) >= first + PER_CHUNK) & (errors <= 1)) | (F.col(table).between(first + 1, first + PER_CHUNK - 1) & (errors == 0))
+    return ~before
+
+
+def _may_link(one: str, other: str, percent: int) -> Column:
+    """Whether two sketches agree in as many bits as the similarity leads to, less the margin."""
+    bits = F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return bits <= int(32 * SKETCH_LONGS * (1 - percent / 100 + SKETCH_MARGIN))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -133,8 +171,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         profiles.where("n_shingles > 0 and id is not null").groupBy(*_SET, *_WORDS).agg(F.min("id").alias("id")), "shingle-classes"
     )
     keys = classes.select("id", F.explode(_index_keys()).alias("k")).select("id", "k.*")
-    leaders = keys.groupBy("table", "key").agg(F.min("id").alias("leader"), F.count("*").alias("members")).where("members > 1")
-    members = stored(keys.join(leaders.drop("members"), ["table", "key"]), "shared-buckets")
+    shared = keys.groupBy("table", "key").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(keys.join(shared, ["table", "key"]), "shared-buckets")
+    met = members.groupBy("id").agg(F.sum("members").alias("met"))
+    leaders = members.join(met, "id").groupBy("table", "key").agg(F.max(F.struct("met", "id")).alias("leader"))
+    members = stored(members.join(leaders, ["table", "key"]).select("id", "table", "key", F.col("leader.id").alias("leader")), "led-buckets")
 
     signatures = classes.select("id", *_WORDS)
     needed = members.select("id").distinct()
@@ -150,21 +191,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         joined = pairs.join(one, F.col("one") == F.col("a.id")).join(other, F.col("other") == F.col("b.id"))
         return joined.where(_distance("a", "b") <= MAX_DISTANCE).select("one", "other")
 
-    stars = members.where("id <> leader").select(F.col("leader").alias("one"), F.col("id").alias("other")).distinct()
+    stars = members.where("id <> leader").select(F.least("leader", "id").alias("one"), F.greatest("leader", "id").alias("other")).distinct()
     links = stored(_confirmed(near(stars), sets, percent), "confirmed-links")
     groups = stored(connected_components(links, "one", "other"), "groups")
 
     # Classes that share a bucket but no component yet.
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("table", "key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    placed = placed.join(mixed.select("table", "key"), ["table", "key"]).join(signatures, "id")
+    placed = stored(placed.join(mixed.select("table", "key"), ["table", "key"]), "mixed-buckets")
+    compared = sets.join(placed.select("id").distinct(), "id", "left_semi").select("id", "shingles")
+    sketches = stored(compared.mapInArrow(_sketches, f"id {id_type}, sketch array<long>"), "sketches")
+    placed = placed.join(signatures, "id").join(sketches, "id")
     apart = (
         placed.alias("a")
         .join(placed.alias("b"), ["table", "key"])
-        .where("a.id < b.id and a.component <> b.component and a.id <> a.leader")
+        .where("a.id < b.id and a.component <> b.component")
         .where(_distance("a", "b") <= MAX_DISTANCE)
+        .where(_met_first("table", "a", "b"))
+        .where(_may_link("a.sketch", "b.sketch", percent))
         .select(F.col("a.id").alias("one"), F.col("b.id").alias("other"))
-        .distinct()
     )
     links = links.unionByName(_confirmed(apart, sets, percent))
     groups = connected_components(links, "one", "other")
