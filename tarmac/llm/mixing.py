@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,14 +85,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], close: float = CLOSE)
     """
     state = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
     for margin, target in targets.items():
-        state = state.join(target.withColumnRenamed("target", f"target_{margin}"), margin)
+        state = stored(state.join(target.withColumnRenamed("target", f"target_{margin}"), margin), "mix-cells")
     before = float("inf")
     for _ in range(SWEEPS):
         steps = []
         for margin in targets:
-            sums = state.groupBy(margin).agg(F.sum("weight").alias("there"))
-            step = F.col(f"target_{margin}") / F.col("there")
-            state = state.join(sums, margin).withColumn(f"step_{margin}", step).withColumn("weight", F.col("weight") * step).drop("there")
+            # The rows are sums by cell already, a few for each value of a margin.
+            step = F.col(f"target_{margin}") / F.sum("weight").over(Window.partitionBy(margin))
+            state = state.withColumn(f"step_{margin}", step).withColumn("weight", F.col("weight") * F.col(f"step_{margin}"))
             steps.append(f"step_{margin}")
         state = stored(state, "mix-cells")
         off = state.agg(F.greatest(*[F.max(F.abs(F.col(s) - 1)) for s in steps], F.lit(0.0)).alias("off")).first().off

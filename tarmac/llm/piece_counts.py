@@ -113,8 +113,9 @@ class LongestMatch:
         known = self.known
         if len(known) > KEPT_WORDS:
             known.clear()
-        for word in set(words) - known.keys():
-            known[word] = self.count_word(word)
+        for word in words:
+            if word not in known:
+                known[word] = self.count_word(word)
         return sum(map(known.__getitem__, words))
 
 

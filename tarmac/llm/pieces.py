@@ -138,7 +138,7 @@ class PieceCoder:
         split = [self.split((MARK + t).replace(" ", MARK)) if t else [] for t in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        new = set().union(*split) - self.known.keys()
+        new = {word for words in split for word in words if word not in self.known}
         self.known.update(self.encode_words(list(new)))
         known = self.known
         return [[i for word in words for i in known[word]] for words in split]

@@ -67,7 +67,7 @@ class TokenCoder:
         split = [[t] if _OTHER_SPACE(t) else _PIECES(t) for t in texts]
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
+        new = list({piece for pieces in split for piece in pieces if piece not in self.known})
         for start in range(0, len(new), 50_000):
             some = new[start : start + 50_000]
             for piece, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
