@@ -80,16 +80,28 @@ def build_flight_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_month_extract(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
-    """Load the latest (or the given) month into a table holding every other month."""
+    """Load the latest (or the given) month into a table holding every other month.
+
+    Other months are loaded too if rows of theirs were delivered since the last load; months without
+    new rows are not touched.
+    """
     delivered = flights(spark, tables_dir)
     if year is None or month is None:
         year, month = flight_table.latest_period(delivered)
     target = f"{job_dir(spark, 'load_month_extract', tables_dir)}/table"
-    if not current.path_exists(spark, f"{target}/_SUCCESS"):
-        # First run (or a first run that stopped): store every other month once.
-        others = delivered.filter(~((F.col("year") == year) & (F.col("month") == month)))
-        flight_table.write_flight_table(flight_table.clean_flights(others), target)
-    return flight_table.load_month_extract(spark, delivered, target, year, month)
+    seen = f"{target}-deliveries"
+    deliveries = delivered.groupBy("year", "month").agg(F.count(F.lit(1)).alias("delivered"), F.max("loaded_at").alias("newest"))
+    now = deliveries.collect()  # one row for each month
+    before = spark.read.parquet(seen).collect() if current.path_exists(spark, f"{seen}/_SUCCESS") else []
+    changed = [r for r in now if r not in before and (r.year, r.month) != (year, month)]
+    if changed:
+        months = spark.createDataFrame([(r.year, r.month) for r in changed], "year int, month int")
+        others = delivered.join(F.broadcast(months), ["year", "month"], "left_semi").select(delivered.columns)
+        flight_table.write_by_period(flight_table.clean_flights(others), target)
+    loaded = flight_table.load_month_extract(spark, delivered, target, year, month)
+    # Written last: after a stop, the months above are loaded again.
+    spark.createDataFrame(now, deliveries.schema).repartition(1).write.mode("overwrite").parquet(seen)
+    return loaded
 
 
 def parse_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions import trim_key
+
 
 def drop_unattributed(df: DataFrame) -> DataFrame:
     """Keep rows that carry a carrier-delay value (0 counts as present)."""
@@ -23,10 +25,6 @@ def drop_short_rows(lines: DataFrame, min_fields: int, column: str = "line") ->
     return lines.filter(fields > F.lit(min_fields))
 
 
-def select_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns)
-
-
 def drop_unparsable(df: DataFrame, columns: list[str]) -> DataFrame:
     """Drop rows where any listed (already try-cast) column is null."""
     return df.dropna(subset=columns)
@@ -40,13 +38,9 @@ def drop_zero_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def below_cap(df: DataFrame, column: str, cap: float | None) -> DataFrame:
-    """Keep rows with ``column`` strictly under ``cap``; no-op without a cap."""
-    return df if cap is None else df.filter(F.col(column) < F.lit(cap))
-
-
 def for_carrier(df: DataFrame, code: str, column: str = "op_unique_carrier") -> DataFrame:
-    return df.filter(F.col(column) == F.lit(code))
+    """One carrier's rows, also where its code is padded."""
+    return df.filter(trim_key(column) == F.lit(code))
 
 
 def rename_day(df: DataFrame) -> DataFrame:

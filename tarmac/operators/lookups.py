@@ -1,8 +1,7 @@
 """Joins against the carrier and airport lookups.
 
-Lookups are small reference tables. They are broadcast only after their row count is checked
-against a bound; above it the join is left to Spark's planner (a shuffle join, re-planned by
-adaptive execution), so a lookup that grows does not take down the executors.
+Lookups are small reference tables, which Spark broadcasts while they are under its byte threshold. A
+lookup that outgrows it is joined by a shuffle and does not take down the executors.
 """
 
 from __future__ import annotations
@@ -12,26 +11,16 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import trim_key
 
-# Largest lookup broadcast to every task: a million short rows stays well under 100 MB.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, otherwise return it as is."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_carrier_names(df: DataFrame, carriers: DataFrame, key: str = "carrier", name: str = "carrier_name") -> DataFrame:
     """Add the carrier description; a code missing from the lookup stands as its own name."""
-    names = bounded_broadcast(carriers.select(F.col("code").alias("_code"), F.col("description").alias("_desc")))
+    names = carriers.select(F.col("code").alias("_code"), F.col("description").alias("_desc"))
     joined = df.join(names, df[key] == names["_code"], "left")
     return joined.withColumn(name, F.coalesce(F.col("_desc"), F.col(key))).drop("_code", "_desc")
 
 
 def with_airport_names(df: DataFrame, airports: DataFrame, key: str = "origin_airport_id", name: str = "origin_name") -> DataFrame:
     """Add the airport description; an unknown id stands as itself in decimal."""
-    names = bounded_broadcast(airports.select(F.col("code").alias("_code"), F.col("description").alias("_desc")))
+    names = airports.select(F.col("code").alias("_code"), F.col("description").alias("_desc"))
     joined = df.join(names, df[key] == names["_code"], "left")
     return joined.withColumn(name, F.coalesce(F.col("_desc"), F.col(key).cast("string"))).drop("_code", "_desc")
 
@@ -45,7 +34,6 @@ def known_carriers_only(df: DataFrame, carriers: DataFrame, key: str = "carrier"
     if code is not None:
         df = df.filter(F.col(key) == F.lit(code))
         codes = codes.filter(F.col("_code") == F.lit(code))
-    codes = bounded_broadcast(codes)
     return df.join(codes, df[key] == codes["_code"], "left_semi")
 
 

@@ -11,6 +11,8 @@ per step over the (small) edge table, with lineage cut by a reliable checkpoint
 
 from __future__ import annotations
 
+from math import ceil, log
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +37,15 @@ def late_edges(flights: DataFrame, late: float = 15) -> tuple[DataFrame, DataFra
     return nodes, edges
 
 
+def steps_needed(damping: float, tolerance: float) -> int:
+    """Steps after which what is still to be added, a ``damping ** steps`` part, is below ``tolerance``."""
+    return max(1, ceil(log(tolerance) / log(damping))) if 0 < damping < 1 else 1
+
+
 def ripple_rank(
     flights: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 300,
     check_every: int = 10,
     late: float = 15,
 ) -> DataFrame:
@@ -59,12 +65,13 @@ def ripple_rank(
     jump = nodes.select("node", F.lit(1.0 / n).alias("c"))
     x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
     settled = x
-    for step in range(1, max_iterations + 1):
+    steps = steps_needed(damping, tolerance)
+    for step in range(1, steps + 1):
         flow = edges.join(x, edges["src"] == x["node"]).select(
             F.col("dst").alias("node"), (F.lit(damping) * F.col("x") * F.col("p")).alias("c")
         )
         x = flow.unionByName(jump).groupBy("node").agg(F.sum("c").alias("x"))
-        if step % check_every == 0 or step == max_iterations:
+        if step % check_every == 0 or step == steps:
             # Cut the lineage, then compare with the previous checkpoint (``check_every`` steps back).
             x = x.checkpoint()
             change = (
@@ -84,7 +91,6 @@ def ripple_rank_by_carrier(
     flights: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 300,
     check_every: int = 10,
     late: float = 15,
 ) -> DataFrame:
@@ -116,13 +122,14 @@ def ripple_rank_by_carrier(
     jump = nodes.select("carrier", "node", (F.lit(1.0) / F.col("n")).alias("c"))
     x = nodes.select("carrier", "node", (F.lit(1.0) / F.col("n")).alias("x")).checkpoint()
     settled = x
-    for step in range(1, max_iterations + 1):
+    steps = steps_needed(damping, tolerance)
+    for step in range(1, steps + 1):
         at = x.select(F.col("carrier").alias("_carrier"), F.col("node").alias("_src"), "x")
         flow = edges.join(at, (F.col("carrier") == F.col("_carrier")) & (F.col("src") == F.col("_src"))).select(
             "carrier", F.col("dst").alias("node"), (F.lit(damping) * F.col("x") * F.col("p")).alias("c")
         )
         x = flow.unionByName(jump).groupBy("carrier", "node").agg(F.sum("c").alias("x"))
-        if step % check_every == 0 or step == max_iterations:
+        if step % check_every == 0 or step == steps:
             x = x.checkpoint()
             change = (
                 x.join(settled.withColumnRenamed("x", "old"), ["carrier", "node"])

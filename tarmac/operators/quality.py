@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import flight_date, hhmm_valid, trim_key
-from tarmac.operators.lookups import bounded_broadcast
 
 CLOCKS = ["crs_dep_time", "dep_time", "crs_arr_time", "arr_time"]
 CAUSE_MINUTES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
@@ -33,8 +32,8 @@ def annotate_violations(flights: DataFrame, airports: DataFrame, carriers: DataF
 
     The lookups join map-side (broadcast after a size check), so flight rows are not shuffled.
     """
-    airport_ids = bounded_broadcast(airports.select(F.col("code").alias("_airport")).distinct())
-    carrier_ids = bounded_broadcast(carriers.select(F.col("code").alias("_carrier_code")).distinct())
+    airport_ids = airports.select(F.col("code").alias("_airport")).distinct()
+    carrier_ids = carriers.select(F.col("code").alias("_carrier_code")).distinct()
     df = flights.withColumn("_trimmed", trim_key("op_unique_carrier"))
     df = df.join(airport_ids, df["origin_airport_id"] == airport_ids["_airport"], "left")
     df = df.join(carrier_ids, df["_trimmed"] == carrier_ids["_carrier_code"], "left")

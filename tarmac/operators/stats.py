@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from tarmac.functions import duration_label, trim_key
 from tarmac.operators.lookups import known_carriers_only
 
-# The largest pivot the state-by-carrier matrix accepts: one column per lookup carrier.
-MAX_MATRIX_CARRIERS = 10_000
-
 
 def _carrier():
     return trim_key("op_unique_carrier").alias("carrier")
@@ -95,10 +92,7 @@ def state_carrier_stats(df: DataFrame, carriers: DataFrame) -> DataFrame:
 
 def lookup_codes(carriers: DataFrame) -> list[str]:
     """The lookup's carrier codes in code point order (a fixed, small reference list)."""
-    rows = carriers.select("code").distinct().orderBy("code").limit(MAX_MATRIX_CARRIERS + 1).collect()
-    if len(rows) > MAX_MATRIX_CARRIERS:
-        raise ValueError(f"carrier lookup has more than {MAX_MATRIX_CARRIERS} codes; too wide to pivot")
-    return [r["code"] for r in rows]
+    return [r["code"] for r in carriers.select("code").distinct().orderBy("code").collect()]
 
 
 def state_carrier_matrix(df: DataFrame, carriers: DataFrame, codes: list[str] | None = None) -> DataFrame:
@@ -115,14 +109,12 @@ def state_carrier_matrix(df: DataFrame, carriers: DataFrame, codes: list[str] |
 def state_carrier_grid(df: DataFrame, carriers: DataFrame) -> DataFrame:
     """Every (observed state, lookup carrier) pair with its mean departure delay, null if none.
 
-    Built by unpivoting the matrix, so no join between states and carriers is needed.
+    Flights are averaged first; the pairs are as many as the result has rows.
     """
-    codes = lookup_codes(carriers)
-    matrix = state_carrier_matrix(df, carriers, codes)
-    cells = F.array(
-        *[F.struct(F.lit(code).alias("carrier"), matrix[i + 1].alias("mean_delay")) for i, code in enumerate(codes)]
-    )
-    return matrix.select("state", F.inline(cells))
+    rows = df.filter(F.col("origin_state_nm").isNotNull()).select(F.col("origin_state_nm").alias("state"), _carrier(), "dep_delay")
+    means = rows.groupBy("state", "carrier").agg(F.avg("dep_delay").alias("mean_delay"))
+    pairs = means.select("state").distinct().crossJoin(carriers.select(F.col("code").alias("carrier")).distinct())
+    return pairs.join(means, ["state", "carrier"], "left")
 
 
 def heatmap_slice(df: DataFrame, carriers: DataFrame, n: int = 50) -> DataFrame:

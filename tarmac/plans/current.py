@@ -1,13 +1,16 @@
 """Current flight records: repeated-row removal and the latest-delivery-wins merge.
 
 A flight can be delivered again in a later extract with revised minutes. The current table holds
-one row per ``flight_id``: the delivery with the greatest ``loaded_at``. It is stored partitioned
-by a hash bucket of ``flight_id``; a merge reads and rewrites only the buckets its batch touches,
-so applying a small batch to a large table does not rewrite the table.
+one row per ``flight_id``: the delivery with the greatest ``loaded_at``. It is stored by hash buckets of
+``flight_id``. A merge writes new folders for the buckets its batch touches and then a new manifest, which
+names the current folder of every bucket. Readers follow the newest complete manifest, so that a merge
+that stops part-way changes nothing. Folders that no manifest names any more are left for the table's owner to delete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,8 +54,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _manifests(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of all manifests, ascending, complete or not."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/manifests")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def current_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folder of each bucket in the newest complete manifest; one entry for each bucket."""
+    for number in reversed(_manifests(spark, table)):
+        path = f"{table}/manifests/{number:09d}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return {r.bucket: r.folder for r in spark.read.parquet(path).collect()}
+    return {}
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(BUCKET)
+    return spark.read.parquet(*[f"{table}/{folder}" for folder in current_folders(spark, table).values()])
 
 
 def merge_into_current(spark: SparkSession, batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -62,8 +81,8 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, table: str, bucket
        shuffle, so a flight delivered or copied many times cannot overload one task.
     2. The stored rows of the touched buckets (a partition-pruned read) join the batch, the rows
        are clustered by bucket, and the latest delivery per flight is kept.
-    3. The touched buckets are replaced by dynamic partition overwrite; new files become visible
-       only at job commit, and untouched buckets are not rewritten.
+    3. The merged buckets are written to folders of their own, and a new manifest replaces the old
+       ones by them. Untouched buckets are not rewritten.
 
     Merging is idempotent: applying a batch twice, or again after a stop, gives the same table, and
     an older delivery never replaces a newer one. ``buckets`` is part of the table's layout: keep it
@@ -74,10 +93,11 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, table: str, bucket
     touched = [r[0] for r in batch.select(bucket_of(buckets=buckets).alias(BUCKET)).distinct().collect()]
     if not touched:
         return
+    folders = current_folders(spark, table)
     rows = tagged
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
-        rows = stored.unionByName(tagged.select(*stored.columns), allowMissingColumns=True)
+    if known := [f"{table}/{folders[b]}" for b in touched if b in folders]:
+        stored = spark.read.parquet(*known).withColumn(BUCKET, bucket_of(buckets=buckets))
+        rows = stored.unionByName(tagged, allowMissingColumns=True)
     # Spread each touched bucket over a few tasks (sub-buckets of the flight id), so the merge uses
     # the cluster's parallelism while every bucket is still written as a handful of files.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(touched))
@@ -85,7 +105,12 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, table: str, bucket
     sub = F.pmod(F.xxhash64(F.col("flight_id"), F.lit(7)), F.lit(per_bucket)).cast("int")
     clustered = rows.withColumn("_sub", sub).repartition(tasks, BUCKET, "_sub")
     merged = latest_per_flight(clustered, within=[BUCKET, "_sub"]).drop("_sub")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
+    run = f"data/{uuid.uuid4().hex}"
+    merged.write.partitionBy(BUCKET).parquet(f"{table}/{run}")
+    folders |= {b: f"{run}/{BUCKET}={b}" for b in touched}
+    number = max(_manifests(spark, table), default=0) + 1
+    manifest = spark.createDataFrame(sorted(folders.items()), "bucket int, folder string")
+    manifest.repartition(1).write.parquet(f"{table}/manifests/{number:09d}")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables.

@@ -28,16 +28,11 @@ def split_by_delay_cause(spark: SparkSession, flights: DataFrame, folder: str) -
     counted = binned.observe(
         observation, *[F.count_if(F.col("cause") == F.lit(cause)).alias(cause) for cause, _ in S.CAUSES]
     )
-    counted.write.mode("overwrite").partitionBy("cause").parquet(folder)
+    counted.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cause").parquet(folder)
     counts = {cause: int(observation.get.get(cause, 0)) for cause, _ in S.CAUSES}
     return spark.read.parquet(folder), counts
 
 
-def write_cause_bins(spark: SparkSession, flights: DataFrame, folder: str) -> dict:
-    """Write the per-cause bins and return only their sizes."""
-    return split_by_delay_cause(spark, flights, folder)[1]
-
-
 # Reference SQL (DuckDB dialect): what the exports hold.
 
 EXPORT_FLIGHTS_CSV_SQL = r"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,8 +37,8 @@ def build_session(master: str | None = None, app_name: str = "tarmac", conf: dic
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names a shared file system folder and is used as is. Only when it is
-    unset (a local session, a test) does tarmac create a private folder and register it.
+    On a cluster this setting must name a folder of a shared file system. Only a local session without
+    it gets a private folder, which tarmac creates and registers.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -45,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return os.path.dirname(current.rstrip("/"))
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

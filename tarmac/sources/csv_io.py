@@ -121,7 +121,7 @@ def write_report(df: DataFrame, path: str, key: list[str] | str) -> None:
     """One headerless, tab-separated file ordered by key bytes (for small aggregated reports)."""
     keys = [key] if isinstance(key, str) else key
     (
-        df.coalesce(1)
+        df.repartition(1)
         .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
         .write.mode("overwrite")
         .options(**_CSV_COMMON)

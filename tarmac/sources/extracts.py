@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from tarmac.functions import trim_key
 from tarmac.operators.cleaning import drop_header_rows, drop_short_rows
-from tarmac.operators.lookups import bounded_broadcast
 from tarmac.schema import FLIGHTS
 
 # Most distinct header layouts parsing accepts; each adds columns to the parsed schema.
@@ -144,7 +143,6 @@ def classify_lines(lines: DataFrame, headers: DataFrame, layouts: list[Layout])
         "header_text",
         F.try_element_at(layout_ids, F.col("header_text")).alias("layout"),
     ).withColumn("header_fields", F.try_element_at(widths, F.col("layout")))
-    heads = bounded_broadcast(heads)
     base = lines.select("line_id", "extract_file", "line_no", _text().alias("text"))
     in_range = (
         (base["extract_file"] == heads["_file"])

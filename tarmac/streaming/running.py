@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import month_label, trim_key, utc_date
 from tarmac.operators.causes import all_causes_present
-from tarmac.plans.current import merge_into_current
+from tarmac.plans.current import merge_into_current, read_current
 from tarmac.schema import CAUSES
 
 
@@ -63,7 +63,7 @@ def publish_overwrite(path: str, finish: Callable[[DataFrame], DataFrame]) -> Ca
     """A ``foreachBatch`` callback replacing the table at ``path`` with the finished result."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).coalesce(1).write.mode("overwrite").parquet(path)
+        finish(batch).repartition(1).write.mode("overwrite").parquet(path)
 
     return publish
 
@@ -89,7 +89,9 @@ def cause_counts_state(stream: DataFrame) -> DataFrame:
 
 
 def cause_counts_finish(state: DataFrame) -> DataFrame:
-    return state.unpivot(["_k"], [cause for cause, _ in CAUSES], "cause", "flights").drop("_k")
+    # A sum over no group still has a row, so that a stream without countable records gives zeros.
+    totals = state.agg(*[F.coalesce(F.sum(cause), F.lit(0)).alias(cause) for cause, _ in CAUSES])
+    return totals.unpivot([], [cause for cause, _ in CAUSES], "cause", "flights")
 
 
 def carrier_arrival_ratio_state(stream: DataFrame) -> DataFrame:
@@ -157,7 +159,7 @@ def run_current_flights(
         merge_into_current(batch.sparkSession, batch, table, buckets=buckets)
 
     run_to_completion(stream, upsert, f"{folder}/checkpoint", output_mode="append")
-    return spark.read.parquet(table).drop("flight_bucket")
+    return read_current(spark, table)
 
 
 # Reference SQL (DuckDB dialect) for the one running report that has no batch twin.

@@ -66,3 +66,12 @@ def test_dep_delay_stats_and_airports(edge):
     assert got["BB"][:3] == (10.0, 50.0, 3) and got["BB"][3] == pytest.approx(100 / 3)
     assert got["CC"] == (15.0, 15.0, 1, 15.0)
     assert stats.count_airports(edge).first()["airports"] == 4
+
+
+def test_grid_has_every_code_whatever_its_text(spark):
+    flights = spark.createDataFrame([("Ohio", " J7", 4.0), ("Ohio", "j7", 8.0), ("Iowa", "A.B", None)], "origin_state_nm string, op_unique_carrier string, dep_delay double")
+    carriers = spark.createDataFrame([("A.B", "x"), ("J7", "y"), ("j7", "z"), ("j7", "again")], "code string, description string")
+    from tarmac.operators.stats import state_carrier_grid
+
+    got = {(r.state, r.carrier): r.mean_delay for r in state_carrier_grid(flights, carriers).collect()}
+    assert got == {(s, c): {("Ohio", "J7"): 4.0, ("Ohio", "j7"): 8.0}.get((s, c)) for s in ("Ohio", "Iowa") for c in ("A.B", "J7", "j7")}
