@@ -9,11 +9,9 @@ that the mix reaches its targets with as many documents as it can without repeat
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tarmac.llm.piece_counts import count_pieces
 from tarmac.llm.stored import stored
@@ -62,10 +60,9 @@ def learn_topics(docs: DataFrame, topics: int = 8, text_col: str = "text") -> np
 def topic_of(text: str, centres: np.ndarray) -> Column:
     """The nearest topic of each text, from 0."""
 
-    @F.pandas_udf(T.IntegerType())
-    def topic(texts: pd.Series) -> pd.Series:
-        rows = _word_profile(pa.Array.from_pandas(texts, type=pa.large_string()))
-        return pd.Series((rows @ centres.T).argmax(axis=1), index=texts.index, dtype="int32")
+    @F.arrow_udf("int")
+    def topic(texts: pa.Array) -> pa.Array:
+        return pa.array((_word_profile(texts) @ centres.T).argmax(axis=1), pa.int32())
 
     return topic(F.col(text))
 

@@ -13,7 +13,7 @@ import re
 from collections import deque
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ WORD_END = "</w>"
 _WORDS = re.compile(r"[^\W\d_]+|\d|[^\w\s]+|_+").findall
 
 # Counted words kept between batches; beyond it the store starts anew, which changes no result.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 def default_vocabulary() -> str:
@@ -133,8 +133,8 @@ def count_pieces(docs: DataFrame, text_col: str = "text", to: str = "n_tokens",
     """
     vocabulary = vocabulary or default_vocabulary()
 
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        return texts.map(matcher(vocabulary).count).astype("int64")
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array((matcher(vocabulary).count(text.as_py()) for text in texts), pa.int64(), size=len(texts))
 
     return docs.withColumn(to, count(F.col(text_col)))

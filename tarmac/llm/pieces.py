@@ -16,10 +16,12 @@ import os
 import re
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.words import text_slices
+
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 
@@ -30,7 +32,7 @@ _CUT = f"{_LETTER}[.,;:!?]"
 _LETTERS = f"{MARK}*+{_LETTER}++(?=[.,;:!?])|"
 
 # Encoded words kept between batches; beyond it the store starts anew, which changes no result.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 
 def default_model() -> str:
@@ -163,9 +165,12 @@ def encode_pieces(docs: DataFrame, text_col: str = "text", model: str | None = N
     """
     model = model or default_model()
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(coder(model).encode(texts.tolist()), index=texts.index, dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        # A slice at a time: the words of a whole batch would take hundreds of megabytes.
+        kind = pa.list_(pa.int32())
+        parts = [pa.array(coder(model).encode(texts.slice(low, high - low).to_pylist()), kind) for low, high, _, _ in text_slices(texts)]
+        return pa.concat_arrays([pa.array([], kind), *parts])
 
     return docs.withColumn("piece_ids", ids(F.col(text_col))).withColumn("n_pieces", F.size("piece_ids"))
 
@@ -174,8 +179,8 @@ def decode_pieces(encoded: DataFrame, ids_col: str = "piece_ids", to: str = "dec
     """Add the text of each row's piece ids as column ``to``; null or no ids give an empty text."""
     model = model or default_model()
 
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda row: "" if row is None else coder(model).decode(row))
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        return pa.array((coder(model).decode(row.as_py() or []) for row in ids), pa.string(), size=len(ids))
 
     return encoded.withColumn(to, text(F.col(ids_col)))
