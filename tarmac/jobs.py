@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
-from tarmac.operators import causes, dashboards, delays, lookups, network, profile, quality, reports, sampling, stats
+from tarmac.operators import causes, dashboards, delays, disruption, lookups, network, profile, quality, reports, sampling, stats
 from tarmac.operators.cleaning import drop_unattributed
 from tarmac.plans import current, exports, flight_table, models
 from tarmac.session import job_dir
@@ -437,6 +437,24 @@ def summary_cause_minutes_by_carrier(spark: SparkSession, tables_dir: str) -> Da
     return reports.summary_cause_minutes_by_carrier(summary(spark, tables_dir))
 
 
+def build_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly carrier-and-airport delay report, stored as a table ``delay_summary`` that the reports can read."""
+    folder = job_dir(spark, "build_delay_summary", tables_dir)
+    report = disruption.delay_summary(current.latest_per_flight(flights(spark, tables_dir)))
+    report.write.mode("overwrite").parquet(table_path(folder, "delay_summary"))
+    return summary(spark, folder).select(report.columns)
+
+
+def airport_daily_disruption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an airport's disrupted departures stood out from its four weeks before."""
+    return disruption.airport_daily_disruption(current.latest_per_flight(flights(spark, tables_dir)))
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned onward connections per airport and carrier, and the share missed."""
+    return disruption.missed_connections(current.latest_per_flight(flights(spark, tables_dir)))
+
+
 def on_time_rate_by_carrier_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly on-time and cancellation percentages per carrier over current flight records."""
     return reports.on_time_rate_by_carrier_month(current.latest_per_flight(flights(spark, tables_dir)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tarmac import jobs
-from tarmac.operators import causes, dashboards, delays, lookups, profile, quality, reports, sampling, stats
+from tarmac.operators import causes, dashboards, delays, disruption, lookups, profile, quality, reports, sampling, stats
 from tarmac.plans import current, exports, flight_table
 from tarmac.sources import extracts
 from tarmac.streaming import running
@@ -61,6 +61,9 @@ CHECKED = {
     "aircraft_rotation_ripple": reports.AIRCRAFT_ROTATION_RIPPLE_SQL,
     "late_and_misfiled_rows": quality.LATE_AND_MISFILED_ROWS_SQL,
     "summary_flight_reconciliation": quality.SUMMARY_FLIGHT_RECONCILIATION_SQL,
+    "build_delay_summary": disruption.DELAY_SUMMARY_SQL,
+    "airport_daily_disruption": disruption.AIRPORT_DAILY_DISRUPTION_SQL,
+    "missed_connections": disruption.MISSED_CONNECTIONS_SQL,
     "on_time_rate_by_carrier_month": reports.ON_TIME_RATE_BY_CARRIER_MONTH_SQL,
     "cause_minutes_by_carrier": reports.CAUSE_MINUTES_BY_CARRIER_SQL,
     "cancellation_rate_by_month_and_reason": reports.CANCELLATION_RATE_BY_MONTH_AND_REASON_SQL,
