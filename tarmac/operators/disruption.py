@@ -68,7 +68,7 @@ def missed_connections(current: DataFrame, shortest: int = 30, longest: int = 18
     only flights within two slots of each other are compared, however many flights an airport has.
     """
     date = flight_date("year", "month", "day_of_month")
-    to_minute = lambda clock: F.unix_date(date) * F.lit(1440) + F.floor(F.col(clock) / 100) * 40 + F.col(clock)
+    to_minute = lambda clock: F.unix_date(date) * F.lit(1440) + F.col(clock) - F.floor(F.col(clock) / 100) * 40
     next_day = F.when(F.col("crs_arr_time") < F.col("crs_dep_time"), 1440).otherwise(0)
     width = longest - shortest + 1
     timed = current.where(date.isNotNull() & hhmm_valid("crs_dep_time") & hhmm_valid("crs_arr_time")).withColumn(
