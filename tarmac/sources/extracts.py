@@ -24,9 +24,6 @@ from tarmac.functions import trim_key
 from tarmac.operators.cleaning import drop_header_rows, drop_short_rows
 from tarmac.schema import FLIGHTS
 
-# Most distinct header layouts parsing accepts; each adds columns to the parsed schema.
-MAX_LAYOUTS = 1_000
-
 _BOM = "\ufeff"
 _QUOTED = r'"(?:[^"]|"")*"'
 _CSV_OPTIONS = {
@@ -69,45 +66,23 @@ def extract_headers(lines: DataFrame) -> DataFrame:
     return heads.withColumn("next_header_line_id", nxt)
 
 
-@dataclass
-class Layout:
-    """One distinct header: its text and the lower-cased name at each field position."""
-
-    header_text: str
-    names: list[str | None]
-
-    def position(self, name: str) -> int | None:
-        return self.names.index(name) if name in self.names else None
-
-
-def split_header(text: str) -> list[str | None]:
-    """Column names of a header line, by position; an unnamed field is None."""
-    import csv
-
-    fields = next(csv.reader([text]), [])
-    return [f.strip().lower() or None for f in fields]
+def header_names(text: Column) -> Column:
+    """Column names of a header line in lower case, by position; an unnamed field is ''."""
+    # With a comma before the first field, each match takes one comma and the field after it.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_QUOTED}|[^,]*)"), F.lit(1))
+    plain = lambda f: F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda f: F.lower(F.trim(plain(f))))
 
 
-def header_layouts(headers: DataFrame) -> list[Layout]:
-    """The distinct header texts (a handful per table) and the names at each position.
+def header_columns(headers: DataFrame) -> tuple[list[str], int]:
+    """All column names of the headers, by their first position, and the most fields a header has.
 
-    Only the distinct header lines reach the driver, bounded by ``MAX_LAYOUTS``.
+    Only the distinct names reach the driver; they become the columns of the parsed rows.
     """
-    probe = headers.select("header_text").distinct().limit(MAX_LAYOUTS + 1).collect()
-    if len(probe) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} distinct extract header layouts")
-    texts = sorted(r["header_text"] for r in probe)
-    return [Layout(t, split_header(t)) for t in texts]
-
-
-def output_columns(layouts: list[Layout]) -> list[str]:
-    """Union of the layouts' names, in first-seen order; unnamed fields are dropped."""
-    seen: list[str] = []
-    for layout in layouts:
-        for n in layout.names:
-            if n and n not in seen:
-                seen.append(n)
-    return seen
+    fields = headers.select("header_text").distinct().select(F.posexplode(header_names(F.col("header_text"))).alias("at", "name"))
+    found = fields.groupBy("name").agg(F.min("at").alias("first"), F.max("at").alias("last")).collect()
+    named = sorted((r["first"], r["name"]) for r in found if r["name"])
+    return [name for _, name in named], max((r["last"] + 1 for r in found), default=1)
 
 
 def typed_value(raw: Column, name: str) -> Column:
@@ -132,17 +107,21 @@ class ParsedExtract:
     columns: list[str]
 
 
-def classify_lines(lines: DataFrame, headers: DataFrame, layouts: list[Layout]) -> DataFrame:
-    """Attach each line's header layout and classify it as header, blank, short, orphan or data."""
-    layout_ids = F.create_map(*[x for i, lay in enumerate(layouts) for x in (F.lit(lay.header_text), F.lit(i))])
-    widths = F.create_map(*[x for i, lay in enumerate(layouts) for x in (F.lit(i), F.lit(len(lay.names)))])
+def classify_lines(lines: DataFrame, headers: DataFrame, columns: list[str]) -> DataFrame:
+    """Attach each line's header and classify the line as header, blank, short, orphan or data.
+
+    ``positions`` holds the place of each of ``columns`` in the line's own header, from 1, or 0 if it is not there.
+    """
+    names = header_names(F.col("header_text"))
     heads = headers.select(
         F.col("extract_file").alias("_file"),
         "header_line_id",
         "next_header_line_id",
         "header_text",
-        F.try_element_at(layout_ids, F.col("header_text")).alias("layout"),
-    ).withColumn("header_fields", F.try_element_at(widths, F.col("layout")))
+        names.alias("names"),
+    )
+    places = F.transform(F.lit(columns), lambda name: F.array_position("names", name).cast("int"))
+    heads = heads.withColumns({"header_fields": F.size("names"), "positions": places}).drop("names")
     base = lines.select("line_id", "extract_file", "line_no", _text().alias("text"))
     in_range = (
         (base["extract_file"] == heads["_file"])
@@ -153,7 +132,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame, layouts: list[Layout])
     kind = (
         F.when(F.col("line_id") == F.col("header_line_id"), F.lit("header"))
         .when(F.trim(F.col("text")) == "", F.lit("blank"))
-        .when(F.col("layout").isNull(), F.lit("orphan"))
+        .when(F.col("header_line_id").isNull(), F.lit("orphan"))
         .when(F.col("text") == F.col("header_text"), F.lit("header"))
         .when(field_count(F.col("text")) < F.col("header_fields"), F.lit("short"))
         .otherwise(F.lit("data"))
@@ -161,26 +140,16 @@ def classify_lines(lines: DataFrame, headers: DataFrame, layouts: list[Layout])
     return joined.withColumn("kind", kind)
 
 
-def _pick(parsed: Column, layouts: list[Layout], name: str) -> Column:
-    """The field holding ``name`` in each line's own layout (null where the layout lacks it)."""
-    if len(layouts) == 1:
-        pos = layouts[0].position(name)
-        return parsed[f"_c{pos}"] if pos is not None else F.lit(None).cast("string")
-    value = F.lit(None).cast("string")
-    for i, layout in enumerate(layouts):
-        pos = layout.position(name)
-        if pos is not None:
-            value = F.when(F.col("layout") == i, parsed[f"_c{pos}"]).otherwise(value)
-    return value
-
+def parse_classified(classified: DataFrame, columns: list[str], width: int) -> ParsedExtract:
+    """Typed rows of the data lines and the quarantine of short and orphan lines.
 
-def parse_classified(classified: DataFrame, layouts: list[Layout], columns: list[str] | None = None) -> ParsedExtract:
-    """Typed rows of the data lines and the quarantine of short and orphan lines."""
-    columns = output_columns(layouts) if columns is None else columns
-    width = max([len(lay.names) for lay in layouts] + [1])
+    Each line is split once and its fields are put in the order of ``columns``, whatever its header's order.
+    """
     data = classified.filter(F.col("kind") == "data").withColumn("_p", _csv_struct(F.col("text"), width))
+    data = data.withColumn("_fields", F.array(*[F.col(f"_p._c{i}") for i in range(width)]))
+    data = data.withColumn("_values", F.transform("positions", lambda at: F.get("_fields", at - 1)))
     out = [F.col("line_id"), F.col("extract_file")]
-    out += [typed_value(_pick(F.col("_p"), layouts, name), name).alias(name) for name in columns]
+    out += [typed_value(F.get("_values", i), name).alias(name) for i, name in enumerate(columns)]
     rows = data.select(*out)
     reason = F.when(F.col("kind") == "short", F.lit("fewer fields than the header")).otherwise(
         F.lit("no header for this line")
@@ -191,16 +160,15 @@ def parse_classified(classified: DataFrame, layouts: list[Layout], columns: list
     return ParsedExtract(rows=rows, quarantine=quarantine, columns=columns)
 
 
-def parse_extract_lines(lines: DataFrame, layouts: list[Layout] | None = None) -> ParsedExtract:
+def parse_extract_lines(lines: DataFrame) -> ParsedExtract:
     """Parse raw lines by their file's header into typed flight rows plus a quarantine.
 
     Header lines (first or repeated), blank lines and lines with fewer fields than the header are
     not rows. Columns are named by the header in lower case; a trailing unnamed column is dropped.
     """
     headers = extract_headers(lines)
-    layouts = header_layouts(headers) if layouts is None else layouts
-    classified = classify_lines(lines, headers, layouts)
-    return parse_classified(classified, layouts)
+    columns, width = header_columns(headers)
+    return parse_classified(classify_lines(lines, headers, columns), columns, width)
 
 
 # Zero-based field positions read from a comma-split extract line (quotes ignored), by output name.

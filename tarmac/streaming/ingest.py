@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.schema import EXTRACT_LINES
-from tarmac.sources.extracts import classify_lines, extract_headers, header_layouts, parse_classified
+from tarmac.sources.extracts import classify_lines, extract_headers, header_columns, parse_classified
 from tarmac.streaming.running import parquet_stream, run_to_completion
 
 # Column names of the delivered monthly extract layout, in file order.
@@ -65,9 +65,9 @@ def process_batch(
         F.lead("header_line_id").over(Window.partitionBy("extract_file").orderBy("header_line_id")),
     )
 
-    layouts = header_layouts(known)
-    classified = classify_lines(lines, known, layouts).persist()
-    parsed = parse_classified(classified, layouts, columns)
+    _, width = header_columns(known)
+    classified = classify_lines(lines, known, columns).persist()
+    parsed = parse_classified(classified, columns, width)
     parsed.rows.write.mode("overwrite").parquet(f"{folder}/rows/batch={batch_id}")
     # Lines without a known header yet are not unreadable: they wait in ``pending`` instead.
     short = parsed.quarantine.filter(F.col("reason_code") == "short")

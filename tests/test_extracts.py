@@ -87,6 +87,26 @@ def test_parse_edge_lines(spark):
     assert quarantine == {6: "short"}
 
 
+def test_any_number_of_header_layouts(spark):
+    # Made-up files for the test: each has a column of its own place, and one name of its own.
+    lines = []
+    for i in range(1_001):
+        names = ["MONTH", '"Dep_Delay"', f"NOTE {i % 7}", "ORIGIN"]
+        values = ["3", str(i), '"a, b"', "ABC"]
+        turn = i % 4
+        extra = "," * (i // 4 % 300)
+        lines.append((2 * i, f"{i}.csv", 1, ",".join(names[turn:] + names[:turn]) + extra))
+        lines.append((2 * i + 1, f"{i}.csv", 2, ",".join(values[turn:] + values[:turn]) + extra))
+    parsed = parse_extract_lines(spark.createDataFrame(lines, "line_id long, extract_file string, line_no int, line string"))
+    assert sorted(parsed.columns) == ["dep_delay", "month", *[f"note {i}" for i in range(7)], "origin"]
+    rows = parsed.rows.collect()
+    assert len(rows) == 1_001
+    for r in rows:
+        i = r["line_id"] // 2
+        assert (r["month"], r["dep_delay"], r["origin"]) == (3, i, "ABC")
+        assert [r[f"note {k}"] for k in range(7)] == ["a, b" if k == i % 7 else None for k in range(7)]
+
+
 def brute_force_positional(path):
     out = {}
     for r in pq.read_table(path).to_pylist():
