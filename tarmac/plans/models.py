@@ -18,7 +18,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import scheduled_hour, trim_key
@@ -29,12 +29,13 @@ CATEGORICAL = ["carrier", "origin", "dest"]
 CALENDAR = ["month", "weekday", "dep_hour", "arr_hour"]
 NUMERIC = ["distance"]
 
-# Booking-time inputs of the late-arrival classifier. In the delivered history only the carrier's
-# late rate carries over from one year to the next; airports, calendar and clock one-hots add
-# hundreds of weights that fit noise, so the classifier keeps the carrier alone.
-CLASSIFIER_CATEGORICAL = ["carrier"]
-CLASSIFIER_CALENDAR: list[str] = []
-CLASSIFIER_NUMERIC: list[str] = []
+# Settings the late-arrival classifier chooses from: categories, calendar values, numbers and L2 penalty.
+CLASSIFIER_SETTINGS = [
+    (["carrier"], [], [], 0.05),
+    (["carrier"], CALENDAR, NUMERIC, 0.05),
+    (CATEGORICAL, CALENDAR, NUMERIC, 0.05),
+    (CATEGORICAL, CALENDAR, NUMERIC, 0.5),
+]
 
 
 def model_frame(flights: DataFrame) -> DataFrame:
@@ -99,36 +100,55 @@ def _kept(spark: SparkSession, model: PipelineModel, folder: str | None) -> Pipe
     return PipelineModel.load(f"{folder}/model")
 
 
-def late_arrival_classifier(
-    spark: SparkSession, flights: DataFrame, folder: str | None = None, test_year: int = 2020, reg: float = 0.05
-) -> Fitted:
-    """Logistic regression (L2 ``reg``) of the 15-minute late flag on booking-time features.
+def _stored_frame(flights: DataFrame) -> DataFrame:
+    """``model_frame`` written once, so that fits and metrics don't search for current flights again."""
+    spark = flights.sparkSession
+    path = f"{checkpoint_root(spark)}/tarmac/models/{uuid.uuid4().hex}/frame"
+    model_frame(flights).write.parquet(path)
+    return spark.read.parquet(path)
 
-    Metrics: test log loss, the log loss of predicting the training late share for every flight,
-    and the area under the ROC curve.
-    """
-    train, test = split_by_year(model_frame(flights), test_year)
-    lr = LogisticRegression(featuresCol="features", labelCol="label_late", maxIter=100, regParam=reg, elasticNetParam=0.0)
-    stages = _feature_stages(CLASSIFIER_CATEGORICAL, CLASSIFIER_CALENDAR, CLASSIFIER_NUMERIC)
-    model = _kept(spark, Pipeline(stages=[*stages, lr]).fit(train), folder)
-    scored = model.transform(test).withColumn("p_late", vector_to_array("probability")[1])
-    prior = train.agg(F.avg("label_late")).first()[0]
-    eps = 1e-15
 
-    def log_loss(p):
-        pc = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
-        return -(F.col("label_late") * F.log(pc) + (1 - F.col("label_late")) * F.log(1 - pc))
+def _mean_log_loss(p: Column) -> Column:
+    p = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
+    return F.avg(-(F.col("label_late") * F.log(p) + (1 - F.col("label_late")) * F.log(1 - p)))
+
+
+def _fit_late(train: DataFrame, setting: tuple, folder: str | None = None) -> PipelineModel:
+    *features, penalty = setting
+    lr = LogisticRegression(featuresCol="features", labelCol="label_late", maxIter=100, regParam=penalty, elasticNetParam=0.0)
+    return _kept(train.sparkSession, Pipeline(stages=[*_feature_stages(*features), lr]).fit(train), folder)
+
 
-    losses = scored.agg(
-        F.avg(log_loss(F.col("p_late"))).alias("log_loss"),
-        F.avg(log_loss(F.lit(prior))).alias("baseline_log_loss"),
+def _score_late(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).withColumn("p_late", vector_to_array("probability")[1])
+
+
+def late_arrival_classifier(spark: SparkSession, flights: DataFrame, folder: str | None = None, test_year: int = 2020) -> Fitted:
+    """Logistic regression of the 15-minute late flag on booking-time features.
+
+    Features and penalty are those of ``CLASSIFIER_SETTINGS`` with the least log loss in the year before
+    ``test_year``, when fitted on the years before that. The model is then fitted on all years before
+    ``test_year``, which itself guides no choice. Metrics: test log loss, the log loss of predicting the
+    training late share for every flight, and the area under the ROC curve.
+    """
+    train, test = split_by_year(_stored_frame(flights), test_year)
+    earlier, last = split_by_year(train, test_year - 1)
+    losses = [0.0]
+    if not earlier.isEmpty() and not last.isEmpty():
+        losses = [_score_late(_fit_late(earlier, s), last).agg(_mean_log_loss(F.col("p_late"))).first()[0] for s in CLASSIFIER_SETTINGS]
+    chosen = losses.index(min(losses))
+    model = _fit_late(train, CLASSIFIER_SETTINGS[chosen], folder)
+    scored = _score_late(model, test)
+    prior = train.agg(F.avg("label_late")).first()[0]
+    found = scored.agg(
+        _mean_log_loss(F.col("p_late")).alias("log_loss"),
+        _mean_log_loss(F.lit(prior)).alias("baseline_log_loss"),
         F.count(F.lit(1)).alias("test_rows"),
     ).first()
     auc = BinaryClassificationEvaluator(
         rawPredictionCol="rawPrediction", labelCol="label_late", metricName="areaUnderROC"
     ).evaluate(scored)
-    metrics = {"log_loss": losses["log_loss"], "baseline_log_loss": losses["baseline_log_loss"], "auc": auc,
-               "train_late_share": prior, "test_rows": losses["test_rows"]}
+    metrics = {**found.asDict(), "auc": auc, "train_late_share": prior, "setting": chosen, "validation_log_loss": losses}
     fitted = Fitted(model, scored.select("flight_id", "p_late"), metrics)
     if folder:
         _save_metrics(spark, metrics, folder)
@@ -140,7 +160,7 @@ def arrival_delay_regression(spark: SparkSession, flights: DataFrame, folder: st
 
     Metrics: test RMSE and the RMSE of predicting the training mean for every flight.
     """
-    train, test = split_by_year(model_frame(flights), test_year)
+    train, test = split_by_year(_stored_frame(flights), test_year)
     lin = LinearRegression(featuresCol="features", labelCol="label_minutes", maxIter=100, regParam=0.01)
     stages = _feature_stages(CATEGORICAL, CALENDAR, NUMERIC + ["dep_delay"])
     model = _kept(spark, Pipeline(stages=[*stages, lin]).fit(train), folder)
