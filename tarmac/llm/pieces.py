@@ -52,9 +52,11 @@ class PieceCoder:
         size = model.get_piece_size()
         self.pieces = [model.id_to_piece(i) for i in range(size)]
         self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
-        self.bytes = {i: bytes([b]) for b, i in self.byte_ids.items()}
-        self.controls = {i for i in range(size) if model.is_control(i)}
-        special = self.controls | set(self.bytes) | {model.unk_id()}
+        plain = {i: bytes([b]) for b, i in self.byte_ids.items()}
+        controls = {i: b"" for i in range(size) if model.is_control(i)}
+        own = plain | controls
+        self.spelled = [own.get(i, p.encode()) for i, p in enumerate(self.pieces)]
+        special = {*own, model.unk_id()}
         self.score = {p: model.get_score(i) for i, p in enumerate(self.pieces) if i not in special}
         self.known: dict[str, list[int]] = {}
         cut = not any(re.search(_CUT, p) for p in self.score)
@@ -147,8 +149,7 @@ class PieceCoder:
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; encoding and decoding a text gives it back unchanged."""
-        out = b"".join(self.bytes.get(i) or self.pieces[i].encode() for i in ids if i not in self.controls)
-        return out.decode("utf-8", "replace").replace(MARK, " ")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")[1:]
 
 
 @lru_cache(maxsize=2)
@@ -181,6 +182,7 @@ def decode_pieces(encoded: DataFrame, ids_col: str = "piece_ids", to: str = "dec
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        return pa.array((coder(model).decode(row.as_py() or []) for row in ids), pa.string(), size=len(ids))
+        ends, pieces = ids.offsets.tolist(), ids.values.to_numpy()
+        return pa.array([coder(model).decode(pieces[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return encoded.withColumn(to, text(F.col(ids_col)))
