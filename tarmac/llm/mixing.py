@@ -23,12 +23,9 @@ MARGINS = ["source", "lang", "topic"]
 TOPIC_SAMPLE = 2_000
 TOPIC_SPACE = 64
 
-# Raking ends when every margin is met to this share of its target, when a sweep no longer comes clearly
-# nearer (the targets contradict each other), or after so many sweeps.
-CLOSE, NEARER, SWEEPS = 0.01, 0.9, 20
-
-# Share of the tokens whose cells are too scarce to be sampled down.
-SCARCE = 0.05
+# Raking ends when every margin is met to this share of its target, or when so many sweeps in a row come no
+# nearer, because the targets contradict each other.
+CLOSE, STALLED = 0.01, 5
 
 
 def _word_profile(texts: pa.Array) -> np.ndarray:
@@ -67,11 +64,22 @@ def topic_of(text: str, centres: np.ndarray) -> Column:
     return topic(F.col(text))
 
 
-def smoothed_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
-    """Target shares of one margin: its present shares raised to ``power`` (1 keeps them, 0 makes them equal)."""
-    shares = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").withColumn("weight", F.pow("tokens", F.lit(power)))
-    total = shares.agg(F.sum("weight").alias("total"))
-    return shares.crossJoin(F.broadcast(total)).select(margin, (F.col("weight") / F.col("total")).alias("target"))
+def smoothed_targets(cells: DataFrame, power: float) -> dict[str, DataFrame]:
+    """Target shares of every margin: present shares raised to ``power`` (1 keeps them, 0 makes them equal).
+
+    Languages are raised within their source and topics within their source and language. The targets can
+    therefore all hold at once, also where a source has one language or a topic follows the language.
+    """
+    cells = cells.where("tokens > 0")
+    joint = cells.withColumn("target", F.lit(1.0))
+    for at, margin in enumerate(MARGINS):
+        above = MARGINS[:at]
+        shares = cells.groupBy(*above, margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("weight"))
+        total = shares.groupBy(*above).agg(F.sum("weight").alias("total"))
+        shares = shares.join(total, above) if above else shares.crossJoin(F.broadcast(total))
+        joint = joint.join(shares, [*above, margin]).withColumn("target", F.col("target") * F.col("weight") / F.col("total")).drop("weight", "total")
+    joint = stored(joint, "mix-targets")
+    return {m: joint.groupBy(m).agg(F.sum("target").alias("target")) for m in MARGINS}
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], close: float = CLOSE) -> DataFrame:
@@ -83,8 +91,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], close: float = CLOSE)
     state = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
     for margin, target in targets.items():
         state = stored(state.join(target.withColumnRenamed("target", f"target_{margin}"), margin), "mix-cells")
-    before = float("inf")
-    for _ in range(SWEEPS):
+    nearest, stalled = float("inf"), 0
+    while True:
         steps = []
         for margin in targets:
             # The rows are sums by cell already, a few for each value of a margin.
@@ -93,30 +101,20 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], close: float = CLOSE)
             steps.append(f"step_{margin}")
         state = stored(state, "mix-cells")
         off = state.agg(F.greatest(*[F.max(F.abs(F.col(s) - 1)) for s in steps], F.lit(0.0)).alias("off")).first().off
-        if off < close or off > NEARER * before:
+        stalled = 0 if off < 0.999 * nearest else stalled + 1
+        if off < close or stalled == STALLED:
             break
-        before = off
+        nearest = min(nearest, off)
         state = state.drop(*steps)
     return state.select(*MARGINS, "tokens", (F.col("weight") / F.col("tokens")).alias("factor"))
 
 
-def _pivot(factors: DataFrame) -> float:
-    """The factor above which cells hold ``SCARCE`` of the tokens, from sums over steps of one per cent."""
-    steps = factors.groupBy(F.ceil(F.log("factor") * 100).alias("step")).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("step")).collect()
-    left = SCARCE * sum(r.tokens for r in steps)
-    for row in steps:
-        left -= row.tokens
-        if left < 0:
-            return float(np.exp(row.step / 100))
-    return 1.0
-
-
 def mixing_probabilities(docs: DataFrame, power: float = 0.9, targets: dict[str, DataFrame] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add the struct ``mix`` to every document: source, lang, topic, probability and whether it is sampled.
 
     Targets default to the present shares of tokens raised to ``power``, which raises the share of scarce
-    sources, languages and topics. The topic is learned from the words. Null sources and languages count as
-    ones named "". Sampling compares the probability with a hash of the id, so a rerun takes the same
+    sources, languages and topics (see ``smoothed_targets``). The topic is learned from the words. Null
+    sources and languages count as ones named "". Sampling compares the probability with a hash of the id, so a rerun takes the same
     documents. A text without tokens weighs nothing and is kept. A column ``mix`` that exists is replaced.
     """
     centres = learn_topics(docs, text_col=text_col)
@@ -124,9 +122,10 @@ def mixing_probabilities(docs: DataFrame, power: float = 0.9, targets: dict[str,
     keys = docs.select(name("source").alias("source"), name("lang").alias("lang"), topic_of(text_col, centres).alias("topic"), F.col(text_col).alias("text"))
     counted = count_pieces(keys, "text", "tokens")
     cells = stored(counted.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
-    targets = targets or {m: smoothed_targets(cells, m, power) for m in MARGINS}
+    targets = targets or smoothed_targets(cells, power)
     factors = stored(rake(cells, targets), "mix-factors")
-    rates = factors.select(*[F.col(m).alias(f"mix_{m}") for m in MARGINS], F.least(F.col("factor") / _pivot(factors), F.lit(1.0)).alias("mix_rate"))
+    largest = factors.agg(F.max("factor")).first()[0] or 1.0
+    rates = factors.select(*[F.col(m).alias(f"mix_{m}") for m in MARGINS], (F.col("factor") / largest).alias("mix_rate"))
 
     others = [c for c in docs.columns if c != "mix"]
     placed = docs.select(F.struct(*others).alias("row"), name("source").alias("mix_source"), name("lang").alias("mix_lang"), topic_of(text_col, centres).alias("mix_topic"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tarmac.llm.mixing import mixing_probabilities, rake, sample_mix
+from tarmac.llm.mixing import mixing_probabilities, rake, sample_mix, smoothed_targets
 
 
 def test_rake_equals_numpy(spark):
@@ -49,6 +50,30 @@ def test_mix_reaches_its_targets(spark):
     assert {r.doc_id for r in sampled.collect()} == {r.doc_id for r in kept}
 
 
+def test_scarce_sources_reach_their_targets(spark):
+    """Four sources with 1 % of the documents each are raised to a fifth, and by default above their share."""
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices("abcdefghijklmnop", k=30)), f"s{i % 100}" if i % 100 < 4 else "large", "en") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    weight = F.sum("mix.probability")
+    shares = lambda mixed: {r.source: r.weight for r in mixed.groupBy("source").agg(weight.alias("weight")).collect()}
+    for power, share in ((0.0, 0.2), (0.5, 0.1 / (4 * 0.1 + 0.96**0.5))):
+        got = shares(mixing_probabilities(docs, power=power))
+        for source in ("s0", "s1", "s2", "s3"):
+            assert abs(got[source] / sum(got.values()) - share) < 0.03 * share
+
+
+def test_targets_hold_where_sources_have_one_language(spark):
+    cells = [("a", "en", 0, 900_000), ("a", "en", 1, 10), ("b", "fr", 1, 5_000), ("c", "fr", 1, 90_000), ("c", "fr", 2, 4_000)]
+    cells = spark.createDataFrame(cells, "source string, lang string, topic int, tokens long")
+    targets = smoothed_targets(cells, 0.5)
+    raked = rake(cells, targets)
+    for margin, target in targets.items():
+        got = {r[0]: r[1] for r in raked.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("factor"))).collect()}
+        for value, share in target.collect():
+            assert abs(got[value] - share) < 0.02 * share
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, None), (None, "", "s", "a", "m"), (2, "a b", "s", None, None), (2, "a b", "s", None, None), (3, "w " * 50_000, "s", "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, mix string")
