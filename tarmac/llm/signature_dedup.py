@@ -59,12 +59,16 @@ def _signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def _summary(sets: list[np.ndarray]) -> np.ndarray:
+    """What tells shingle sets apart, a row for each: its size and two sums of its hashes."""
+    with np.errstate(over="ignore"):
+        return np.array([(len(s), s.sum(dtype=U64), mix(s).sum(dtype=U64)) for s in sets], dtype=U64).astype(np.int64)
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high, sets, shingles, first in _shingle_sets(batch.column(1)):
-            with np.errstate(over="ignore"):
-                sums = [(s.sum(dtype=U64), mix(s).sum(dtype=U64)) for s in sets]
-            columns = [np.array([len(s) for s in sets]), *np.array(sums, dtype=U64).T, *_signatures(shingles, first)]
+            columns = [*_summary(sets).T, *_signatures(shingles, first)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(low, high - low), *[pa.array(c.astype(np.int64)) for c in columns]],
                 names=["id", *_SET, *_WORDS],
@@ -225,6 +229,26 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, with all its columns."""
-    dropped = near_duplicate_groups(docs, id_col, text_col, percent).where(~F.col("kept")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, with all its columns.
+
+    Of repeated rows with one id and one shingle set, one stays, and so does one for each set among rows without
+    an id. Rows with neither id nor words cannot be told to be the same and all stay.
+    """
+    groups = stored(near_duplicate_groups(docs, id_col, text_col, percent).select(F.col(id_col).alias("id"), "kept"), "kept-documents")
+    dropped = groups.where(~F.col("kept")).select(F.col("id").alias(id_col)).distinct()
+    rest = docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    repeated = stored(groups.where("kept").groupBy("id").count().where("count > 1").select(F.col("id").alias(id_col)), "repeated-ids")
+    if repeated.isEmpty():
+        return rest
+
+    @F.arrow_udf("array<long>")
+    def summary(texts: pa.Array) -> pa.Array:
+        rows = [row for _, _, sets, _, _ in _shingle_sets(texts) for row in _summary(sets).tolist()]
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    once = rest.where(F.col(id_col).isNotNull()).join(repeated, id_col, "left_anti").select(docs.columns)
+    again = rest.join(repeated, id_col, "left_semi").unionByName(rest.where(F.col(id_col).isNull()))
+    again = again.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), summary(text_col).alias("set"))
+    nameless = F.col("id").isNull() & (F.col("set")[0] == 0)
+    firsts = again.where(~nameless).dropDuplicates(["id", "set"]).unionByName(again.where(nameless))
+    return once.unionByName(firsts.select("row.*"))

@@ -50,5 +50,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert [(r.doc_id, r.component_id, r.kept) for r in got] == [(1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True), (None, None, True)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.component for r in kept.collect()) == ["x", "x", "y", "z"]
+    assert sorted(r.component for r in kept.collect()) == ["x", "y", "z"]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_of_repeated_rows_stays(spark):
+    one, other = "a b c d e f", "g h i j k l"
+    rows = [(1, one)] * 3 + [(1, other)] * 2 + [(2, one), (4, "m n o"), (5, None), (5, "")] + [(None, one)] * 3 + [(None, other), (None, None), (None, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, ""), (0, one), (0, other), (1, one), (1, other), (4, "m n o"), (5, "")]
