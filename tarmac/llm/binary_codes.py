@@ -23,26 +23,37 @@ CODE_BITS = 64
 # First bit and width of each chunk.
 CHUNKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 
-# Vectors that the rotation is learned on at most, chosen by a hash of their values.
+# Distinct vectors that the rotation is learned on at most, chosen by a hash of their values.
 SAMPLE = 10_000
 ITERATIONS = 30
 
+# Vectors of the sample with at least this cosine share one vector's weight.
+ALIKE = 0.7
+
+
+def _weights(sample: np.ndarray) -> np.ndarray:
+    """One over the number of vectors alike, so that a group near one vector weighs as much as a single one."""
+    alike = [(sample[at : at + 1_000] @ sample.T >= ALIKE).sum(axis=1) for at in range(0, len(sample), 1_000)]
+    return 1 / np.maximum(np.concatenate(alike), 1)
+
 
 def learn_rotation(sample: np.ndarray, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The mean and a (dimensions, 64) projection whose signs are the code bits.
 
+    A mean close to a group of vectors would give near copies in it unrelated codes; the weights keep it away.
     With fewer than 64 dimensions, several rotations with different starts fill the code.
     """
     rng = np.random.default_rng(seed)
-    mean = sample.mean(axis=0)
-    centred = sample - mean
+    weights = _weights(sample)
+    mean = weights @ sample / weights.sum()
+    centred = (sample - mean) * np.sqrt(weights)[:, None]
     axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :CODE_BITS]
     flat = centred @ axes
     projections = []
     while sum(p.shape[1] for p in projections) < CODE_BITS:
         rotation = np.linalg.qr(rng.standard_normal((axes.shape[1],) * 2))[0]
         for _ in range(ITERATIONS):
-            left, _, right = np.linalg.svd(flat.T @ np.where(flat @ rotation >= 0, 1.0, -1.0))
+            left, _, right = np.linalg.svd(flat.T @ (np.where(flat @ rotation >= 0, 1.0, -1.0) * np.sqrt(weights)[:, None]))
             rotation = left @ right
         projections.append(axes @ rotation)
     return mean, np.concatenate(projections, axis=1)[:, :CODE_BITS]
@@ -94,7 +105,7 @@ def linked_vectors(
 
     entries = usable.groupBy("label", "vector").agg(F.min("id").alias("entry"), F.count("*").alias("copies"), F.first("length").alias("length"))
     unit = F.transform("vector", lambda x: x / F.col("length"))
-    sample = usable.orderBy(F.xxhash64("vector"), "id").limit(SAMPLE).select(F.transform("vector", lambda x: x / F.col("length")).alias("unit"))
+    sample = usable.select("vector", "length").distinct().orderBy(F.xxhash64("vector")).limit(SAMPLE).select(unit.alias("unit"))
     sample = np.array(sample.toPandas()["unit"].tolist(), dtype=float)
     mean, projection = learn_rotation(sample) if len(sample) else (np.zeros(1), np.zeros((1, CODE_BITS)))
 

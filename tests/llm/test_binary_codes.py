@@ -36,6 +36,20 @@ def test_recall_and_no_false_links(spark, brute):
         assert sum(r.component_id == group[r.vec_id] for r in got) >= 0.95 * len(rows)
 
 
+def test_recall_beside_a_large_group_of_copies(spark):
+    """Most rows are copies of one vector; the links between the 300 vectors near it are still found."""
+    rng = np.random.default_rng(6)
+    centre = rng.standard_normal(64)
+    near = [centre + 0.27 * rng.standard_normal(64) for _ in range(300)]
+    vectors = np.array([*near, *rng.standard_normal((700, 64)), *[centre] * 3_000], dtype=np.float32)
+    units = vectors[:300] / np.linalg.norm(vectors[:300].astype(float), axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum() - 300
+    rows = [(i, v.tolist(), 1, None) for i, v in enumerate(vectors)]
+    got = linked_vectors(spark.createDataFrame(rows, SCHEMA)).where("vec_id < 300").collect()
+    # Each links with all copies or with none of them.
+    assert 0.95 * links <= sum(r.n_links % 3_000 for r in got) <= links
+
+
 def test_odd_vectors(spark):
     one, nan, inf = [1.0, 2.0], float("nan"), float("inf")
     vectors = [(5, one, 1), (3, one, 1), (3, one, 1), (4, [2.0, 4.0], 1), (6, one, None), (7, one, 2), (8, None, 1), (9, [0.0, 0.0], 1)]
