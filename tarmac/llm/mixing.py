@@ -8,6 +8,8 @@ that the mix reaches its targets with as many documents as it can without repeat
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +21,13 @@ from tarmac.llm.words import NON_WORD, U64, mix, text_slices, word_hashes
 
 MARGINS = ["source", "lang", "topic"]
 
-# Texts that the topics are learned on at most, chosen by a hash of the text.
-TOPIC_SAMPLE = 2_000
+# Coordinates of a text's word profile, and the whole number that stands for 1 in it. Sums of whole numbers do
+# not depend on their order, so a rerun learns the same topics.
 TOPIC_SPACE = 64
+UNIT = 32_767
+
+# Steps of moving the topics' centres at most; they mostly come to rest before.
+TOPIC_STEPS = 20
 
 # Raking ends when every margin is met to this share of its target, or when so many sweeps in a row come no
 # nearer, because the targets contradict each other.
@@ -29,37 +35,98 @@ CLOSE, STALLED = 0.01, 5
 
 
 def _word_profile(texts: pa.Array) -> np.ndarray:
-    """Each text's words, added up as signed unit steps in a small space, at length 1."""
+    """Each text's words, added up as signed unit steps in a small space, at length ``UNIT``."""
     out = [np.zeros((0, TOPIC_SPACE))]
     for low, high, data, offsets in text_slices(texts):
         words, first = word_hashes(data, offsets, NON_WORD)
         signs = np.where(mix(words) & U64(1), 1.0, -1.0)
         place = np.repeat(np.arange(high - low) * TOPIC_SPACE, np.diff(first)) + (words % U64(TOPIC_SPACE)).astype(np.int64)
         sums = np.bincount(place, signs, (high - low) * TOPIC_SPACE).reshape(-1, TOPIC_SPACE)
-        out.append(sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9))
+        out.append(_at_unit(sums))
     return np.concatenate(out)
 
 
-def learn_topics(docs: DataFrame, topics: int = 8, text_col: str = "text") -> np.ndarray:
-    """Centres of ``topics`` groups of texts with similar words (spherical k-means on a bounded sample)."""
-    sample = docs.select(F.col(text_col).alias("text")).where("text is not null").orderBy(F.xxhash64("text")).limit(TOPIC_SAMPLE).toArrow()
-    if not sample.num_rows:
+def _at_unit(rows: np.ndarray) -> np.ndarray:
+    """The rows scaled to length ``UNIT``, in whole numbers; a row of zeros stays one."""
+    return np.rint(rows * (UNIT / np.maximum(np.sqrt((rows * rows).sum(axis=1, keepdims=True)), 1e-9)))
+
+
+def _profile(text: str) -> Column:
+    @F.arrow_udf("binary")
+    def profile(texts: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in _word_profile(texts).astype("<i2")], pa.binary())
+
+    return profile(F.col(text))
+
+
+def _rows(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), dtype="<i2").reshape(-1, TOPIC_SPACE).astype(float)
+
+
+def _next_centre(texts: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """A text's profile, drawn in proportion to the square of its distance (1 less the cosine) from all centres."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _rows(batch.column(1))
+            near = (rows @ centres.T).max(axis=1) / UNIT**2 if len(centres) else np.zeros(len(rows))
+            hashes = mix(batch.column(0).to_numpy().view(U64) + U64(len(centres)))
+            # The smallest of exponential waiting times belongs to each row in proportion to its rate.
+            waits = -np.log((hashes.astype(float) + 1) / 2.0**64.001) / np.maximum(1 - near, 1e-6) ** 2
+            waits[near > 0.9999] = np.inf
+            if len(rows) and np.isfinite(waits.min()):
+                first = int(waits.argmin())
+                yield pa.RecordBatch.from_arrays([pa.array(waits[first : first + 1]), batch.column(1).slice(first, 1)], names=["wait", "profile"])
+
+    found = texts.mapInArrow(draw, "wait double, profile binary").agg(F.min(F.struct("wait", "profile")).alias("first")).first().first
+    return _rows(pa.array([bytes(found.profile)])) if found else None
+
+
+def learn_topics(profiles: DataFrame, topics: int = 8) -> np.ndarray:
+    """Centres of ``topics`` groups of texts with similar words: spherical k-means over all distinct texts.
+
+    ``profiles`` has each text's ``hash`` and word ``profile``. Copies of a text count once.
+    """
+    texts = stored(profiles.where(F.col("profile") != F.lit(bytes(2 * TOPIC_SPACE))).select("hash", "profile").distinct(), "topic-texts")
+    centres = np.zeros((0, TOPIC_SPACE))
+    while len(centres) < topics and (centre := _next_centre(texts, centres)) is not None:
+        centres = np.concatenate((centres, centre))
+    if not len(centres):
         return np.zeros((1, TOPIC_SPACE))
-    rows = _word_profile(sample["text"].combine_chunks())
-    centres = rows[np.random.default_rng(1).permutation(len(rows))[:topics]]
-    for _ in range(20):
-        nearest = (rows @ centres.T).argmax(axis=1)
-        sums = np.stack([rows[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+
+    for _ in range(TOPIC_STEPS):
+
+        def add(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(centres.shape)
+            for batch in batches:
+                rows = _rows(batch.column(1))
+                nearest = (rows @ centres.T).argmax(axis=1)
+                for k in np.unique(nearest):
+                    sums[k] += rows[nearest == k].sum(axis=0)
+            place = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place].astype(np.int64))], names=["place", "part"])
+
+        sums = np.zeros(centres.size)
+        for row in texts.mapInArrow(add, "place long, part long").groupBy("place").agg(F.sum("part").alias("total")).collect():
+            sums[row.place] = row.total
+        sums = sums.reshape(centres.shape)
+        moved = np.where(sums.any(axis=1, keepdims=True), _at_unit(sums), centres)
+        if (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
+def _nearest(rows: np.ndarray, centres: np.ndarray) -> pa.Array:
+    return pa.array((rows @ centres.T).argmax(axis=1), pa.int32())
+
+
 def topic_of(text: str, centres: np.ndarray) -> Column:
     """The nearest topic of each text, from 0."""
 
     @F.arrow_udf("int")
     def topic(texts: pa.Array) -> pa.Array:
-        return pa.array((_word_profile(texts) @ centres.T).argmax(axis=1), pa.int32())
+        return _nearest(_word_profile(texts), centres)
 
     return topic(F.col(text))
 
@@ -117,11 +184,18 @@ def mixing_probabilities(docs: DataFrame, power: float = 0.9, targets: dict[str,
     sources and languages count as ones named "". Sampling compares the probability with a hash of the id, so a rerun takes the same
     documents. A text without tokens weighs nothing and is kept. A column ``mix`` that exists is replaced.
     """
-    centres = learn_topics(docs, text_col=text_col)
     name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    keys = docs.select(name("source").alias("source"), name("lang").alias("lang"), topic_of(text_col, centres).alias("topic"), F.col(text_col).alias("text"))
-    counted = count_pieces(keys, "text", "tokens")
-    cells = stored(counted.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
+    texts = docs.select(name("source").alias("source"), name("lang").alias("lang"), F.col(text_col).alias("text"))
+    texts = count_pieces(texts, "text", "tokens").withColumn("hash", F.xxhash64("text")).withColumn("profile", _profile("text"))
+    texts = stored(texts.drop("text"), "text-profiles")
+    centres = learn_topics(texts)
+
+    @F.arrow_udf("int")
+    def topic(profiles: pa.Array) -> pa.Array:
+        return _nearest(_rows(profiles), centres)
+
+    cells = texts.groupBy("source", "lang", topic("profile").alias("topic")).agg(F.sum("tokens").alias("tokens"))
+    cells = stored(cells, "mix-cells")
     targets = targets or smoothed_targets(cells, power)
     factors = stored(rake(cells, targets), "mix-factors")
     largest = factors.agg(F.max("factor")).first()[0] or 1.0

@@ -74,6 +74,17 @@ def test_targets_hold_where_sources_have_one_language(spark):
             assert abs(got[value] - share) < 0.02 * share
 
 
+def test_topics_are_found_beside_a_large_group_of_copies(spark):
+    """Eight made-up subjects, one of them rare, and thousands of copies of the text that a sort by hash puts first."""
+    rng = random.Random(9)
+    subjects = [7 if i < 100 else i % 7 for i in range(7_000)]
+    texts = spark.createDataFrame([(s, " ".join(rng.choices([f"{s}x{k}" for k in range(6)], k=60))) for s in subjects], "subject int, text string")
+    copies = texts.orderBy(F.xxhash64("text")).limit(1).crossJoin(spark.range(5_000)).drop("id")
+    docs = texts.unionByName(copies).withColumns({"doc_id": F.xxhash64("text"), "source": F.lit("s"), "lang": F.lit("en")})
+    topics = mixing_probabilities(docs).groupBy("subject", "mix.topic").count().collect()
+    assert len(topics) == len({r.subject for r in topics}) == len({r.topic for r in topics}) == 8
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, None), (None, "", "s", "a", "m"), (2, "a b", "s", None, None), (2, "a b", "s", None, None), (3, "w " * 50_000, "s", "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, mix string")
