@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import pickle
 import re
+from collections import Counter
 from functools import lru_cache
 
 import pandas as pd
@@ -24,7 +25,7 @@ from tarmac.llm.stored import stored
 # Pages of a host that its wrapper is learned from at most, chosen by a hash of the page.
 EXAMPLES = 5
 
-# Elements nested deeper than this are read as siblings.
+# Elements nested deeper than this are read as siblings; their end tags close only themselves.
 DEPTH = 120
 
 # Child lists whose table would have more places than this are matched in order.
@@ -72,11 +73,18 @@ class Node:
 def parse(page: str) -> Node:
     """The element tree of a page. Unclosed and stray tags are read as browsers mostly do."""
     root = Node("html", False)
+    # The open elements. Those beyond ``DEPTH`` hold nothing: the last one within it gets their items.
     line = [root]
+    opened = Counter()
+
+    def close(at: int) -> None:
+        opened.subtract(n.tag for n in line[at:])
+        del line[at:]
+
     for match in _TOKEN.finditer(page):
         end, tag, rest, text = match.group(2, 3, 4, 5)
         if text:
-            line[-1].items.append(html.unescape(text) if "&" in text else text)
+            line[min(len(line), DEPTH) - 1].items.append(html.unescape(text) if "&" in text else text)
             continue
         if not tag:
             continue
@@ -84,9 +92,9 @@ def parse(page: str) -> Node:
         if tag in ("html", "body"):
             continue
         if end:
-            for at in range(len(line) - 1, 0, -1):
+            for at in range(len(line) - 1, 0, -1) if opened[tag] else ():
                 if line[at].tag == tag:
-                    del line[at:]
+                    close(at)
                     break
                 if line[at].tag in _HOLDS and tag in _INLINE:
                     break
@@ -94,7 +102,7 @@ def parse(page: str) -> Node:
         ended = _ENDS.get(tag, ())
         for at in range(len(line) - 1, 0, -1) if ended else ():
             if line[at].tag in ended:
-                del line[at:]
+                close(at)
                 break
             if line[at].tag in _HOLDS:
                 break
@@ -105,12 +113,13 @@ def parse(page: str) -> Node:
             for names in _NAMES.findall(rest):
                 aside = aside or not _NOT_TEXT_NAMES.isdisjoint(re.split(r"[\s_-]+", "".join(names).lower()))
         node = Node(tag, aside and tag not in ("article", "main"))
-        line[-1].items.append(node)
-        for above in line:
+        line[min(len(line), DEPTH) - 1].items.append(node)
+        for above in line[:DEPTH]:
             above.size += 1
             above.best += 1
-        if tag not in _EMPTY and not rest.endswith("/") and len(line) < DEPTH:
+        if tag not in _EMPTY and not rest.endswith("/"):
             line.append(node)
+            opened[tag] += 1
     return root
 
 

@@ -38,6 +38,11 @@ def test_alignment_is_the_largest_match():
     assert align(one, other)[0] == 5
 
 
+def test_text_after_deep_elements_stays():
+    page = "<div><article><p>first</p>" + "<div>" * 130 + "deep" + "</div>" * 130 + "<p>last</p></article></div>"
+    assert main_text(page) == "first deep last"
+
+
 def test_odd_pages(spark):
     assert main_text("a<b>b</b> c<br>d<div>e &lt; f</div>g") == "ab c d e < f g"
     assert main_text("<p><b>one<br><p>two</b></p> <3 three") == "one two <3 three"
