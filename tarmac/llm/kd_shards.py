@@ -3,8 +3,9 @@
 The documents are cut again and again at a weighted median along the widest of their dimensions (text
 length, source, language), until each leaf holds its share of the bytes. A shard thus holds
 similar documents. A median is found from sums over at most 1,024 cells of a node, then over the cells of the cell it
-falls into. Documents with equal values are ordered by their text and last by their id: equal texts stay
-together unless their copies weigh too much for one side, and no value is too frequent to be cut.
+falls into. Documents with equal values are ordered by their text and last by their id, so no value is too
+frequent to be cut. Equal texts of one source and language stay together unless their copies weigh too much
+for one side; copies from several sources or languages can go to different shards.
 """
 
 from __future__ import annotations
