@@ -10,7 +10,7 @@ from tarmac.plans import current, exports, flight_table
 from tarmac.sources import extracts
 from tarmac.streaming import running
 
-from conftest import assert_same_rows, duckdb_over
+from comparison import assert_same_rows, duckdb_over
 
 CHECKED = {
     "avg_arr_delay_by_carrier": delays.AVG_ARR_DELAY_BY_CARRIER_SQL,
