@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.binary_codes import linked_vectors
+from tarmac.llm.dimension_scan import nearest_vectors
 from tarmac.llm.kd_shards import kd_shards
+from tarmac.llm.matrices import all_finite
 from tarmac.llm.mixing import mixing_probabilities
 from tarmac.llm.page_text import extract_main_text
 from tarmac.llm.piece_counts import count_pieces
@@ -19,6 +21,7 @@ from tarmac.llm.signature_dedup import near_duplicate_groups
 from tarmac.llm.stored import new_folder
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tarmac.llm.whitening import whiten
 
 END_OF_DOCUMENT = 2
 
@@ -95,3 +98,28 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of all web pages."""
     text = extract_main_text(_table(spark, tables_dir, "pages"))
     return text.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of all embeddings, one row for each vector and component.
+
+    Entries are rounded down to steps of 1/1024, which makes near copies equal; those beyond 2 ** 31 count as that.
+    """
+    step = lambda c: F.floor(1024 * F.greatest(F.lit(-(2.0**31)), F.least(F.lit(2.0**31), c.cast("double")))) + 100_000
+    usable = _table(spark, tables_dir, "embeddings").where(all_finite("embedding"))
+    white = whiten(usable.select("vec_id", F.transform("embedding", step).alias("x")))
+    return white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "axis")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "axis.whitened",
+        "axis.explained",
+        "identity_error",
+    )
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of each whose id is divisible by 20."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    return nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"))
