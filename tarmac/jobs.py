@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -137,10 +138,17 @@ def split_by_delay_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_redelivered_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every delivery into the current table, one row per flight, latest delivery winning."""
-    folder = job_dir(spark, "upsert_redelivered_flights", tables_dir)
-    current.merge_into_current(spark, flights(spark, tables_dir), f"{folder}/table")
-    return current.read_current(spark, f"{folder}/table").select(*FLIGHT_COLUMNS)
+    """Merge every delivery into the stored versions; returns one row per flight, the latest delivery winning."""
+    table = f"{job_dir(spark, 'upsert_redelivered_flights', tables_dir)}/versions"
+    current.add_versions(spark, flights(spark, tables_dir), table)
+    return current.read_current(spark, table)
+
+
+def flight_revision_history(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Every delivered version of each flight with the time it was valid, or those valid at ``as_of``."""
+    table = f"{job_dir(spark, 'flight_revision_history', tables_dir)}/versions"
+    current.add_versions(spark, flights(spark, tables_dir), table)
+    return current.revision_history(current.read_versions(spark, table), as_of)
 
 
 def dedupe_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,21 +1,24 @@
-"""Current flight records: repeated-row removal and the latest-delivery-wins merge.
+"""Delivered versions of flights: stored once each, read as current records or as a history.
 
-A flight can be delivered again in a later extract with revised minutes. The current table holds
-one row per ``flight_id``: the delivery with the greatest ``loaded_at``. It is stored by hash buckets of
-``flight_id``. A merge writes new folders for the buckets its batch touches and then a new manifest, which
-names the current folder of every bucket. Readers follow the newest complete manifest, so that a merge
-that stops part-way changes nothing. Folders that no manifest names any more are left for the table's owner to delete.
+A flight can be delivered again in a later extract with revised minutes. The table of versions holds one row
+per ``flight_id`` and ``loaded_at``, in a folder for each year of loading. A batch appends the versions that are not
+there yet, and only compares itself with the years it was loaded in. So batches can come in any order, twice, or
+again after a stop: what part of a batch was stored stays, and the rest follows. Readers take the latest version of
+each flight, or all versions with the time they were valid.
 """
 
 from __future__ import annotations
 
-import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKET = "flight_bucket"
-DEFAULT_BUCKETS = 64
+from tarmac.functions import utc_date
+from tarmac.schema import FLIGHTS
+from tarmac.sources.tables import conform
+
+LOAD_YEAR = "load_year"
 
 
 def latest_per_flight(
@@ -43,10 +46,6 @@ def dedupe_repeated_rows(df: DataFrame, observation: Observation | None = None)
     return df.dropDuplicates()
 
 
-def bucket_of(key: str = "flight_id", buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,63 +53,59 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _manifests(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of all manifests, ascending, complete or not."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/manifests")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(path)) if fs.exists(path) else []
+def add_versions(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Append the versions of ``batch`` that the table at ``table`` does not hold yet.
 
+    Copies of one version are cut down before the shuffle, so a flight copied many times cannot overload a task.
+    Batches are added one after another; columns that flight records do not have are left out.
+    """
+    declared = [f.name for f in FLIGHTS.fields]
+    batch = conform(batch, FLIGHTS).select(*declared, F.year(utc_date("loaded_at")).alias(LOAD_YEAR))
+    fresh = latest_per_flight(batch, key="loaded_at", within=["flight_id"])
+    if path_exists(spark, table):
+        years = [r[0] for r in batch.select(LOAD_YEAR).distinct().collect()]
+        known = read_versions(spark, table).where(F.col(LOAD_YEAR).isin(years)).select("flight_id", "loaded_at")
+        fresh = fresh.join(known, ["flight_id", "loaded_at"], "left_anti").select(*declared, LOAD_YEAR)
+    fresh.write.mode("append").partitionBy(LOAD_YEAR).parquet(table)
 
-def current_folders(spark: SparkSession, table: str) -> dict[int, str]:
-    """The folder of each bucket in the newest complete manifest; one entry for each bucket."""
-    for number in reversed(_manifests(spark, table)):
-        path = f"{table}/manifests/{number:09d}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return {r.bucket: r.folder for r in spark.read.parquet(path).collect()}
-    return {}
 
+def read_versions(spark: SparkSession, table: str) -> DataFrame:
+    """All stored versions; ``load_year`` selects folders."""
+    return spark.read.schema(f"{_ddl()}, {LOAD_YEAR} int").parquet(table)
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(*[f"{table}/{folder}" for folder in current_folders(spark, table).values()])
 
+def _ddl() -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLIGHTS.fields)
 
-def merge_into_current(spark: SparkSession, batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert ``batch`` into the current table at ``table``, the latest ``loaded_at`` winning.
 
-    1. The batch is cut to its latest row per flight; the partial group limit runs before the
-       shuffle, so a flight delivered or copied many times cannot overload one task.
-    2. The stored rows of the touched buckets (a partition-pruned read) join the batch, the rows
-       are clustered by bucket, and the latest delivery per flight is kept.
-    3. The merged buckets are written to folders of their own, and a new manifest replaces the old
-       ones by them. Untouched buckets are not rewritten.
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of each flight."""
+    return latest_per_flight(read_versions(spark, table)).drop(LOAD_YEAR)
+
+
+def revision_history(versions: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Each flight's versions in order, with the time they were valid and what they changed.
 
-    Merging is idempotent: applying a batch twice, or again after a stop, gives the same table, and
-    an older delivery never replaces a newer one. ``buckets`` is part of the table's layout: keep it
-    fixed for a table, sized so that a bucket holds about a gigabyte.
+    A version is valid from its own loading until the next one's. ``arr_change`` is its arrival delay less the previous
+    version's. With ``as_of`` only the versions valid at that moment are returned: one for each flight known then.
     """
-    tagged = latest_per_flight(batch).withColumn(BUCKET, bucket_of(buckets=buckets))
-    # At most ``buckets`` small integers reach the driver.
-    touched = [r[0] for r in batch.select(bucket_of(buckets=buckets).alias(BUCKET)).distinct().collect()]
-    if not touched:
-        return
-    folders = current_folders(spark, table)
-    rows = tagged
-    if known := [f"{table}/{folders[b]}" for b in touched if b in folders]:
-        stored = spark.read.parquet(*known).withColumn(BUCKET, bucket_of(buckets=buckets))
-        rows = stored.unionByName(tagged, allowMissingColumns=True)
-    # Spread each touched bucket over a few tasks (sub-buckets of the flight id), so the merge uses
-    # the cluster's parallelism while every bucket is still written as a handful of files.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(touched))
-    per_bucket = max(1, tasks // len(touched))
-    sub = F.pmod(F.xxhash64(F.col("flight_id"), F.lit(7)), F.lit(per_bucket)).cast("int")
-    clustered = rows.withColumn("_sub", sub).repartition(tasks, BUCKET, "_sub")
-    merged = latest_per_flight(clustered, within=[BUCKET, "_sub"]).drop("_sub")
-    run = f"data/{uuid.uuid4().hex}"
-    merged.write.partitionBy(BUCKET).parquet(f"{table}/{run}")
-    folders |= {b: f"{run}/{BUCKET}={b}" for b in touched}
-    number = max(_manifests(spark, table), default=0) + 1
-    manifest = spark.createDataFrame(sorted(folders.items()), "bucket int, folder string")
-    manifest.repartition(1).write.parquet(f"{table}/manifests/{number:09d}")
+    order = Window.partitionBy("flight_id").orderBy("loaded_at")
+    valid_to = F.lead("loaded_at").over(order)
+    history = versions.select(
+        "flight_id",
+        F.row_number().over(order).alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        "dep_delay",
+        "arr_delay",
+        "cancelled",
+        (F.col("arr_delay") - F.lag("arr_delay").over(order)).alias("arr_change"),
+    )
+    if as_of is None:
+        return history
+    moment = F.lit(as_of).cast("timestamp")
+    return history.where((F.col("valid_from") <= moment) & (F.col("is_current") | (F.col("valid_to") > moment)))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables.
@@ -130,3 +125,11 @@ SELECT flight_id, loaded_at, extract_file, dep_delay, arr_delay, carrier_delay,
   SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY loaded_at DESC) AS rn FROM ontime_flights
 ) WHERE rn = 1
 """
+
+REVISION_HISTORY_SQL = r"""
+SELECT flight_id, CAST(row_number() OVER w AS INTEGER) AS version, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to,
+       lead(loaded_at) OVER w IS NULL AS is_current, dep_delay, arr_delay, cancelled,
+       arr_delay - lag(arr_delay) OVER w AS arr_change
+FROM (SELECT DISTINCT flight_id, loaded_at, dep_delay, arr_delay, cancelled FROM ontime_flights)
+WINDOW w AS (PARTITION BY flight_id ORDER BY loaded_at)
+"""

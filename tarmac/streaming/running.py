@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import month_label, trim_key, utc_date
 from tarmac.operators.causes import all_causes_present
-from tarmac.plans.current import merge_into_current, read_current
+from tarmac.plans.current import add_versions, read_current
 from tarmac.schema import CAUSES
 
 
@@ -145,18 +145,18 @@ def run_running_report(
 
 
 def run_current_flights(
-    spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None, buckets: int = 64
+    spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep the current-record table (one row per flight, latest delivery wins) up to date.
+    """Keep the current records (one row per flight, latest delivery wins) up to date.
 
-    Each micro-batch is upserted into the bucketed table; the merge is idempotent, so a replayed
-    batch after a restart changes nothing. Returns the stored table.
+    Each micro-batch adds its new versions to the stored table, so a replayed batch after a restart changes
+    nothing. Returns the current records of the stored table.
     """
     table = f"{folder}/table"
     stream = flight_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch.sparkSession, batch, table, buckets=buckets)
+        add_versions(batch.sparkSession, batch, table)
 
     run_to_completion(stream, upsert, f"{folder}/checkpoint", output_mode="append")
     return read_current(spark, table)

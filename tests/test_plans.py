@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 from collections import Counter
+from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
@@ -89,9 +91,9 @@ def test_upsert_in_batches_any_order(spark, odd):
     # Newest deliveries first, then the older ones: older rows must not replace newer ones.
     newer = flights.filter(F.col("loaded_at") >= F.lit("2016-01-01"))
     older = flights.filter(F.col("loaded_at") < F.lit("2016-01-01"))
-    current.merge_into_current(spark, newer, table)
-    current.merge_into_current(spark, older, table)
-    current.merge_into_current(spark, older, table)
+    current.add_versions(spark, newer, table)
+    current.add_versions(spark, older, table)
+    current.add_versions(spark, older, table)
     stored = current.read_current(spark, table)
     assert stored.count() == len(want)
     assert _keys(stored) == want
@@ -99,6 +101,55 @@ def test_upsert_in_batches_any_order(spark, odd):
     assert full == 0
 
 
+def _history_by_loop(path):
+    """Versions of each flight in order of loading, from plain rows."""
+    found = {}
+    for r in pd.read_parquet(path, columns=["flight_id", "loaded_at", "arr_delay"]).itertuples():
+        found.setdefault(r.flight_id, {})[r.loaded_at] = r.arr_delay
+    rows = set()
+    for flight, versions in found.items():
+        times = sorted(versions)
+        for i, at in enumerate(times):
+            change = versions[at] - versions[times[i - 1]] if i else None
+            rows.add((flight, i + 1, at.timestamp(), times[i + 1].timestamp() if at != times[-1] else None, None if change != change else change))
+    return rows
+
+
+def test_history_from_batches_in_any_order(spark, odd):
+    path = f"{odd}/ontime_flights.parquet"
+    flights = spark.read.parquet(path)
+    want = _history_by_loop(path)
+    assert any(version > 1 for _, version, *_ in want)
+    part = F.pmod(F.xxhash64("flight_id", "loaded_at"), F.lit(3))
+    second = lambda t: t.timestamp() if t else None
+    for order in ([0, 1, 2, 1], [2, 1, 0]):
+        table = os.path.join(_fresh("history"), "versions")
+        for i in order:
+            current.add_versions(spark, flights.where(part == i), table)
+        stored = current.read_versions(spark, table)
+        history = current.revision_history(stored).collect()
+        assert len(history) == len(want)
+        assert {(r.flight_id, r.version, second(r.valid_from), second(r.valid_to), r.arr_change) for r in history} == want
+        assert stored.drop("load_year").exceptAll(flights.distinct()).isEmpty()
+    moment = datetime(2016, 1, 1, tzinfo=timezone.utc)
+    then = current.revision_history(stored, moment).collect()
+    known = {flight for flight, _, start, *_ in want if start <= moment.timestamp()}
+    assert len(then) == len(known) and {r.flight_id for r in then} == known
+    assert all(r.valid_from <= moment.replace(tzinfo=None) for r in then)
+
+
+def test_versions_after_a_stop_part_way(spark, odd):
+    """Some files of a batch were stored when it stopped; adding the batch again completes it."""
+    flights = spark.read.parquet(f"{odd}/ontime_flights.parquet")
+    whole, cut = (os.path.join(_fresh("stop"), "versions") for _ in range(2))
+    current.add_versions(spark, flights, whole)
+    years = sorted(m for m in os.listdir(whole) if m.startswith("load_year="))
+    for year in years[::2]:
+        shutil.copytree(os.path.join(whole, year), os.path.join(cut, year))
+    current.add_versions(spark, flights, cut)
+    assert _rows(current.read_versions(spark, cut)) == _rows(current.read_versions(spark, whole))
+
+
 def test_dedupe_and_report(spark, odd):
     path = f"{odd}/ontime_flights.parquet"
     out = jobs.dedupe_repeated_rows(spark, odd)

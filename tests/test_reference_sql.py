@@ -70,6 +70,7 @@ CHECKED = {
     "build_flight_table": flight_table.BUILD_FLIGHT_TABLE_SQL,
     "load_month_extract": flight_table.LOAD_MONTH_EXTRACT_SQL,
     "upsert_redelivered_flights": current.UPSERT_REDELIVERED_FLIGHTS_SQL,
+    "flight_revision_history": current.REVISION_HISTORY_SQL,
     "dedupe_repeated_rows": current.DEDUPE_REPEATED_ROWS_SQL,
     "export_flights_csv": exports.EXPORT_FLIGHTS_CSV_SQL,
     "split_by_delay_cause": exports.SPLIT_BY_DELAY_CAUSE_SQL,

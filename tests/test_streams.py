@@ -58,7 +58,7 @@ def test_current_flights_stream_equals_upsert(spark, odd):
     # Newer deliveries arrive first so older ones must not overwrite them.
     flights.filter(F.col("loaded_at") >= F.lit("2016-01-01")).coalesce(1).write.mode("append").parquet(source)
     flights.filter(F.col("loaded_at") < F.lit("2016-01-01")).coalesce(1).write.mode("append").parquet(source)
-    stored = running.run_current_flights(spark, source, os.path.join(root, "state"), max_files_per_trigger=1, buckets=8)
+    stored = running.run_current_flights(spark, source, os.path.join(root, "state"), max_files_per_trigger=1)
     latest = flights.groupBy("flight_id").agg(F.max("loaded_at").alias("loaded_at"))
     assert _rows(stored.select("flight_id", "loaded_at")) == _rows(latest)
 
