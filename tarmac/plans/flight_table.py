@@ -56,7 +56,7 @@ def clean_flights(df: DataFrame, attributed_only: bool = True) -> DataFrame:
     return out.select(*[c for c in declared if c in out.columns], *extra)
 
 
-def _ensure_apart(source: str, target: str) -> None:
+def ensure_apart(source: str, target: str) -> None:
     a, b = source.rstrip("/") + "/", target.rstrip("/") + "/"
     if a.startswith(b) or b.startswith(a):
         raise ValueError(f"input {source} and output {target} must not contain each other")
@@ -95,7 +95,7 @@ def build_flight_table(spark: SparkSession, source: str, target: str, attributed
     """Read the delivered flight rows at ``source`` (Parquet), clean them and store them at
     ``target`` partitioned by year and month. Re-running over the same input rewrites the same
     table. Returns the stored table."""
-    _ensure_apart(source, target)
+    ensure_apart(source, target)
     cleaned = clean_flights(spark.read.parquet(source), attributed_only=attributed_only)
     write_flight_table(cleaned, target)
     return read_flight_table(spark, target)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +30,8 @@ _CSV_COMMON = {
 
 
 def _typed_from_text(df: DataFrame, declared: T.StructType) -> DataFrame:
-    """Cast text columns to the declared types: numbers via double (``930.0`` reads as 930),
-    ``NaN`` and unreadable text as null; undeclared columns stay text."""
+    """Cast text columns to the declared types: ``930.0`` reads as 930 in a column of whole numbers,
+    ``NaN``, unreadable numbers and empty text are null; undeclared columns stay text."""
     lowered = df.toDF(*[c.lower() for c in df.columns])
     cols = []
     types = {f.name: f.dataType for f in declared.fields}
@@ -35,14 +39,15 @@ def _typed_from_text(df: DataFrame, declared: T.StructType) -> DataFrame:
         target = types.get(c)
         raw = F.col(f"`{c}`")
         if target is None or isinstance(target, T.StringType):
-            cols.append(raw.alias(c))
+            cols.append(F.nullif(raw, F.lit("")).alias(c))
         elif isinstance(target, (T.IntegerType, T.LongType, T.DoubleType)):
             d = raw.try_cast(T.DoubleType())
             d = F.when(~F.isnan(d), d)
             if isinstance(target, T.DoubleType):
                 cols.append(d.alias(c))
             else:
-                cols.append(F.when(F.abs(d) < 9.2e18, F.floor(d)).try_cast(target).alias(c))
+                # Straight from the text where possible: a double holds large ids only roughly.
+                cols.append(F.coalesce(raw.try_cast(target), F.when(F.abs(d) < 9.2e18, F.floor(d)).try_cast(target)).alias(c))
         else:
             cols.append(raw.try_cast(target).alias(c))
     return conform(lowered.select(*cols), declared)
@@ -61,35 +66,56 @@ def read_flights_csv(spark: SparkSession, path: str, declared: T.StructType) ->
     return _typed_from_text(_text_reader(spark).csv(path), declared)
 
 
-def _header_line(spark: SparkSession, path: str) -> str:
-    """The first line of a file, read through the Hadoop file system (a few bytes per file)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    stream = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hadoop_path)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return (line or "").lstrip("\ufeff").rstrip("\r")
+def _bound_by_header(names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Put the fields of each file in the order of ``names``, by the file's own header.
 
+    A file's records come to one task, in order, so that its first record is its header.
+    """
 
-def read_csv_folder(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv") -> DataFrame:
-    """Read every matching file of a delivery folder as one table, binding columns by name.
-
-    Spark binds the columns of a multi-file CSV read by the first file's header, so files are
-    grouped by their header line (read from each file's first bytes) and each group is read in one
-    pass; the groups are then appended by column name. The number of reads is the number of
-    distinct layouts, not the number of files.
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, header = None, []
+        for batch in batches:
+            files = batch.column("file").to_numpy(zero_copy_only=False)
+            starts = [0, *(np.flatnonzero(files[1:] != files[:-1]) + 1), len(files)]
+            for start, end in zip(starts, starts[1:]):
+                part = batch.slice(start, end - start)
+                if files[start] != file:
+                    file = files[start]
+                    fields = [part.column(i)[0].as_py() for i in range(1, part.num_columns)]
+                    if fields[-1] is not None:
+                        raise ValueError(f"{file} has more columns than are read; raise most_columns")
+                    header = [(f or "").strip('\ufeff" ').lower() for f in fields]
+                # A header can come again where files were joined.
+                again = np.ones(part.num_rows, dtype=bool)
+                for place, name in enumerate(header, start=1):
+                    if name and again.any():
+                        again &= pc.equal(pc.utf8_lower(pc.utf8_trim(part.column(place), '\ufeff" ')), name).fill_null(False).to_numpy(zero_copy_only=False)
+                part = part.filter(pa.array(~again))
+                found = [part.column(header.index(n) + 1) if n in header else pa.nulls(part.num_rows, pa.string()) for n in names]
+                yield pa.RecordBatch.from_arrays(found, names)
+
+    return bind
+
+
+def read_csv_folder(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv", most_columns: int | None = None) -> DataFrame:
+    """Read every matching file below a delivery folder as one table, binding columns by name.
+
+    Each file has a header line, and its columns may come in any order: all files are read in one pass, and each
+    task puts the fields of its files in order. Empty fields are null; so is a column that a file does not have.
+    Other text stays as it is, with padding, quotes and line breaks. Columns that are not declared are left out.
+    ``most_columns`` bounds the columns of a file; by default twenty more than are declared.
     """
-    files = sorted(_text_reader(spark).option("pathGlobFilter", glob).csv(folder).inputFiles())
-    if not files:
-        raise FileNotFoundError(f"no files matching {glob} under {folder}")
-    groups: dict[str, list[str]] = {}
-    for f in files:
-        groups.setdefault(_header_line(spark, f), []).append(f)
-    frames = [_typed_from_text(_text_reader(spark).csv(group), declared) for group in groups.values()]
-    return union_extracts(*frames)
+    names = [f.name for f in declared.fields]
+    width = (most_columns or len(names) + 20) + 1
+    records = (
+        spark.read.options(**_CSV_COMMON)
+        .options(header="false", multiLine="true", pathGlobFilter=glob, recursiveFileLookup="true")
+        .schema(", ".join(f"_c{i} string" for i in range(width)))
+        .csv(folder)
+    )
+    records = records.select(F.col("_metadata.file_path").alias("file"), *records.columns)
+    bound = records.mapInArrow(_bound_by_header(names), ", ".join(f"`{n}` string" for n in names))
+    return _typed_from_text(bound, declared)
 
 
 def union_extracts(*frames: DataFrame) -> DataFrame:
@@ -97,12 +123,14 @@ def union_extracts(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write header-bearing UTF-8 CSV: no index column, no byte-order mark, quotes doubled.
 
-    Nulls are empty fields; an empty string is written as ``""`` so it reads back as itself.
+    Nulls are empty fields; an empty string is written as ``""`` so it reads back as itself. With ``partition_by``
+    there is a folder for each value of these columns.
     """
-    df.write.options(**_CSV_COMMON).option("header", "true").option("quoteAll", "false").mode(mode).csv(path)
+    writer = df.write.options(**_CSV_COMMON).option("header", "true").option("quoteAll", "false").mode(mode)
+    writer.partitionBy(*(partition_by or [])).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import delays
 from tarmac.operators.cleaning import drop_short_rows
 from tarmac.operators.sampling import sort_by_key
+from tarmac.plans.extract_merge import merge_csv_extracts, read_merged_year
 from tarmac.plans.flight_table import write_by_period
 from tarmac.schema import FLIGHTS
 from tarmac.sources.csv_io import read_csv_folder, read_flights_csv, read_report, write_report
@@ -52,6 +54,33 @@ def test_folder_of_extracts_binds_columns_by_name(spark):
     assert single.count() == 2
 
 
+def test_merged_extracts_by_year(spark):
+    folder = tempfile.mkdtemp(prefix="tarmac-merge-")
+    deliveries, target = os.path.join(folder, "in"), os.path.join(folder, "merged")
+    os.makedirs(os.path.join(deliveries, "2014"))
+    # Made-up deliveries: other column orders, a column of another year, a repeated header, odd text.
+    _write(
+        os.path.join(deliveries, "2014", "may.csv"),
+        "YEAR,TAIL_NUM,CARRIER_DELAY,FLIGHT_ID,NOTE\n"
+        '2014,"N,1 ""x""\n y",0,9007199254740993,a\n2014,NA,,2,b\n2015, N3 ,4.0,3,c\n2014,N1,5,4,\n2014,N1,5,4,\n',
+    )
+    _write(
+        os.path.join(deliveries, "june.csv"),
+        'carrier_delay,flight_id,year,arr_delay\n7,5,2015,NaN\ncarrier_delay,flight_id,year,arr_delay\n8,6,2015,-3\n,7,2015,1\n',
+    )
+    _write(os.path.join(deliveries, "empty.csv"), "")
+    expected = [(2014, 4, "N1", 5.0, None), (2014, 4, "N1", 5.0, None), (2014, 9007199254740993, 'N,1 "x"\n y', 0.0, None)]
+    expected += [(2015, 3, " N3 ", 4.0, None), (2015, 5, None, 7.0, None), (2015, 6, None, 8.0, -3.0)]
+    columns = ["year", "flight_id", "tail_num", "carrier_delay", "arr_delay"]
+    for _ in range(2):
+        merged = merge_csv_extracts(spark, deliveries, target)
+        assert merged.columns == [f.name for f in FLIGHTS.fields]
+        assert sorted(tuple(r) for r in merged.select(columns).collect()) == expected
+    assert sorted(r.flight_id for r in read_merged_year(spark, target, 2015).collect()) == [3, 5, 6]
+    with pytest.raises(ValueError):
+        merge_csv_extracts(spark, deliveries, os.path.join(deliveries, "merged"))
+
+
 def test_report_is_one_sorted_headerless_file(spark, sf0001):
     flights = spark.read.parquet(f"{sf0001}/ontime_flights.parquet")
     path = os.path.join(tempfile.mkdtemp(prefix="tarmac-report-"), "report")
@@ -114,7 +143,7 @@ def test_key_and_label_helpers(spark):
     assert (row["k"], row["month_label"], row["label"]) == ("A", "MAR", "-1h50m")
 
 
-def test_files_sharing_a_header_are_read_together(spark):
+def test_files_of_several_layouts_are_read_in_one_pass(spark):
     folder = tempfile.mkdtemp(prefix="tarmac-layouts-")
     # Made-up files for the test: three months in one layout, one in another column order.
     for i in range(3):
@@ -125,4 +154,4 @@ def test_files_sharing_a_header_are_read_together(spark):
         (2019, 1, 0.0), (2019, 2, 1.0), (2019, 3, 2.0), (2019, 12, 9.0)
     ]
     scans = df._jdf.queryExecution().executedPlan().toString().count("FileScan csv")
-    assert scans == 2
+    assert scans == 1
