@@ -12,15 +12,16 @@ from __future__ import annotations
 import json
 import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
-from tarmac.operators import causes, dashboards, delays, disruption, lookups, network, profile, quality, reports, sampling, stats
+from tarmac.operators import causes, dashboards, delays, disruption, effects, lookups, network, profile, quality, reports, sampling, stats, text_reports
 from tarmac.operators.cleaning import drop_unattributed
-from tarmac.plans import current, exports, flight_table, models
-from tarmac.session import job_dir
+from tarmac.plans import current, exports, flight_table, models, publishing
+from tarmac.session import checkpoint_root, job_dir
 from tarmac.sources.csv_io import read_report, union_extracts, write_report
 from tarmac.sources.extracts import parse_extract_lines as _parse_lines
 from tarmac.sources.extracts import positional_extract_fields as _positional
@@ -252,6 +253,22 @@ def carrier_cause_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return causes.carrier_cause_counts(flights(spark, tables_dir))
 
 
+def reports_from_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six delay reports straight from raw extract lines, each also written as a text report.
+
+    The lines that each report had to drop are counted in the text report ``dropped_lines``.
+    """
+    folder = job_dir(spark, "reports_from_text_lines", tables_dir)
+    found = text_reports.line_reports(_parse_lines(extract_lines(spark, tables_dir)).rows)
+    found.write.mode("overwrite").parquet(f"{folder}/counted")
+    found = spark.read.parquet(f"{folder}/counted")
+    used = F.col("fate") == text_reports.USED
+    for name in text_reports.LINE_REPORTS:
+        write_report(found.where(used & (F.col("report") == name)).select("key", "value"), f"{folder}/{name}", "key")
+    write_report(found.where(~used).select("report", "fate", "lines"), f"{folder}/dropped_lines", ["report", "fate"])
+    return found.where(used).select("report", "key", "lines", "value")
+
+
 # Profiles and descriptive statistics over the attributed rows ---------------------------------
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,6 +415,15 @@ def delay_forecast_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame
     return dashboards.delay_forecast_by_carrier(flights(spark, tables_dir))
 
 
+def publish_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the tables behind all dashboard views as one edition; returns their sizes as readers find them."""
+    folder = job_dir(spark, "publish_dashboard_tables", tables_dir)
+    tables = publishing.dashboard_tables(flights(spark, tables_dir), carriers(spark, tables_dir), airports(spark, tables_dir))
+    publishing.publish_tables(spark, tables, folder)
+    published = publishing.published_tables(spark, folder, list(tables))
+    return reduce(DataFrame.unionByName, [t.agg(F.lit(name).alias("view"), F.count("*").alias("row_count")) for name, t in published.items()])
+
+
 # Further reports ------------------------------------------------------------------------------
 
 def cancellations_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -481,6 +507,12 @@ def approx_delay_quantiles_by_carrier(spark: SparkSession, tables_dir: str) -> D
     return reports.approx_delay_quantiles_by_carrier(flights(spark, tables_dir))
 
 
+def carrier_airport_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival delay of each carrier and each origin airport, with the other's part taken out."""
+    checkpoint_root(spark)
+    return effects.carrier_airport_effects(flights(spark, tables_dir))
+
+
 def ripple_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.ripple_rank(flights(spark, tables_dir))
 

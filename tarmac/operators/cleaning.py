@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import trim_key
@@ -25,9 +25,17 @@ def drop_short_rows(lines: DataFrame, min_fields: int, column: str = "line") ->
     return lines.filter(fields > F.lit(min_fields))
 
 
+def readable(columns: list[str]) -> Column:
+    """Whether all of these (already try-cast) columns hold a value."""
+    condition = F.lit(True)
+    for c in columns:
+        condition = condition & F.col(c).isNotNull()
+    return condition
+
+
 def drop_unparsable(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop rows where any listed (already try-cast) column is null."""
-    return df.dropna(subset=columns)
+    """Keep the rows whose listed (already try-cast) columns are all ``readable``."""
+    return df.filter(readable(columns))
 
 
 def drop_zero_rows(df: DataFrame, columns: list[str]) -> DataFrame:

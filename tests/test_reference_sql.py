@@ -6,7 +6,7 @@ import pytest
 
 from tarmac import jobs
 from tarmac.operators import causes, dashboards, delays, disruption, lookups, profile, quality, reports, sampling, stats
-from tarmac.plans import current, exports, flight_table
+from tarmac.plans import current, exports, flight_table, publishing
 from tarmac.sources import extracts
 from tarmac.streaming import running
 
@@ -71,6 +71,7 @@ CHECKED = {
     "load_month_extract": flight_table.LOAD_MONTH_EXTRACT_SQL,
     "upsert_redelivered_flights": current.UPSERT_REDELIVERED_FLIGHTS_SQL,
     "flight_revision_history": current.REVISION_HISTORY_SQL,
+    "publish_dashboard_tables": publishing.PUBLISHED_VIEWS_SQL,
     "dedupe_repeated_rows": current.DEDUPE_REPEATED_ROWS_SQL,
     "export_flights_csv": exports.EXPORT_FLIGHTS_CSV_SQL,
     "split_by_delay_cause": exports.SPLIT_BY_DELAY_CAUSE_SQL,
