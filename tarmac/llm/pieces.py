@@ -16,6 +16,7 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,12 @@ _LETTER = "[A-Za-zÀ-ɏ]"
 _CUT = f"{_LETTER}[.,;:!?]"
 _LETTERS = f"{MARK}*+{_LETTER}++(?=[.,;:!?])|"
 
-# Encoded words kept between batches; beyond it the store starts anew, which changes no result.
-KEPT_WORDS = 200_000
+# Bytes of encoded words that a worker keeps between batches; beyond it the store starts anew, which changes no
+# result. Words longer than KEPT_LETTERS hardly come again and are not kept.
+KEPT_BYTES = 150_000_000
+KEPT_LETTERS = 50
+# What an entry takes besides its letters and ids.
+_ENTRY = 200
 
 
 def default_model() -> str:
@@ -58,7 +63,8 @@ class PieceCoder:
         self.spelled = [own.get(i, p.encode()) for i, p in enumerate(self.pieces)]
         special = {*own, model.unk_id()}
         self.score = {p: model.get_score(i) for i, p in enumerate(self.pieces) if i not in special}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.kept = 0
         cut = not any(re.search(_CUT, p) for p in self.score)
         self.split = re.compile(_LETTERS * cut + _MARKED_WORD).findall
 
@@ -137,15 +143,24 @@ class PieceCoder:
             before = word
         return out
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> pa.Array:
         """Piece ids of whole texts; none for a null or empty text."""
         split = [self.split((MARK + t).replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > KEPT_WORDS:
+        if self.kept > KEPT_BYTES:
             self.known.clear()
-        new = {word for words in split for word in words if word not in self.known}
-        self.known.update(self.encode_words(list(new)))
+            self.kept = 0
         known = self.known
-        return [[i for word in words for i in known[word]] for words in split]
+        new = {word for words in split for word in words if word not in known}
+        # As bytes, the ids of a text are joined without a loop over them.
+        known.update((word, np.array(ids, dtype=np.int32).tobytes()) for word, ids in self.encode_words(list(new)).items())
+        joined = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > KEPT_LETTERS:
+                del known[word]
+            else:
+                self.kept += _ENTRY + 2 * len(word) + len(known[word])
+        ends = np.cumsum([0, *map(len, joined)]) // 4
+        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(joined), dtype=np.int32))
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; encoding and decoding a text gives it back unchanged."""
@@ -169,9 +184,8 @@ def encode_pieces(docs: DataFrame, text_col: str = "text", model: str | None = N
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         # A slice at a time: the words of a whole batch would take hundreds of megabytes.
-        kind = pa.list_(pa.int32())
-        parts = [pa.array(coder(model).encode(texts.slice(low, high - low).to_pylist()), kind) for low, high, _, _ in text_slices(texts)]
-        return pa.concat_arrays([pa.array([], kind), *parts])
+        parts = [coder(model).encode(texts.slice(low, high - low).to_pylist()) for low, high, _, _ in text_slices(texts)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
 
     return docs.withColumn("piece_ids", ids(F.col(text_col))).withColumn("n_pieces", F.size("piece_ids"))
 

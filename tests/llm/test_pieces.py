@@ -19,7 +19,7 @@ def odd_texts() -> list[str | None]:
 def test_ids_equal_the_library():
     texts = [t or "" for t in odd_texts()]
     library = sentencepiece.SentencePieceProcessor(model_file=default_model())
-    assert coder(default_model()).encode(texts) == library.encode(texts)
+    assert coder(default_model()).encode(texts).to_pylist() == library.encode(texts)
 
 
 def test_round_trip_in_spark(spark):
