@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.stored import stored
+from tarmac.llm.stored import discard, stored
 from tarmac.llm.words import U64, constants, mix, shingle_hashes, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
@@ -176,10 +176,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     keys = classes.select("id", F.explode(_index_keys()).alias("k")).select("id", "k.*")
     shared = keys.groupBy("table", "key").agg(F.count("*").alias("members")).where("members > 1")
-    members = stored(keys.join(shared, ["table", "key"]), "shared-buckets")
-    met = members.groupBy("id").agg(F.sum("members").alias("met"))
-    leaders = members.join(met, "id").groupBy("table", "key").agg(F.max(F.struct("met", "id")).alias("leader"))
-    members = stored(members.join(leaders, ["table", "key"]).select("id", "table", "key", F.col("leader.id").alias("leader")), "led-buckets")
+    buckets = stored(keys.join(shared, ["table", "key"]), "shared-buckets")
+    met = buckets.groupBy("id").agg(F.sum("members").alias("met"))
+    leaders = buckets.join(met, "id").groupBy("table", "key").agg(F.max(F.struct("met", "id")).alias("leader"))
+    members = stored(buckets.join(leaders, ["table", "key"]).select("id", "table", "key", F.col("leader.id").alias("leader")), "led-buckets")
+    discard(buckets)
 
     signatures = classes.select("id", *_WORDS)
     needed = members.select("id").distinct()
@@ -203,6 +204,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("table", "key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     placed = stored(placed.join(mixed.select("table", "key"), ["table", "key"]), "mixed-buckets")
+    discard(members)
     compared = sets.join(placed.select("id").distinct(), "id", "left_semi").select("id", "shingles")
     sketches = stored(compared.mapInArrow(_sketches, f"id {id_type}, sketch array<long>"), "sketches")
     placed = placed.join(signatures, "id").join(sketches, "id")
