@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
-from tarmac.operators import causes, dashboards, delays, disruption, effects, lookups, network, profile, quality, reports, sampling, stats, text_reports
+from tarmac.operators import causes, dashboards, delays, disruption, effects, knock_on, lookups, network, profile, quality, reports, sampling, stats, text_reports
 from tarmac.operators.cleaning import drop_unattributed
-from tarmac.plans import current, exports, flight_table, models, publishing
+from tarmac.plans import current, delay_summaries, exports, flight_table, models, publishing
 from tarmac.session import checkpoint_root, job_dir
 from tarmac.sources.csv_io import read_report, union_extracts, write_report
 from tarmac.sources.extracts import parse_extract_lines as _parse_lines
@@ -85,9 +85,11 @@ def load_month_extract(spark: SparkSession, tables_dir: str, year: int | None =
     """Load the latest (or the given) month into a table holding every other month.
 
     Other months are loaded too if rows of theirs were delivered since the last load; months without
-    new rows are not touched.
+    new rows are not touched. Without deliveries there is nothing to load and no row.
     """
     delivered = flights(spark, tables_dir)
+    if delivered.isEmpty():
+        return spark.createDataFrame([], S.FLIGHT_TABLE)
     if year is None or month is None:
         year, month = flight_table.latest_period(delivered)
     target = f"{job_dir(spark, 'load_month_extract', tables_dir)}/table"
@@ -110,17 +112,13 @@ def parse_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows parsed from raw extract lines; short and headerless lines go to quarantine."""
     folder = job_dir(spark, "parse_extract_lines", tables_dir)
     lines = extract_lines(spark, tables_dir)
-    seen = Observation("extract_lines_read")
-    parsed = _parse_lines(lines.observe(seen, F.count(F.lit(1)).alias("read")))
-    kept = Observation("extract_rows_parsed")
-    parsed.rows.observe(kept, F.count(F.lit(1)).alias("parsed")).write.mode("overwrite").parquet(f"{folder}/rows")
-    held = Observation("extract_lines_quarantined")
-    parsed.quarantine.observe(held, F.count(F.lit(1)).alias("quarantined")).write.mode("overwrite").parquet(
-        f"{folder}/quarantine"
-    )
-    counts = {"read": seen.get.get("read"), "parsed": kept.get.get("parsed"), "quarantined": held.get.get("quarantined")}
-    _write_json(spark, f"{folder}/counts", counts)
-    return spark.read.parquet(f"{folder}/rows")
+    parsed = _parse_lines(lines)
+    parsed.rows.write.mode("overwrite").parquet(f"{folder}/rows")
+    parsed.quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    rows, held = spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/quarantine")
+    # The files state their row counts, so that nothing is read again.
+    _write_json(spark, f"{folder}/counts", {"read": lines.count(), "parsed": rows.count(), "quarantined": held.count()})
+    return rows
 
 
 def positional_extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,13 +153,12 @@ def flight_revision_history(spark: SparkSession, tables_dir: str, as_of: datetim
 def dedupe_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact repeated rows removed; the number removed is recorded beside the stored table."""
     folder = job_dir(spark, "dedupe_repeated_rows", tables_dir)
-    seen = Observation("dedupe_in")
-    out = Observation("dedupe_out")
-    unique = current.dedupe_repeated_rows(flights(spark, tables_dir), seen)
-    unique.observe(out, F.count(F.lit(1)).alias("rows_out")).write.mode("overwrite").parquet(f"{folder}/table")
-    rows_in, rows_out = seen.get.get("rows_in", 0), out.get.get("rows_out", 0)
+    delivered = flights(spark, tables_dir)
+    current.dedupe_repeated_rows(delivered).write.mode("overwrite").parquet(f"{folder}/table")
+    unique = spark.read.parquet(f"{folder}/table").select(*FLIGHT_COLUMNS)
+    rows_in, rows_out = delivered.count(), unique.count()
     _write_json(spark, f"{folder}/removed", {"rows_in": rows_in, "rows_out": rows_out, "removed": rows_in - rows_out})
-    return spark.read.parquet(f"{folder}/table").select(*FLIGHT_COLUMNS)
+    return unique
 
 
 def export_flights_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,6 +486,28 @@ def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return disruption.missed_connections(current.latest_per_flight(flights(spark, tables_dir)))
 
 
+def delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late flights that held up the aircraft's next ones, with the flights and minutes they set off."""
+    return knock_on.delay_chains(current.latest_per_flight(flights(spark, tables_dir)))
+
+
+def cancellation_rebooking_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes from each cancelled flight to the next one on its route."""
+    return knock_on.cancellation_rebooking_wait(current.latest_per_flight(flights(spark, tables_dir)))
+
+
+def crowding_delay_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How departure delays grow with the number of departures around the same time."""
+    return knock_on.crowding_delay_by_airport(current.latest_per_flight(flights(spark, tables_dir)))
+
+
+def trailing_year_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's departure delay quantiles over the trailing year, from stored monthly summaries."""
+    stored = f"{job_dir(spark, 'trailing_year_delay_quantiles', tables_dir)}/monthly"
+    flight_table.write_by_period(delay_summaries.monthly_delay_counts(flights(spark, tables_dir)), stored)
+    return delay_summaries.trailing_delay_quantiles(spark.read.schema(delay_summaries.SUMMARY).parquet(stored))
+
+
 def on_time_rate_by_carrier_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly on-time and cancellation percentages per carrier over current flight records."""
     return reports.on_time_rate_by_carrier_month(current.latest_per_flight(flights(spark, tables_dir)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import utc_date
@@ -34,15 +34,12 @@ def latest_per_flight(
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def dedupe_repeated_rows(df: DataFrame, observation: Observation | None = None) -> DataFrame:
+def dedupe_repeated_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row, comparing every column (nulls equal).
 
     A hash aggregate with a map-side partial step, so even a row copied millions of times reaches
-    the shuffle at most once per task. With an ``observation``, ``rows_in`` is counted as the
-    data flows, and the removed count is ``rows_in`` minus the output rows.
+    the shuffle at most once per task.
     """
-    if observation is not None:
-        df = df.observe(observation, F.count(F.lit(1)).alias("rows_in"))
     return df.dropDuplicates()
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schema as S
 from tarmac.operators.causes import with_cause
@@ -20,17 +19,13 @@ def export_flights_csv(spark: SparkSession, flights: DataFrame, folder: str) ->
 def split_by_delay_cause(spark: SparkSession, flights: DataFrame, folder: str) -> tuple[DataFrame, dict]:
     """Copy each whole row into one folder per cause with positive minutes (``cause=<name>``).
 
-    The bin sizes are counted while the rows are written (an observation, no second pass) and
-    returned with the written bins.
+    The written bins are returned with their sizes, which the files state without their rows being read.
     """
     binned = with_cause(flights)
-    observation = Observation("cause_bins")
-    counted = binned.observe(
-        observation, *[F.count_if(F.col("cause") == F.lit(cause)).alias(cause) for cause, _ in S.CAUSES]
-    )
-    counted.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cause").parquet(folder)
-    counts = {cause: int(observation.get.get(cause, 0)) for cause, _ in S.CAUSES}
-    return spark.read.parquet(folder), counts
+    binned.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cause").parquet(folder)
+    stored = spark.read.schema(binned.schema).parquet(folder)
+    counts = {cause: 0 for cause, _ in S.CAUSES} | {r["cause"]: r["count"] for r in stored.groupBy("cause").count().collect()}
+    return stored, counts
 
 
 # Reference SQL (DuckDB dialect): what the exports hold.

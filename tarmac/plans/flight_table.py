@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac import schema as S
 from tarmac.functions import clock_text, flight_date, scheduled_departure
@@ -63,9 +64,10 @@ def ensure_apart(source: str, target: str) -> None:
 
 
 def write_flight_table(df: DataFrame, target: str) -> None:
-    """Replace the whole stored table with ``df`` (static overwrite: stale months vanish)."""
+    """Replace the whole stored table with ``df`` (static overwrite: stale months vanish), a few files for each month."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(target)
@@ -83,9 +85,12 @@ def write_by_period(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     )
 
 
-def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table with its columns in declared order (partition columns put back in place)."""
-    df = spark.read.parquet(path)
+def read_flight_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The stored table with its columns in declared order (partition columns put back in place).
+
+    A table without rows can only be read with its ``schema``.
+    """
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     declared = [f.name for f in S.FLIGHT_TABLE.fields]
     extra = [c for c in df.columns if c not in declared]
     return df.select(*[c for c in declared if c in df.columns], *extra)
@@ -98,7 +103,7 @@ def build_flight_table(spark: SparkSession, source: str, target: str, attributed
     ensure_apart(source, target)
     cleaned = clean_flights(spark.read.parquet(source), attributed_only=attributed_only)
     write_flight_table(cleaned, target)
-    return read_flight_table(spark, target)
+    return read_flight_table(spark, target, cleaned.schema)
 
 
 def partition_path(target: str, year: int, month: int) -> str:

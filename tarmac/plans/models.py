@@ -129,9 +129,12 @@ def late_arrival_classifier(spark: SparkSession, flights: DataFrame, folder: str
     Features and penalty are those of ``CLASSIFIER_SETTINGS`` with the least log loss in the year before
     ``test_year``, when fitted on the years before that. The model is then fitted on all years before
     ``test_year``, which itself guides no choice. Metrics: test log loss, the log loss of predicting the
-    training late share for every flight, and the area under the ROC curve.
+    training late share for every flight, and the area under the ROC curve. Without flights to train on or to
+    test there is no model and no prediction.
     """
     train, test = split_by_year(_stored_frame(flights), test_year)
+    if train.isEmpty() or test.isEmpty():
+        return Fitted(None, test.limit(0).select("flight_id", F.lit(0.0).alias("p_late")), {})
     earlier, last = split_by_year(train, test_year - 1)
     losses = [0.0]
     if not earlier.isEmpty() and not last.isEmpty():
@@ -158,9 +161,12 @@ def late_arrival_classifier(spark: SparkSession, flights: DataFrame, folder: str
 def arrival_delay_regression(spark: SparkSession, flights: DataFrame, folder: str | None = None, test_year: int = 2020) -> Fitted:
     """Linear regression of arrival-delay minutes on the departure delay and schedule features.
 
-    Metrics: test RMSE and the RMSE of predicting the training mean for every flight.
+    Metrics: test RMSE and the RMSE of predicting the training mean for every flight. Without flights to train on
+    or to test there is no model and no prediction.
     """
     train, test = split_by_year(_stored_frame(flights), test_year)
+    if train.isEmpty() or test.isEmpty():
+        return Fitted(None, test.limit(0).select("flight_id", F.lit(0.0).alias("predicted")), {})
     lin = LinearRegression(featuresCol="features", labelCol="label_minutes", maxIter=100, regParam=0.01)
     stages = _feature_stages(CATEGORICAL, CALENDAR, NUMERIC + ["dep_delay"])
     model = _kept(spark, Pipeline(stages=[*stages, lin]).fit(train), folder)
