@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
-from tarmac.operators import causes, change_points, dashboards, delays, disruption, effects, knock_on, lookups, network, profile, quality, reports, sampling, stats, text_reports
+from tarmac.operators import causes, change_points, dashboards, delays, disruption, effects, knock_on, lookups, network, patterns, profile, quality, reports, sampling, stats, text_reports
 from tarmac.operators.cleaning import drop_unattributed
 from tarmac.plans import current, delay_summaries, exports, flight_table, models, publishing
 from tarmac.session import checkpoint_root, job_dir
@@ -496,6 +496,11 @@ def delay_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_points.delay_change_points(current.latest_per_flight(flights(spark, tables_dir)))
 
 
+def late_flight_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of carrier, airports, weekday and hour that are late far more often than all flights."""
+    return patterns.late_flight_patterns(current.latest_per_flight(flights(spark, tables_dir)))
+
+
 def cancellation_rebooking_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes from each cancelled flight to the next one on its route."""
     return knock_on.cancellation_rebooking_wait(current.latest_per_flight(flights(spark, tables_dir)))
