@@ -1,10 +1,12 @@
 """Main text of web pages by wrapper induction.
 
-A few pages of each host are aligned node by node with simple tree matching. Nodes with the same text on
-most of them are the host's template; the places that vary are its slots. The host's wrapper is the first page's
-tree with its constant nodes marked and its varying leaves cut off. Every page of the host is aligned
-with the wrapper: what matches a constant node is dropped, and the slots that belong to the article are its text.
-Slots can vary without being content (menus, adverts, comments); their elements and names tell them apart.
+Pages of one host and layout are dealt into small blocks, and in each block the first page's tree is aligned with all
+others by simple tree matching. A place that holds the same text on both pages votes for that text as template, a place
+that differs or is missing votes against it. The votes of all blocks are summed per host: constant places are its wrapper
+and leave every page's text, varying slots are content. Two versions of one article also agree in most places. They are
+told apart by an equal main heading, or by what differs between them, which is then alike as well, and do not vote.
+
+Slots that vary without being content (menus, adverts, comments) are known by their elements and names.
 """
 
 from __future__ import annotations
@@ -12,27 +14,29 @@ from __future__ import annotations
 import html
 import pickle
 import re
+import zlib
 from collections import Counter
-from functools import lru_cache
+from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.stored import stored
 
-# Pages of a host that its wrapper is learned from at most, chosen by a hash of the page.
-EXAMPLES = 5
+# Pages aligned with one page; hosts with more pages have more blocks.
+BLOCK = 16
+
+# A text is template if at least this many pages agree on it, and three times as many as do not.
+AGREEING = 3
 
 # Elements nested deeper than this are read as siblings; their end tags close only themselves.
 DEPTH = 120
 
-# Child lists whose table would have more places than this are matched in order.
-TABLE = 200_000
-
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|textarea)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|([^<]+|<)", re.S | re.I)
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that end an open element of these kinds.
@@ -41,38 +45,35 @@ _ENDS = {
     **dict.fromkeys("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split(), ("p",)),
 }
 _HOLDS = frozenset("ul ol dl table body article div section main aside nav footer header form td th blockquote".split())
-_NOT_TEXT = frozenset(
-    "head title nav footer aside form button select menu dialog noscript iframe object svg canvas video audio template figure".split()
-)
-_NOT_TEXT_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer "
-    "header login menu nav navbar navigation newsletter notice notices popup promo promotion related replies respond share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+_NOT_TEXT = frozenset("head title nav footer aside form button select menu dialog noscript iframe object svg canvas video audio template".split())
+# Names of elements beside the article, and words that may follow them in a name ("comment-list").
+_BESIDE = frozenset(
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disclaimer "
+    "disqus footer menu nav navbar navigation newsletter notice notices popup promo promotion related replies respond search share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar".split()
 )
+_FOLLOWING = frozenset("area bar block box buttons container form inner items links list posts section slot thread unit widget wrap wrapper".split())
+_ABOVE = frozenset("banner header masthead".split())
 
 
 class Node:
-    """An element: its tag, whether it is kept out of the text, children and texts in page order.
+    """An element: its tag and class, why it is kept out of the text ("" if it is not), children and texts in page order."""
 
-    ``size`` counts the elements of its tree; ``best`` is the weight of matching all of them.
-    """
-
-    __slots__ = ("tag", "aside", "items", "constant", "size", "best")
+    __slots__ = ("tag", "name", "aside", "items")
 
-    def __init__(self, tag: str, aside: bool):
-        self.tag, self.aside, self.items, self.constant, self.size, self.best = tag, aside, [], False, 1, 1
+    def __init__(self, tag: str, name: str = "", aside: str = ""):
+        self.tag, self.name, self.aside, self.items = tag, name, aside, []
 
-    @property
-    def children(self) -> list[Node]:
-        return [x for x in self.items if not isinstance(x, str)]
 
-    def text(self) -> str:
-        return "\0".join(" ".join(x.split()) for x in self.items if isinstance(x, str) and not x.isspace())
+def _stands_beside(name: str, in_article: bool) -> bool:
+    """Whether a whole name, not only a part of it, says that an element is no part of the article."""
+    first, *others = re.split(r"[_-]+", name)
+    return first in _BESIDE and all(o in _BESIDE or o in _FOLLOWING for o in others) or name in _ABOVE and not in_article
 
 
 def parse(page: str) -> Node:
     """The element tree of a page. Unclosed and stray tags are read as browsers mostly do."""
-    root = Node("html", False)
+    root = Node("html")
     # The open elements. Those beyond ``DEPTH`` hold nothing: the last one within it gets their items.
     line = [root]
     opened = Counter()
@@ -106,63 +107,162 @@ def parse(page: str) -> Node:
                 break
             if line[at].tag in _HOLDS:
                 break
-        aside = tag in _NOT_TEXT or tag == "header" and not any(n.tag in ("article", "main") for n in line)
-        if rest and not aside and ("=" in rest):
+        in_article = opened["article"] > 0 or opened["main"] > 0
+        node = Node(tag, aside="element" if tag in _NOT_TEXT or tag == "header" and not in_article else "")
+        if "=" in rest or "hidden" in rest:
             if "hidden" in rest and re.search(r"\bhidden\b(?!\s*=\s*.?false)", re.sub(r"=\s*(\"[^\"]*\"|'[^']*')", "=", rest)):
-                aside = True
-            for names in _NAMES.findall(rest):
-                aside = aside or not _NOT_TEXT_NAMES.isdisjoint(re.split(r"[\s_-]+", "".join(names).lower()))
-        node = Node(tag, aside and tag not in ("article", "main"))
+                node.aside = "element"
+            for kind, *value in _NAMES.findall(rest):
+                names = "".join(value).lower()
+                if kind.lower() == "class":
+                    node.name = re.sub(r"\d+", "", names)
+                if not node.aside and any(_stands_beside(n, in_article) for n in names.split()):
+                    node.aside = "name"
+        if tag in ("article", "main") and not node.aside:
+            # What holds the article does not stand beside it, whatever its name.
+            for above in line:
+                above.aside = "" if above.aside == "name" else above.aside
         line[min(len(line), DEPTH) - 1].items.append(node)
-        for above in line[:DEPTH]:
-            above.size += 1
-            above.best += 1
         if tag not in _EMPTY and not rest.endswith("/"):
             line.append(node)
             opened[tag] += 1
     return root
 
 
-def align(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest order-preserving match of two trees, and its pairs of nodes.
+def outline(node: Node) -> list:
+    """What a block element holds in page order: texts with single spaces, and (tag, outline) of the blocks within."""
+    found, text = [], []
+
+    def end_text() -> None:
+        if joined := " ".join("".join(text).split()):
+            found.append(joined)
+        text.clear()
+
+    def walk(inner: Node) -> None:
+        for item in inner.items:
+            if isinstance(item, str):
+                text.append(item)
+            elif item.tag == "br":
+                text.append(" ")
+            elif item.aside:
+                if item.tag in _HOLDS:
+                    end_text()
+            elif item.tag in _INLINE:
+                walk(item)
+            else:
+                end_text()
+                found.append((item.tag, outline(item)))
+
+    walk(node)
+    end_text()
+    return found
+
+
+def content(page: str) -> tuple[str, list]:
+    """The layout of a page, and the outline of its articles, else of its main element, else of all of it."""
+    root = parse(page)
+
+    def find(node: Node, tag: str, above: str) -> Iterator[tuple[str, Node]]:
+        for item in node.items:
+            if isinstance(item, Node) and not item.aside:
+                path = f"{above}>{item.tag}.{item.name}"
+                if item.tag == tag:
+                    yield path, item
+                else:
+                    yield from find(item, tag, path)
+
+    regions = list(find(root, "article", "")) or list(find(root, "main", ""))
+    if regions:
+        return regions[0][0], [(node.tag, outline(node)) for _, node in regions]
+    blocks = {f"{x.tag}.{x.name}" for x in root.items if isinstance(x, Node) and not x.aside and x.tag in _HOLDS}
+    return " ".join(sorted(blocks)), outline(root)
+
+
+def texts(items: list, path: str = "") -> Iterator[tuple[bytes, str]]:
+    """Every text of an outline with a key of its place and words."""
+    for item in items:
+        if isinstance(item, str):
+            yield xxhash.xxh3_64_digest(f"{path}\0{item}"), item
+        else:
+            yield from texts(item[1], f"{path}>{item[0]}")
+
+
+def _runs(text: str) -> set[int]:
+    """Hashes of about an eighth of a text's runs of three words, the same ones in every text; one at least."""
+    words = text.encode("utf-8", "replace").split()
+    hashes = {zlib.crc32(b" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))}
+    return {h for h in hashes if h % 8 == 0} | {min(hashes)}
+
+
+def digest(items: list) -> tuple[list, dict[bytes, set[int]]]:
+    """An outline with keys in place of texts, and each key's runs of words."""
+    found = list(texts(items))
+    keys = iter([key for key, _ in found])
+
+    def replace(inner: list) -> list:
+        return [next(keys) if isinstance(x, str) else (x[0], replace(x[1])) for x in inner]
+
+    return replace(items), {key: _runs(text) for key, text in found}
 
-    A constant node of ``one`` counts twice where it finds its text.
+
+def _varies(slot: bytes | tuple) -> bool:
+    return not (slot if isinstance(slot, bytes) else slot[1])
+
+
+def _reduced(items: list, shared: set[bytes]) -> list:
+    """An outline without the texts that are not shared; neighbours of one tag that hold no others are one slot."""
+    found: list = []
+    for item in items:
+        if isinstance(item, bytes):
+            slot = item if item in shared else b""
+        else:
+            inner = _reduced(item[1], shared)
+            slot = (item[0], [] if all(map(_varies, inner)) else inner)
+        if not (found and slot == found[-1] and _varies(slot)):
+            found.append(slot)
+    return found
+
+
+def align(left: list, right: list) -> tuple[int, list[bytes]]:
+    """Simple tree matching of two outlines: the weight of the best match that keeps the order, and the texts it finds on both.
+
+    A matched place weighs 1, and 1 more if it holds the same text.
     """
-    if one.tag != other.tag:
-        return 0, []
-    left, right = one.children, other.children
-    pairs, size = [(one, other)], 1 + (one.constant and one.text() == other.text())
-
-    # Where both lists begin or end alike down to the leaves, no other match can be larger.
-    for end in (0, -1):
-        low = 0
-        while low < min(len(left), len(right)):
-            a, b = (left[low], right[low]) if end == 0 else (left[-1 - low], right[-1 - low])
-            if a.tag != b.tag or a.size != b.size:
-                break
-            more, found = align(a, b)
-            if more < a.best:
-                break
-            size, low = size + more, low + 1
-            pairs += found
-        left, right = (left[low:], right[low:]) if end == 0 else (left[: len(left) - low], right[: len(right) - low])
+
+    def match(a, b) -> tuple[int, list[bytes]]:
+        if isinstance(a, bytes) and isinstance(b, bytes):
+            return (2, [a]) if a and a == b else (1, [])
+        if isinstance(a, bytes) or isinstance(b, bytes) or a[0] != b[0]:
+            return 0, []
+        weight, same = align(a[1], b[1])
+        return weight + 1, same
+
+    weight, same = 0, []
+    # Equal places at both ends belong together in a best match.
+    first = 0
+    while first < min(len(left), len(right)) and left[first] == right[first]:
+        first += 1
+    last = 0
+    while last < min(len(left), len(right)) - first and left[-1 - last] == right[-1 - last]:
+        last += 1
+    for a in left[:first] + left[len(left) - last :]:
+        more, found = match(a, a)
+        weight += more
+        same += found
+    left, right = left[first : len(left) - last], right[first : len(right) - last]
     if not left or not right:
-        return size, pairs
-    if len(left) * len(right) > TABLE:
-        for a, b in zip(left, right):
-            more, found = align(a, b)
-            size += more
-            pairs += found
-        return size, pairs
+        return weight, same
 
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     matched = {}
     for i, a in enumerate(left):
         for j, b in enumerate(right):
-            if a.tag == b.tag:
-                matched[i, j] = align(a, b)
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + matched.get((i, j), (0,))[0])
+            more, found = match(a, b)
+            if found:
+                matched[i, j] = found
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + more)
     i, j = len(left), len(right)
+    weight += best[i][j]
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -170,102 +270,83 @@ def align(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            size += matched[i, j][0]
-            pairs += matched[i, j][1]
-    return size, pairs
+            same += matched.get((i, j), [])
+    return weight, same
 
 
-def induce(pages: list[str]) -> bytes:
-    """The wrapper of a host from some of its pages."""
-    first, *others = [parse(p) for p in pages]
-    votes: dict[int, list[int]] = {}
+def _headings(items: list) -> set[bytes]:
+    """Keys of the texts in main headings."""
+    blocks = [x for x in items if isinstance(x, tuple)]
+    return {key for tag, inner in blocks for key in (filter(lambda x: isinstance(x, bytes), inner) if tag == "h1" else _headings(inner))}
+
+
+def vote(pages: list[tuple[list, dict[bytes, set[int]]]]) -> dict[bytes, list[int]]:
+    """How many pages agree and disagree with the first one on each of its texts that any other has."""
+    (first, first_runs), *others = pages
+    votes: dict[bytes, list[int]] = {}
     compared = 0
-    for other in others:
-        pairs = [(a, b.text()) for a, b in align(first, other)[1] if a.text()]
-        same = sum(len(text) for a, text in pairs if a.text() == text)
-        # Copies of one article say nothing about the template.
-        if 2 * same > sum(len(text) for _, text in pairs):
+    for other, runs in others:
+        one = set().union(*(r for key, r in first_runs.items() if key not in runs))
+        two = set().union(*(r for key, r in runs.items() if key not in first_runs))
+        # Versions of one article have the same main heading, or what differs between them is alike or only added.
+        if 3 * len(one & two) >= min(len(one), len(two)) or _headings(first) & _headings(other):
             continue
         compared += 1
-        for a, text in pairs:
-            votes.setdefault(id(a), []).append(a.text() == text)
-
-    def keep(node: Node) -> bool:
-        """Mark constant nodes and cut off leaves that vary; returns whether anything is left."""
-        node.constant = compared >= 2 and 2 * sum(votes.get(id(node), [])) > compared
-        node.items = [x for x in node.items if (keep(x) if isinstance(x, Node) else node.constant)]
-        node.size = 1 + sum(x.size for x in node.children)
-        node.best = 1 + node.constant + sum(x.best for x in node.children)
-        return node.constant or bool(node.items)
+        shared = first_runs.keys() & runs.keys()
+        if shared:
+            for key in set(align(_reduced(first, shared), _reduced(other, shared))[1]):
+                votes.setdefault(key, [0, 0])[0] += 1
+    for counts in votes.values():
+        counts[1] = compared - counts[0]
+    return votes
 
-    keep(first)
-    return pickle.dumps(first)
 
+def main_text(page: str | None, template: frozenset[bytes] = frozenset()) -> str:
+    """The page's blocks of article text, each with single spaces, joined by one space, without those of the template."""
+    return " ".join(text for key, text in texts(content(page)[1]) if key not in template) if page else ""
 
-@lru_cache(maxsize=256)
-def _wrapper(stored_tree: bytes) -> Node:
-    return pickle.loads(stored_tree)
 
+def host_templates(pages: DataFrame) -> DataFrame:
+    """The template of each host as (host, template), keys of constant texts, from all its pages (host, html)."""
 
-def main_text(page: str | None, wrapper: bytes | None = None) -> str:
-    """The page's blocks of article text, each with single spaces, joined by one space."""
-    if not page:
-        return ""
-    root = parse(page)
-    template = set()
-    if wrapper is not None and (tree := _wrapper(wrapper)).items:
-        template = {id(b) for a, b in align(tree, root)[1] if a.constant and a.text() == b.text()}
+    def outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for host, page in zip(batch["host"], batch["html"]):
+                layout, items = content(page)
+                tree, runs = digest(items)
+                rows.append((host, xxhash.xxh3_64_digest(layout), xxhash.xxh3_64_intdigest(b"".join(runs)) >> 1, pickle.dumps((tree, runs))))
+            yield pd.DataFrame(rows, columns=["host", "layout", "hash", "tree"])
 
-    def find(node: Node, tags: tuple[str, ...]) -> list[Node]:
-        if node.tag in tags and not node.aside:
-            return [node]
-        return [x for child in node.children if not child.aside for x in find(child, tags)]
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        votes = vote([pickle.loads(tree) for tree in block.sort_values("hash")["tree"]])
+        return pd.DataFrame([(block["host"].iloc[0], key, *counts) for key, counts in votes.items()], columns=["host", "key", "agree", "differ"])
 
-    blocks: list[str] = [""]
-
-    def walk(node: Node) -> None:
-        for item in node.items:
-            if isinstance(item, str):
-                if id(node) not in template:
-                    blocks[-1] += item
-            elif item.aside:
-                continue
-            elif item.tag == "br":
-                blocks[-1] += " "
-            elif item.tag in _INLINE:
-                walk(item)
-            else:
-                blocks.append("")
-                walk(item)
-                blocks.append("")
-
-    for region in find(root, ("article",)) or find(root, ("main",)) or [root]:
-        blocks.append("")
-        walk(region)
-    return " ".join(" ".join(b.split()) for b in blocks if b and not b.isspace())
+    trees = stored(pages.where("length(html) > 0").mapInPandas(outlines, "host string, layout binary, hash long, tree binary"), "page-outlines")
+    sizes = trees.groupBy("host", "layout").agg(F.greatest(F.lit(1), F.expr(f"approx_count_distinct(hash) div {BLOCK}")).alias("blocks"))
+    # Pages with equal contents count once.
+    blocks = trees.dropDuplicates(["host", "layout", "hash"]).join(sizes, ["host", "layout"]).withColumn("block", F.expr("hash % blocks"))
+    votes = blocks.groupBy("host", "layout", "block").applyInPandas(count, "host string, key binary, agree long, differ long")
+    constant = votes.groupBy("host", "key").agg(F.sum("agree").alias("agree"), F.sum("differ").alias("differ"))
+    return constant.where((F.col("agree") >= AGREEING) & (F.col("agree") >= 3 * F.col("differ"))).groupBy("host").agg(F.collect_list("key").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", to: str = "text") -> DataFrame:
     """Add the main text of every page as column ``to``: the article without what surrounds it.
 
-    Wrappers are learned from up to five different pages of each host; hosts with fewer than three
-    are read by their elements and names alone. Pages without a host share one. A null or empty page
-    has an empty text. Nothing else is dropped or cut. A column ``to`` that exists is replaced.
+    A text is template if at least three pages of a host agree with another one on it, and three times as many as
+    disagree; hosts with fewer than four different articles are read by their elements and names alone. Pages without
+    a host share one. A null or empty page has an empty text. Nothing else is dropped or cut. A column ``to`` that
+    exists is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]*)", 1))
-    source = pages.select(host.alias("host"), F.col(html_col).alias("html")).where("length(html) > 0").withColumn("hash", F.xxhash64("html"))
-    chosen = source.groupBy("host", F.pmod("hash", F.lit(EXAMPLES)).alias("turn")).agg(F.min("hash").alias("hash")).drop("turn")
-    examples = source.join(chosen, ["host", "hash"], "left_semi").groupBy("host", "hash").agg(F.first("html").alias("html"))
-
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [induce(rows.sort_values("hash")["html"].tolist())]})
-
-    wrappers = stored(examples.groupBy("host").applyInPandas(learn, "host string, wrapper binary"), "page-wrappers")
+    templates = stored(host_templates(pages.select(host.alias("host"), F.col(html_col).alias("html"))), "page-templates")
 
     @F.pandas_udf(T.StringType())
-    def text(page: pd.Series, wrapper: pd.Series) -> pd.Series:
-        return pd.Series([main_text(p, w) for p, w in zip(page, wrapper)], index=page.index, dtype=object)
+    def text(page: pd.Series, template: pd.Series) -> pd.Series:
+        found = [main_text(p, frozenset(t) if t is not None else frozenset()) for p, t in zip(page, template)]
+        return pd.Series(found, index=page.index, dtype=object)
 
     others = [c for c in pages.columns if c != to]
     placed = pages.select(F.struct(*others).alias("row"), F.col(html_col).alias("html"), host.alias("host"))
-    return placed.join(wrappers, "host", "left").select("row.*", text("html", "wrapper").alias(to))
+    return placed.join(templates, "host", "left").select("row.*", text("html", "template").alias(to))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tarmac.llm.page_text import align, extract_main_text, main_text, parse
+from tarmac.llm.page_text import align, content, digest, extract_main_text, main_text
 
 
 def made_up_pages() -> list[tuple]:
@@ -33,9 +33,63 @@ def test_made_up_hosts(spark):
         assert r.text == r.expected
 
 
+def keyed(page: str) -> list:
+    return digest(content(page)[1])[0]
+
+
 def test_alignment_is_the_largest_match():
-    one, other = parse("<div><p>a</p><ul><li>x</ul><p>b</p></div>"), parse("<div><ul><li>x<li>y</ul><p>b</p><hr></div>")
-    assert align(one, other)[0] == 5
+    one, other = keyed("<div><p>a</p><ul><li>x</ul><p>b</p></div>"), keyed("<div><ul><li>x<li>y</ul><p>b</p><hr></div>")
+    weight, same = align(one, other)
+    assert (weight, len(same)) == (8, 2)
+
+
+def test_alignment_against_all_matches():
+    rng = random.Random(3)
+
+    def tree(depth: int) -> list:
+        return [rng.choice([b"x", b"y", b""]) if depth == 0 or rng.random() < 0.4 else (rng.choice("pq"), tree(depth - 1)) for _ in range(rng.randrange(5))]
+
+    def heaviest(left: list, right: list) -> int:
+        if not left or not right:
+            return 0
+        a, b = left[0], right[0]
+        both = 0
+        if isinstance(a, bytes) and isinstance(b, bytes):
+            both = 1 + (a == b != b"")
+        elif isinstance(a, tuple) and isinstance(b, tuple) and a[0] == b[0]:
+            both = 1 + heaviest(a[1], b[1])
+        return max(heaviest(left[1:], right), heaviest(left, right[1:]), both + heaviest(left[1:], right[1:]) if both else 0)
+
+    for _ in range(300):
+        one, other = tree(2), tree(2)
+        assert align(one, other)[0] == heaviest(one, other)
+
+
+def test_fixed_notice_of_short_articles(spark):
+    """The notice is longer than the articles, has no telling name, and half of the pages are copies of one article."""
+    rng = random.Random(9)
+    words = lambda n: " ".join(f"w{rng.randrange(999)}" for _ in range(n))
+    notice, copied = words(60), words(30)
+    rows = []
+    for i in range(80):
+        body = copied + f" v{i}" if i % 2 else words(12)
+        layout = "<div class='wide'><article>" if i % 3 else "<article>"
+        rows.append((i, "https://short.example.com/", f"{layout}<p>{body}</p><p>more {i}</p><p>{notice}</p></article>", f"{body} more {i}"))
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, expected string")).collect()
+    assert len(got) == 80 and all(r.text == r.expected for r in got)
+
+
+def test_copies_of_one_article_stay(spark):
+    rows = [(i, "https://copies.example.com/", f"<article><h1>same</h1><p>{'one two three ' * 9}</p><p>copy {i}</p></article>") for i in range(40)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"same {'one two three ' * 9}copy {i}" for i in range(40)}
+
+
+def test_names_count_as_a_whole():
+    assert main_text("<div class='content has-sidebar'><article><p>text</p></article></div>") == "text"
+    parts = "<h2 class='section-header'>a</h2><div id='related-work'>b</div><p class='market-share'>c</p><figure><table><tr><td>d</table><figcaption>e</figcaption></figure>"
+    assert main_text(f"<article>{parts}<div class='comment-list'>x</div><div class='big ad'>y</div></article>") == "a b c d e"
+    assert main_text("<div class='notice'><article>text</article></div><div class='notice'>x</div>") == "text"
 
 
 def test_text_after_deep_elements_stays():
