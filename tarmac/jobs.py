@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarmac import schema as S
 from tarmac.operators import causes, change_points, dashboards, delays, disruption, effects, knock_on, lookups, network, patterns, profile, quality, reports, sampling, stats, text_reports
 from tarmac.operators.cleaning import drop_unattributed
-from tarmac.plans import current, delay_summaries, exports, flight_table, models, publishing
+from tarmac.plans import corrections, current, delay_summaries, exports, flight_table, models, publishing
 from tarmac.session import checkpoint_root, job_dir
 from tarmac.sources.csv_io import read_report, union_extracts, write_report
 from tarmac.sources.extracts import parse_extract_lines as _parse_lines
@@ -28,7 +28,7 @@ from tarmac.sources.extracts import positional_extract_fields as _positional
 from tarmac.sources.lookups import clean_airport_lookup as _clean_airports
 from tarmac.sources.lookups import clean_carrier_lookup as _clean_carriers
 from tarmac.sources.tables import read_table, table_path
-from tarmac.streaming import ingest, running
+from tarmac.streaming import ingest, running, turnarounds
 
 FLIGHT_COLUMNS = [f.name for f in S.FLIGHTS.fields]
 
@@ -476,6 +476,11 @@ def build_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary(spark, folder).select(report.columns)
 
 
+def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure of the monthly delay report that a later load month changed; the current report is stored beside them."""
+    return corrections.add_deliveries(spark, flights(spark, tables_dir), job_dir(spark, "report_corrections", tables_dir))
+
+
 def airport_daily_disruption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which an airport's disrupted departures stood out from its four weeks before."""
     return disruption.airport_daily_disruption(current.latest_per_flight(flights(spark, tables_dir)))
@@ -594,3 +599,8 @@ def stream_current_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "stream_current_flights", tables_dir)
     table = running.run_current_flights(spark, table_path(tables_dir, "ontime_flights"), folder)
     return table.select("flight_id", "loaded_at", "extract_file", "dep_delay", "arr_delay", "carrier_delay", "cancelled")
+
+
+def stream_turnarounds_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_dir(spark, "stream_turnarounds_at_risk", tables_dir)
+    return turnarounds.run_turnaround_warnings(spark, table_path(tables_dir, "ontime_flights"), folder)

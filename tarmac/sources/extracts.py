@@ -140,22 +140,23 @@ def classify_lines(lines: DataFrame, headers: DataFrame, columns: list[str]) ->
     return joined.withColumn("kind", kind)
 
 
-def parse_classified(classified: DataFrame, columns: list[str], width: int) -> ParsedExtract:
+def parse_classified(classified: DataFrame, columns: list[str], width: int, keep: list[str] | None = None) -> ParsedExtract:
     """Typed rows of the data lines and the quarantine of short and orphan lines.
 
     Each line is split once and its fields are put in the order of ``columns``, whatever its header's order.
+    Columns of ``classified`` named in ``keep`` follow in both.
     """
     data = classified.filter(F.col("kind") == "data").withColumn("_p", _csv_struct(F.col("text"), width))
     data = data.withColumn("_fields", F.array(*[F.col(f"_p._c{i}") for i in range(width)]))
     data = data.withColumn("_values", F.transform("positions", lambda at: F.get("_fields", at - 1)))
     out = [F.col("line_id"), F.col("extract_file")]
     out += [typed_value(F.get("_values", i), name).alias(name) for i, name in enumerate(columns)]
-    rows = data.select(*out)
+    rows = data.select(*out, *(keep or []))
     reason = F.when(F.col("kind") == "short", F.lit("fewer fields than the header")).otherwise(
         F.lit("no header for this line")
     )
     quarantine = classified.filter(F.col("kind").isin("short", "orphan")).select(
-        "line_id", "extract_file", "line_no", F.col("text").alias("line"), F.col("kind").alias("reason_code"), reason.alias("reason")
+        "line_id", "extract_file", "line_no", F.col("text").alias("line"), F.col("kind").alias("reason_code"), reason.alias("reason"), *(keep or [])
     )
     return ParsedExtract(rows=rows, quarantine=quarantine, columns=columns)
 

@@ -6,9 +6,9 @@ import pytest
 
 from tarmac import jobs
 from tarmac.operators import causes, dashboards, delays, disruption, lookups, profile, quality, reports, sampling, stats
-from tarmac.plans import current, exports, flight_table, publishing
+from tarmac.plans import corrections, current, exports, flight_table, publishing
 from tarmac.sources import extracts
-from tarmac.streaming import running
+from tarmac.streaming import running, turnarounds
 
 from comparison import assert_same_rows, duckdb_over
 
@@ -85,6 +85,8 @@ CHECKED = {
     "stream_carrier_arrival_ratio": delays.AVG_ARR_DELAY_BY_CARRIER_SQL,
     "stream_daily_load_volume": running.DAILY_LOAD_VOLUME_SQL,
     "stream_current_flights": current.CURRENT_FLIGHTS_SQL,
+    "report_corrections": corrections.REPORT_CORRECTIONS_SQL,
+    "stream_turnarounds_at_risk": turnarounds.TURNAROUNDS_AT_RISK_SQL,
 }
 
 # Fits and correlations are sums of products; they agree to about 1e-7 relative.

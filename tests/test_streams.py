@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import causes, delays
+from tarmac.schema import EXTRACT_LINES
 from tarmac.sources.extracts import parse_extract_lines
-from tarmac.streaming import ingest, running
+from tarmac.streaming import ingest, running, turnarounds
 
 
 def _rows(df):
@@ -76,3 +77,39 @@ def test_extract_ingest_equals_batch_parse(spark, odd):
     cols = ["line_id", "extract_file", "year", "month", "op_unique_carrier", "dep_delay", "arr_delay", "carrier_delay"]
     assert stored.count() == stored.select("line_id").distinct().count()
     assert _rows(stored.select(*cols)) == _rows(batch.select(*cols))
+
+
+def test_ingest_of_a_file_delivered_twice_with_other_columns(spark):
+    """Made-up lines: the second delivery's header arrives last, with another column order and a new column."""
+    root = tempfile.mkdtemp(prefix="tarmac-twice-")
+    first = ["YEAR,MONTH,ARR_DELAY", "2019,1,5", "2019,1,6"]
+    second = ["MONTH,ARR_DELAY,YEAR,GATE", "1,7,2019,B4", "1,8,2019"]
+    rows = [(10 * d + i, "2019/january_2019.csv", i + 1, line) for d, part in enumerate((first, second)) for i, line in enumerate(part)]
+    for ids in ((0, 1, 11), (2, 12), (10,)):
+        spark.createDataFrame([r for r in rows if r[0] in ids], EXTRACT_LINES).coalesce(1).write.mode("append").parquet(f"{root}/incoming")
+        stored = ingest.run_extract_ingest(spark, f"{root}/incoming", f"{root}/state")
+    batch = parse_extract_lines(spark.createDataFrame(rows, EXTRACT_LINES))
+    assert stored.columns == batch.rows.columns
+    assert _rows(stored.fillna("")) == _rows(batch.rows.fillna("")) and stored.count() == 3
+    assert [r.line_id for r in ingest.read_ingested(spark, f"{root}/state", "quarantine").collect()] == [12]
+
+
+def test_warnings_are_withdrawn_by_later_deliveries(spark, odd):
+    root = tempfile.mkdtemp(prefix="tarmac-turnarounds-")
+    source = f"{root}/incoming"
+    schema = spark.read.parquet(f"{odd}/ontime_flights.parquet").schema
+
+    def deliver(*flights):
+        made_up = spark.createDataFrame(flights, "flight_id long, tail_num string, origin_airport_id int, dest_airport_id int, crs_dep_time int, crs_arr_time int, arr_delay double, loaded string")
+        fixed = {"year": 2019, "month": 5, "day_of_month": 31, "cancelled": 0.0}
+        made_up = made_up.withColumns({**{k: F.lit(v) for k, v in fixed.items()}, "loaded_at": F.to_timestamp("loaded")})
+        row = [(F.col(f.name) if f.name in made_up.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+        made_up.select(*row).coalesce(1).write.mode("append").parquet(source)
+        found = turnarounds.run_turnaround_warnings(spark, source, f"{root}/state")
+        return sorted((r.arriving_flight_id, r.departing_flight_id, r.ground_minutes) for r in found.collect())
+
+    assert deliver((2, "N1", 7, 8, 2400, 130, 0.0, "2019-06-01")) == []
+    assert deliver((1, "N1", 6, 7, 2200, 2310, 25.0, "2019-06-01"), (3, "N2", 6, 7, 2200, 2310, 90.0, "2019-06-01")) == [(1, 2, 25.0)]
+    # The departure is given to another aircraft, which is late as well.
+    assert deliver((2, "N2", 7, 8, 2400, 130, 0.0, "2019-06-02")) == [(3, 2, -40.0)]
+    assert deliver((3, "N2", 6, 7, 2200, 2310, 3.0, "2019-06-03")) == []
