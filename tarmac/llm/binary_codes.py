@@ -59,6 +59,14 @@ def learn_rotation(sample: np.ndarray, seed: int = 1) -> tuple[np.ndarray, np.nd
     return mean, np.concatenate(projections, axis=1)[:, :CODE_BITS]
 
 
+def _fitted(units: pd.Series, size: int) -> np.ndarray:
+    """The vectors as rows of ``size`` entries: shorter ones filled with zeros, longer ones folded and scaled back."""
+    if all(len(u) == size for u in units):
+        return np.stack(units.to_list())
+    folded = np.stack([np.pad(u, (0, -len(u) % size)).reshape(-1, size).sum(axis=0) for u in units])
+    return folded / np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-12)
+
+
 def _chunk(code: Column, table: int) -> Column:
     first, width = CHUNKS[table]
     return F.shiftrightunsigned(code, first).bitwiseAND(F.lit((1 << width) - 1))
@@ -91,8 +99,8 @@ def linked_vectors(
 
     Returns one row per input row: the id, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id reachable over links, its own included) and ``kept`` (it is that id). A null label and
-    vectors that are null, empty, zero or hold a null or non-finite value link with nothing; so do
-    vectors of another length than the most common one. Equal vectors are one entry of the tables,
+    vectors that are null, empty, zero or hold a null or non-finite value link with nothing. Vectors link
+    with others of their length; the rotation is learned on the most common one. Equal vectors are one entry of the tables,
     however many there are; repeated rows count as separate vectors. A row without an id takes no
     part and is kept, with a null component. Other columns are ignored.
     """
@@ -101,17 +109,17 @@ def linked_vectors(
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     usable = rows.where("id is not null and label is not null").where(finite).withColumn("length", length).where("length > 0")
     common = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = usable.where(F.size("vector") == (common.size if common else 0))
+    size = common["size"] if common else 1
 
     entries = usable.groupBy("label", "vector").agg(F.min("id").alias("entry"), F.count("*").alias("copies"), F.first("length").alias("length"))
     unit = F.transform("vector", lambda x: x / F.col("length"))
-    sample = usable.select("vector", "length").distinct().orderBy(F.xxhash64("vector")).limit(SAMPLE).select(unit.alias("unit"))
+    sample = usable.where(F.size("vector") == size).select("vector", "length").distinct().orderBy(F.xxhash64("vector")).limit(SAMPLE).select(unit.alias("unit"))
     sample = np.array(sample.toPandas()["unit"].tolist(), dtype=float)
-    mean, projection = learn_rotation(sample) if len(sample) else (np.zeros(1), np.zeros((1, CODE_BITS)))
+    mean, projection = learn_rotation(sample) if len(sample) else (np.zeros(size), np.zeros((size, CODE_BITS)))
 
     @F.pandas_udf(T.LongType())
     def code(units: pd.Series) -> pd.Series:
-        bits = (np.stack(units.to_list()) - mean) @ projection >= 0
+        bits = (_fitted(units, size) - mean) @ projection >= 0
         return pd.Series(np.packbits(bits, axis=1, bitorder="little").view("<i8")[:, 0], index=units.index)
 
     entries = stored(entries.select("label", "vector", "entry", "copies", unit.alias("unit")).withColumn("code", code("unit")), "vector-codes")
@@ -123,6 +131,7 @@ def linked_vectors(
 
     of = lambda name: entries.select(F.col("entry").alias(name), F.col("unit").alias(f"{name}_unit"), F.col("copies").alias(f"{name}_copies"))
     product = F.aggregate(F.zip_with("one_unit", "other_unit", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    # Vectors of different lengths have a null product.
     links = pairs.join(of("one"), "one").join(of("other"), "other").where(product >= cosine)
     links = stored(links.select("one", "other", "one_copies", "other_copies"), "vector-links")
 

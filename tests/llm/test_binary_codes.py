@@ -50,6 +50,16 @@ def test_recall_beside_a_large_group_of_copies(spark):
     assert 0.95 * links <= sum(r.n_links % 3_000 for r in got) <= links
 
 
+def test_vectors_of_rarer_lengths(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.standard_normal(16).tolist(), 1, None) for i in range(50)]
+    for at, size in ((100, 5), (200, 40), (300, 16)):
+        one = rng.standard_normal(size)
+        rows += [(at, one.tolist(), 1, None), (at + 1, one.tolist(), 1, None), (at + 2, (one * 1.001 + 0.001).tolist(), 1, None)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[at + i] == (2, at) for at in (100, 200, 300) for i in range(3))
+
+
 def test_odd_vectors(spark):
     one, nan, inf = [1.0, 2.0], float("nan"), float("inf")
     vectors = [(5, one, 1), (3, one, 1), (3, one, 1), (4, [2.0, 4.0], 1), (6, one, None), (7, one, 2), (8, None, 1), (9, [0.0, 0.0], 1)]
