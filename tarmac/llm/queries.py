@@ -38,7 +38,7 @@ def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to seekable token files, read them back, and return each document's place and checksum."""
     folder = new_folder(spark, "token-files")
-    write_token_files(_table(spark, tables_dir, "documents"), folder, END_OF_DOCUMENT)
+    write_token_files(_table(spark, tables_dir, "documents"), folder, END_OF_DOCUMENT, special_tokens=True)
     return read_token_files(spark, folder).select(
         "doc_id", "start", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
     )

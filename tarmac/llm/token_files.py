@@ -41,7 +41,9 @@ _ENTRY = np.dtype([("compressed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")]
 NO_ID = -(1 << 63)
 
 # Encoded pieces of text kept between batches; beyond it the store starts anew, which changes no result.
+# Longer pieces hardly come again and are not kept, so the store has a size limit as well.
 KEPT_PIECES = 1_200_000
+KEPT_LETTERS = 50
 
 # Where the tokenizer always splits: after the letters of a word, and before white space that follows
 # other characters. Pieces between such places are encoded on their own, each distinct one once.
@@ -56,30 +58,34 @@ def default_tokenizer() -> str:
 class TokenCoder:
     """Token ids of whole texts as bytes."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [[t] if _OTHER_SPACE(t) else _PIECES(t) for t in texts]
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
-        new = list({piece for pieces in split for piece in pieces if piece not in self.known})
+        known = self.known
+        new = list({piece for pieces in split for piece in pieces if piece not in known})
         for start in range(0, len(new), 50_000):
             some = new[start : start + 50_000]
             for piece, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
-        known = self.known
-        return [b"".join([known[p] for p in pieces]) for pieces in split]
+                known[piece] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
+        joined = [b"".join([known[p] for p in pieces]) for pieces in split]
+        for piece in new:
+            if len(piece) > KEPT_LETTERS:
+                del known[piece]
+        return joined
 
 
 @lru_cache(maxsize=2)
-def coder(path: str) -> TokenCoder:
+def coder(path: str, special_tokens: bool = False) -> TokenCoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TokenCoder(path)
+    return TokenCoder(path, special_tokens)
 
 
 def _open_folder(uri: str):
@@ -90,13 +96,19 @@ def _open_folder(uri: str):
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None
+    docs: DataFrame,
+    folder: str,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tokenizer: str | None = None,
+    special_tokens: bool = False,
 ) -> None:
     """Encode whole texts, append ``end_id`` to each, and write them to ``folder`` in ascending id order.
 
     A null text counts as empty. Rows with equal ids stay next to each other, ordered by text; rows
-    without an id come first. Special tokens' strings in a text are ordinary text. ``folder`` must be new and shared
-    by all executors.
+    without an id come first. Special tokens' strings in a text are ordinary text, or with ``special_tokens`` the
+    ids of these tokens. ``folder`` must be new and shared by all executors.
     """
     tokenizer = tokenizer or default_tokenizer()
 
@@ -115,7 +127,7 @@ def write_token_files(
                 out = system.open_output_stream(f"{path}/{name}", compression=None)
             ids.append(batch.column(0).fill_null(NO_ID).to_numpy())
             for start in range(0, batch.num_rows, 500):
-                for encoded in coder(tokenizer).encode([t or "" for t in batch.column(1).slice(start, 500).to_pylist()]):
+                for encoded in coder(tokenizer, special_tokens).encode([t or "" for t in batch.column(1).slice(start, 500).to_pylist()]):
                     encoded += end
                     frame = compressor.compress(encoded)
                     out.write(frame)

@@ -11,7 +11,7 @@ import zstandard
 from pyarrow import fs
 from tokenizers import Tokenizer
 
-from tarmac.llm.token_files import coder, default_tokenizer, read_frames, read_token_files, write_token_files
+from tarmac.llm.token_files import KEPT_LETTERS, TokenCoder, coder, default_tokenizer, read_frames, read_token_files, write_token_files
 
 
 def odd_texts() -> list[str | None]:
@@ -66,3 +66,14 @@ def test_no_documents(spark):
     folder = tempfile.mkdtemp(prefix="token-files-") + "/none"
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), folder, end_id=2)
     assert read_token_files(spark, folder).count() == 0
+
+
+def test_special_tokens_and_long_pieces():
+    """Made-up texts around a special token's string, as the library reads them by default; long pieces are not kept."""
+    rng = random.Random(2)
+    parts = ["<|endoftext|>", " ", "  ", "\n", "word", ",", "|", "<", "é", "'s", "12", "\u00a0", "x" * 60]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3_000)]
+    special, library = TokenCoder(default_tokenizer(), special_tokens=True), Tokenizer.from_file(default_tokenizer())
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [list(memoryview(e).cast("I")) for e in special.encode(texts)] == expected
+    assert max(map(len, special.known)) <= KEPT_LETTERS
