@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from tarmac.llm import binary_codes
 from tarmac.llm.binary_codes import linked_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, links string"
@@ -36,6 +37,21 @@ def test_recall_and_no_false_links(spark, brute):
         assert sum(r.component_id == group[r.vec_id] for r in got) >= 0.95 * len(rows)
 
 
+def test_chance_meetings_end_where_they_are_found(spark, monkeypatch):
+    """Of the pairs of unlike vectors that meet in the tables, hardly any is left to be written down with its vectors."""
+    tables = {}
+
+    def kept(df, job, keep=binary_codes.stored):
+        return tables.setdefault(job, keep(df, job))
+
+    monkeypatch.setattr(binary_codes, "stored", kept)
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist(), 1, None) for i, v in enumerate(rng.standard_normal((2_000, 64)))]
+    assert linked_vectors(spark.createDataFrame(rows, SCHEMA)).where("n_links > 0").isEmpty()
+    near, met = (binary_codes.near_pairs(tables["vector-codes"], cosine).count() for cosine in (0.93, -1.0))
+    assert near < met / 100 > 50
+
+
 def test_recall_beside_a_large_group_of_copies(spark):
     """Most rows are copies of one vector; the links between the 300 vectors near it are still found."""
     rng = np.random.default_rng(6)
