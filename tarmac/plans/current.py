@@ -20,6 +20,9 @@ from tarmac.sources.tables import conform
 
 LOAD_YEAR = "load_year"
 
+# Places that the hashes of repeated keys are kept in, which bounds what is broadcast.
+PLACES = 1 << 22
+
 
 def latest_per_flight(
     df: DataFrame, key: str = "flight_id", order: str = "loaded_at", within: list[str] | None = None
@@ -34,13 +37,29 @@ def latest_per_flight(
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def split_repeated(df: DataFrame, key: list[str], known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` surely occurs once, and all others.
+
+    Few flight records are delivered again, so only these need to be shuffled as whole rows. Hashes of the keys are counted,
+    and those that repeat, or are also in ``known``, are broadcast by place. A row that only shares a place with them is among
+    the others too. Null keys count as equal.
+    """
+    hashed = lambda rows: rows.select(F.xxhash64(*key).alias("_hash"))
+    hashes = hashed(df) if known is None else hashed(df).unionByName(hashed(known))
+    place = lambda hashed_key: F.pmod(hashed_key, F.lit(PLACES)).alias("_place")
+    repeated = F.broadcast(hashes.groupBy("_hash").count().where("count > 1").select(place(F.col("_hash"))).distinct())
+    placed = df.select("*", place(F.xxhash64(*key)))
+    return tuple(placed.join(repeated, "_place", how).select(*df.columns) for how in ("left_anti", "left_semi"))
+
+
 def dedupe_repeated_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row, comparing every column (nulls equal).
 
-    A hash aggregate with a map-side partial step, so even a row copied millions of times reaches
-    the shuffle at most once per task.
+    Only rows that may have a copy are compared, by a hash aggregate with a map-side partial step, so even a row
+    copied millions of times reaches the shuffle at most once per task.
     """
-    return df.dropDuplicates()
+    single, others = split_repeated(df, df.columns)
+    return single.unionByName(others.dropDuplicates())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -203,3 +203,13 @@ def test_month_load_job_reruns_to_the_same_month(spark, sf001):
     year, month = flight_table.latest_period(flights)
     expected = flight_table.clean_flights(flights.filter((F.col("year") == year) & (F.col("month") == month)))
     assert first == _rows(expected)
+
+
+def test_only_repeated_keys_are_set_apart(spark):
+    """Records delivered once need not be compared with others; copies, null keys that repeat and known ones must be."""
+    rows = spark.createDataFrame([(i, "x") for i in range(1_000)] + [(5, "y"), (None, "x"), (None, "y")], "id long, text string")
+    known = spark.createDataFrame([(7,)], "id long")
+    single, others = current.split_repeated(rows, ["id"], known)
+    kept, apart = ({(r.id, r.text) for r in part.collect()} for part in (single, others))
+    assert apart >= {(5, "x"), (5, "y"), (None, "x"), (None, "y"), (7, "x")}
+    assert len(kept) + len(apart) == 1_003 and len(apart) < 20
