@@ -76,13 +76,17 @@ def add_versions(spark: SparkSession, batch: DataFrame, table: str) -> None:
     Batches are added one after another; columns that flight records do not have are left out.
     """
     declared = [f.name for f in FLIGHTS.fields]
+    version = ["flight_id", "loaded_at"]
     batch = conform(batch, FLIGHTS).select(*declared, F.year(utc_date("loaded_at")).alias(LOAD_YEAR))
-    fresh = latest_per_flight(batch, key="loaded_at", within=["flight_id"])
+    known = None
     if path_exists(spark, table):
         years = [r[0] for r in batch.select(LOAD_YEAR).distinct().collect()]
-        known = read_versions(spark, table).where(F.col(LOAD_YEAR).isin(years)).select("flight_id", "loaded_at")
-        fresh = fresh.join(known, ["flight_id", "loaded_at"], "left_anti").select(*declared, LOAD_YEAR)
-    fresh.write.mode("append").partitionBy(LOAD_YEAR).parquet(table)
+        known = read_versions(spark, table).where(F.col(LOAD_YEAR).isin(years)).select(*version)
+    fresh, others = split_repeated(batch, version, known)
+    others = latest_per_flight(others, key="loaded_at", within=["flight_id"])
+    if known is not None:
+        others = others.join(known, version, "left_anti")
+    fresh.unionByName(others).write.mode("append").partitionBy(LOAD_YEAR).parquet(table)
 
 
 def read_versions(spark: SparkSession, table: str) -> DataFrame:
