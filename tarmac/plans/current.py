@@ -100,7 +100,8 @@ def _ddl() -> str:
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The latest version of each flight."""
-    return latest_per_flight(read_versions(spark, table)).drop(LOAD_YEAR)
+    single, others = split_repeated(read_versions(spark, table).drop(LOAD_YEAR), ["flight_id"])
+    return single.unionByName(latest_per_flight(others))
 
 
 def revision_history(versions: DataFrame, as_of: datetime | None = None) -> DataFrame:
