@@ -29,6 +29,10 @@ _CSV_COMMON = {
 }
 
 
+# A file whose fields may hold line breaks is read by one task, so large tables are written as several files.
+RECORDS_PER_FILE = 500_000
+
+
 def _typed_from_text(df: DataFrame, declared: T.StructType) -> DataFrame:
     """Cast text columns to the declared types: ``930.0`` reads as 930 in a column of whole numbers,
     ``NaN``, unreadable numbers and empty text are null; undeclared columns stay text."""
@@ -127,9 +131,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_b
     """Write header-bearing UTF-8 CSV: no index column, no byte-order mark, quotes doubled.
 
     Nulls are empty fields; an empty string is written as ``""`` so it reads back as itself. With ``partition_by``
-    there is a folder for each value of these columns.
+    there is a folder for each value of these columns. No file has more than ``RECORDS_PER_FILE`` records.
     """
-    writer = df.write.options(**_CSV_COMMON).option("header", "true").option("quoteAll", "false").mode(mode)
+    writer = df.write.options(**_CSV_COMMON).options(header="true", quoteAll="false", maxRecordsPerFile=RECORDS_PER_FILE).mode(mode)
     writer.partitionBy(*(partition_by or [])).csv(path)
 
 

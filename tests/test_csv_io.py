@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.sources import csv_io
 from tarmac.operators import delays
 from tarmac.operators.cleaning import drop_short_rows
 from tarmac.operators.sampling import sort_by_key
@@ -155,3 +156,13 @@ def test_files_of_several_layouts_are_read_in_one_pass(spark):
     ]
     scans = df._jdf.queryExecution().executedPlan().toString().count("FileScan csv")
     assert scans == 1
+
+
+def test_large_tables_are_written_as_several_files(spark, tmp_path, monkeypatch):
+    """A file is read by one task, so its records are bounded; every file has the header."""
+    monkeypatch.setattr(csv_io, "RECORDS_PER_FILE", 40)
+    rows = spark.range(100).coalesce(1).selectExpr("id", "concat('line\n', id) AS text")
+    csv_io.write_csv(rows, f"{tmp_path}/out")
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    back = csv_io.read_csv(spark, f"{tmp_path}/out", rows.schema)
+    assert sorted(back.collect()) == sorted(rows.collect())
