@@ -47,3 +47,14 @@ def test_without_both_labels(spark):
     for labelled in (docs, docs.limit(0)):
         assert [r.is_toxic for r in score_toxicity(docs, train_toxicity(docs, labelled)).collect()] == [False, False]
     assert score_toxicity(docs.limit(0), train_toxicity(docs, docs)).count() == 0
+
+
+def test_learns_from_every_labelled_text(spark):
+    """Each of 3,000 made-up marker words is in a few texts only, so a part of the texts would not show them all."""
+    rng = random.Random(3)
+    text = lambda marker: " ".join([*(f"w{rng.randrange(500)}" for _ in range(5)), marker])
+    rows = [(i, text(f"bad{i % 3_000}" if i % 2 else f"good{i % 3_000}"), "a", i % 2) for i in range(16_000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = train_toxicity(labelled.drop("toxic"), labelled.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(text(f"bad{i}"), "a") for i in range(1, 3_000, 2)], "text string, lang string")
+    assert score_toxicity(new, model).where("is_toxic").count() >= 0.98 * new.count()
