@@ -20,8 +20,9 @@ from tarmac.sources.tables import conform
 
 LOAD_YEAR = "load_year"
 
-# Places that the hashes of repeated keys are kept in, which bounds what is broadcast.
-PLACES = 1 << 22
+# Places that the hashes of repeated keys are kept in, which bounds what is broadcast. They are many more than the
+# repeated keys of a hundred million records, or rows that only share a place would be shuffled in growing numbers.
+PLACES = 1 << 26
 
 
 def latest_per_flight(

@@ -213,3 +213,11 @@ def test_only_repeated_keys_are_set_apart(spark):
     kept, apart = ({(r.id, r.text) for r in part.collect()} for part in (single, others))
     assert apart >= {(5, "x"), (5, "y"), (None, "x"), (None, "y"), (7, "x")}
     assert len(kept) + len(apart) == 1_003 and len(apart) < 20
+
+
+def test_rows_with_unrelated_keys_stay_single_in_large_tables(spark):
+    """300,000 of 2,000,000 keys repeat; few other rows may be taken for repeated ones."""
+    rows = spark.range(2_000_000).unionByName(spark.range(300_000))
+    single, others = current.split_repeated(rows, ["id"])
+    assert 600_000 <= others.count() <= 620_000
+    assert single.where("id < 300000").isEmpty()
