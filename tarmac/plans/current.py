@@ -9,6 +9,8 @@ each flight, or all versions with the time they were valid.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +26,9 @@ LOAD_YEAR = "load_year"
 # repeated keys of a hundred million records, or rows that only share a place would be shuffled in growing numbers.
 PLACES = 1 << 26
 
+# Folders that a task writes to side by side; with more it sorts the rest of its rows by folder.
+OPEN_FOLDERS = 40
+
 
 def latest_per_flight(
     df: DataFrame, key: str = "flight_id", order: str = "loaded_at", within: list[str] | None = None
@@ -70,6 +75,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+@contextmanager
+def folders_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Tables written meanwhile have all folders of a task open at once.
+
+    Otherwise Spark first sorts each task's whole rows by folder, and large tasks spill them to disk.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_FOLDERS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def add_versions(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Append the versions of ``batch`` that the table at ``table`` does not hold yet.
 
@@ -87,7 +107,8 @@ def add_versions(spark: SparkSession, batch: DataFrame, table: str) -> None:
     others = latest_per_flight(others, key="loaded_at", within=["flight_id"])
     if known is not None:
         others = others.join(known, version, "left_anti")
-    fresh.unionByName(others).write.mode("append").partitionBy(LOAD_YEAR).parquet(table)
+    with folders_side_by_side(batch.sparkSession):
+        fresh.unionByName(others).write.mode("append").partitionBy(LOAD_YEAR).parquet(table)
 
 
 def read_versions(spark: SparkSession, table: str) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tarmac import jobs
@@ -150,6 +151,24 @@ def test_versions_after_a_stop_part_way(spark, odd):
     assert _rows(current.read_versions(spark, cut)) == _rows(current.read_versions(spark, whole))
 
 
+def test_versions_are_stored_without_sorting_whole_records(spark, odd, monkeypatch):
+    """The plan of the same write, as an insert, shows the sort by folder that Spark adds where it has to."""
+    plans = []
+    table = os.path.join(_fresh("unsorted"), "planned")
+    spark.sql(f"CREATE TABLE planned_versions (flight_id long, load_year int) USING parquet PARTITIONED BY (load_year) LOCATION '{table}'")
+
+    def insert_plan(writer, path, *args, **kwargs):
+        writer._df.select("flight_id", "load_year").createOrReplaceTempView("written_versions")
+        plans.append(spark.sql("EXPLAIN INSERT INTO planned_versions SELECT * FROM written_versions").first()[0])
+
+    try:
+        monkeypatch.setattr(DataFrameWriter, "parquet", insert_plan)
+        current.add_versions(spark, spark.read.parquet(f"{odd}/ontime_flights.parquet"), f"{table}-stored")
+    finally:
+        spark.sql("DROP TABLE planned_versions")
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort [load_year" not in plans[0]
+
+
 def test_dedupe_and_report(spark, odd):
     path = f"{odd}/ontime_flights.parquet"
     out = jobs.dedupe_repeated_rows(spark, odd)
