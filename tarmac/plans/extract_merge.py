@@ -18,7 +18,7 @@ def merge_csv_extracts(spark: SparkSession, deliveries: str, target: str, glob:
     second run never reads its own results and gives the same tables. Returns the combined table.
     """
     ensure_apart(deliveries, target)
-    rows = drop_unattributed(read_csv_folder(spark, deliveries, FLIGHTS, glob))
+    rows = drop_unattributed(read_csv_folder(spark, deliveries, FLIGHTS, glob, filled=["carrier_delay"]))
     # A few files for each year instead of one from every task.
     rows = rows.hint("rebalance", "year")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(target)

@@ -70,8 +70,8 @@ def read_flights_csv(spark: SparkSession, path: str, declared: T.StructType) ->
     return _typed_from_text(_text_reader(spark).csv(path), declared)
 
 
-def _bound_by_header(names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Put the fields of each file in the order of ``names``, by the file's own header.
+def _bound_by_header(names: list[str], filled: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Put the fields of each file in the order of ``names``, by the file's own header, and drop records without the ``filled`` ones.
 
     A file's records come to one task, in order, so that its first record is its header.
     """
@@ -96,18 +96,22 @@ def _bound_by_header(names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], I
                         again &= pc.equal(pc.utf8_lower(pc.utf8_trim(part.column(place), '\ufeff" ')), name).fill_null(False).to_numpy(zero_copy_only=False)
                 part = part.filter(pa.array(~again))
                 found = [part.column(header.index(n) + 1) if n in header else pa.nulls(part.num_rows, pa.string()) for n in names]
-                yield pa.RecordBatch.from_arrays(found, names)
+                bound = pa.RecordBatch.from_arrays(found, names)
+                for name in filled:
+                    bound = bound.filter(pc.not_equal(bound.column(name), ""))
+                yield bound
 
     return bind
 
 
-def read_csv_folder(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv", most_columns: int | None = None) -> DataFrame:
+def read_csv_folder(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv", most_columns: int | None = None, filled: list[str] | None = None) -> DataFrame:
     """Read every matching file below a delivery folder as one table, binding columns by name.
 
     Each file has a header line, and its columns may come in any order: all files are read in one pass, and each
     task puts the fields of its files in order. Empty fields are null; so is a column that a file does not have.
     Other text stays as it is, with padding, quotes and line breaks. Columns that are not declared are left out.
-    ``most_columns`` bounds the columns of a file; by default twenty more than are declared.
+    ``most_columns`` bounds the columns of a file; by default twenty more than are declared. Records with an empty field
+    in a column of ``filled`` are left out as they are read, before their other fields are converted.
     """
     names = [f.name for f in declared.fields]
     width = (most_columns or len(names) + 20) + 1
@@ -118,7 +122,7 @@ def read_csv_folder(spark: SparkSession, folder: str, declared: T.StructType, gl
         .csv(folder)
     )
     records = records.select(F.col("_metadata.file_path").alias("file"), *records.columns)
-    bound = records.mapInArrow(_bound_by_header(names), ", ".join(f"`{n}` string" for n in names))
+    bound = records.mapInArrow(_bound_by_header(names, filled or []), ", ".join(f"`{n}` string" for n in names))
     return _typed_from_text(bound, declared)
 
 

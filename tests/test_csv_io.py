@@ -158,6 +158,14 @@ def test_files_of_several_layouts_are_read_in_one_pass(spark):
     assert scans == 1
 
 
+def test_records_without_a_needed_field_are_left_out(spark, tmp_path):
+    # Made-up files for the test: an empty field, a quoted empty one, and a file without the column.
+    _write(tmp_path / "a.csv", 'YEAR,CARRIER_DELAY\n2014,0\n2015,\n2016,""\n2017,NA\n')
+    _write(tmp_path / "b.csv", "YEAR\n2018\n")
+    read = read_csv_folder(spark, str(tmp_path), FLIGHTS, filled=["carrier_delay"])
+    assert sorted((r.year, r.carrier_delay) for r in read.collect()) == [(2014, 0.0), (2017, None)]
+
+
 def test_large_tables_are_written_as_several_files(spark, tmp_path, monkeypatch):
     """A file is read by one task, so its records are bounded; every file has the header."""
     monkeypatch.setattr(csv_io, "RECORDS_PER_FILE", 40)
