@@ -36,7 +36,8 @@ def monthly_changes(versions: DataFrame, since: date | None = None) -> DataFrame
     if since is not None:
         touched = told.where(F.col("load_month") >= since)
         told = touched.unionByName(told.where(F.col("load_month") < since).join(touched.select("flight_id"), "flight_id", "left_semi"))
-    last = latest_per_flight(told, key="load_month", within=["flight_id"])
+    # Both steps go through a flight's versions in order, so these are brought together once.
+    last = latest_per_flight(told.repartition("flight_id"), key="load_month", within=["flight_id"])
     before = F.lag("now").over(Window.partitionBy("flight_id").orderBy("load_month"))
     steps = last.withColumn("before", before)
     if since is not None:

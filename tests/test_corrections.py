@@ -29,3 +29,9 @@ def test_load_months_in_any_order_and_twice(spark, odd):
     current = delay_summary(latest_per_flight(flights))
     stored = spark.read.parquet(f"{root}/parts/report")
     assert _rows(stored) == _rows(current.select(stored.columns))
+
+
+def test_versions_of_a_flight_are_brought_together_once(spark, odd):
+    changes = corrections.monthly_changes(spark.read.parquet(f"{odd}/ontime_flights.parquet"))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(flight_id") == 1
