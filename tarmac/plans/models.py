@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import scheduled_hour, trim_key
-from tarmac.plans.current import latest_per_flight
+from tarmac.plans.current import latest_per_flight, split_repeated
 from tarmac.session import checkpoint_root
 
 CATEGORICAL = ["carrier", "origin", "dest"]
@@ -40,7 +40,8 @@ CLASSIFIER_SETTINGS = [
 
 def model_frame(flights: DataFrame) -> DataFrame:
     """Current flights with a known arrival outcome, with booking-time features."""
-    current = latest_per_flight(flights).filter(F.col("arr_del15").isNotNull() & F.col("arr_delay").isNotNull())
+    single, others = split_repeated(flights, ["flight_id"])
+    current = single.unionByName(latest_per_flight(others)).filter(F.col("arr_del15").isNotNull() & F.col("arr_delay").isNotNull())
     return current.select(
         "flight_id",
         "year",
@@ -114,9 +115,21 @@ def _mean_log_loss(p: Column) -> Column:
 
 
 def _fit_late(train: DataFrame, setting: tuple, folder: str | None = None) -> PipelineModel:
+    """Without calendar values and numbers few flights differ, so equal ones are one row weighted by their number."""
     *features, penalty = setting
-    lr = LogisticRegression(featuresCol="features", labelCol="label_late", maxIter=100, regParam=penalty, elasticNetParam=0.0)
-    return _kept(train.sparkSession, Pipeline(stages=[*_feature_stages(*features), lr]).fit(train), folder)
+    categorical, calendar, numeric = features
+    lr = LogisticRegression(featuresCol="features", labelCol="label_late", maxIter=100, elasticNetParam=0.0)
+    if calendar or numeric:
+        return _kept(train.sparkSession, Pipeline(stages=[*_feature_stages(*features), lr.setRegParam(penalty)]).fit(train), folder)
+    # Counted in parts, so that each weight is small beside the total and the fit takes the steps it takes with single rows.
+    part = F.pmod(F.xxhash64("flight_id"), F.lit(4096)).alias("part")
+    counted = train.groupBy(*categorical, "label_late", part).agg(F.count("*").cast("double").alias("weight")).cache()
+    rows, squares = counted.agg(F.sum("weight"), F.sum(F.col("weight") ** 2)).first()
+    # Spark scales the penalty by the features' variance, and its estimate from weighted rows is larger by this factor.
+    lr.setWeightCol("weight").setRegParam(penalty * (rows - squares / rows) / max(rows - 1, 1))
+    model = _kept(train.sparkSession, Pipeline(stages=[*_feature_stages(*features), lr]).fit(counted), folder)
+    counted.unpersist()
+    return model
 
 
 def _score_late(model: PipelineModel, rows: DataFrame) -> DataFrame:

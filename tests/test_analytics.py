@@ -8,6 +8,8 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tarmac import jobs
@@ -33,6 +35,18 @@ def test_classifier_beats_the_prior(spark, flights):
     assert os.path.isdir(os.path.join(folder, "model"))
 
 
+def test_counted_flights_give_the_same_model_as_single_ones(spark):
+    # Made-up flights for the test: three carriers with different shares of late ones.
+    late = (F.pmod("id", F.lit(10)) < F.pmod("id", F.lit(3)) * 2 + 1).cast("double")
+    train = spark.range(60000).select(F.col("id").alias("flight_id"), F.concat(F.lit("C"), F.pmod("id", F.lit(3))).alias("carrier"), late.alias("label_late"))
+    counted = models._fit_late(train, (["carrier"], [], [], 0.05))
+    assert counted.stages[-1].getOrDefault("weightCol") == "weight"
+    plain = LogisticRegression(featuresCol="features", labelCol="label_late", maxIter=100, regParam=0.05)
+    single = Pipeline(stages=[*models._feature_stages(["carrier"], [], []), plain]).fit(train)
+    chances = lambda model: {r.carrier: r.probability[1] for r in model.transform(train.dropDuplicates(["carrier"])).collect()}
+    assert chances(counted) == pytest.approx(chances(single), abs=1e-5)
+
+
 def test_regression_halves_the_error(spark, flights):
     fitted = models.arrival_delay_regression(spark, flights, tempfile.mkdtemp(prefix="tarmac-model-"))
     assert fitted.metrics["rmse"] < 0.5 * fitted.metrics["baseline_rmse"]
