late_flight_patterns: count combinations step by step, and only once

Symptom: tasks spilled to disk while flights were counted for every combination of traits.
Evidence: all 32 combinations of every count were built at once, and twice over, as the comparison of combinations read them again. 10.2 million records in a 4 GB heap spilled 2,587 MB, all but 20 MB of it there.
Fix: traits are added in three steps, and combinations with too few flights are dropped before the next one. The few that stand out are checkpointed before they are compared.
Effect: at 1 GB of input CPU 1839 -> 757 s, shuffle 4.94 -> 1.97 GB, spill 2.97 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 63 -> 10 s, peak JVM execution memory of a task 1020 -> 436 MB; at 6 GB of input CPU 5328 -> 1969 s, shuffle 21.09 -> 9.80 GB, spill 12.68 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 71 -> 10 s, peak JVM execution memory of a task 1120 -> 470 MB; with hot keys, at 1 GB of input CPU 892 -> 666 s, shuffle 4.71 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 940 -> 436 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import flight_date, iso_weekday, scheduled_hour, trim_key
@@ -20,7 +20,9 @@ def late_flight_patterns(current: DataFrame, min_flights: int = 30, min_lift: fl
     the late share of all flights; one that contains another such combination is left out. Traits that are not part of
     a combination are null. A flight with an invalid date or clock has no weekday or hour.
 
-    Flights are first counted for each full set of traits; all shorter combinations are summed from these counts.
+    Flights are first counted for each full set of traits, and these counts summed over the traits that are left open. A
+    combination never has more flights than a part of it, so those with too few are dropped before more traits are added.
+    Needs a checkpoint folder.
     """
     traits = current.where("arr_delay is not null").select(
         trim_key("op_unique_carrier").alias("carrier"),
@@ -31,16 +33,33 @@ def late_flight_patterns(current: DataFrame, min_flights: int = 30, min_lift: fl
         (F.col("arr_delay") >= late).cast("long").alias("late"),
     )
     counts = traits.groupBy(*TRAITS).agg(F.count("*").alias("flights"), F.sum("late").alias("late"))
-    summed = counts.cube(*TRAITS).agg(F.grouping_id().alias("unset"), F.sum("flights").alias("flights"), F.sum("late").alias("late"))
+    overall = counts.agg(F.try_divide(F.sum("late"), F.sum("flights")).alias("overall"))
+
+    def added(sums: DataFrame, *chosen: str) -> DataFrame:
+        """Sums with and without each of these traits; an unknown value is only left open."""
+        for trait in chosen:
+            sums = sums.withColumn(trait, F.explode(F.array_distinct(F.array(trait, F.lit(None)))))
+        return sums.groupBy(*TRAITS).agg(F.sum("flights").alias("flights"), F.sum("late").alias("late"))
+
+    def frequent(sums: DataFrame, *chosen: str) -> DataFrame:
+        """Only the sums that have enough flights with these traits alone."""
+        return sums.withColumn("enough", F.sum("flights").over(Window.partitionBy(*chosen)) >= min_flights).where("enough").drop("enough")
+
+    # The sums of a route are brought together once; the other traits are added where they are.
+    airports = ["origin_airport_id", "dest_airport_id"]
+    summed = frequent(added(counts, *airports), *airports)
+    summed = frequent(added(summed, "carrier"), *airports, "carrier")
+    summed = added(summed, "weekday", "hour").where(F.col("flights") >= min_flights)
+
     # Bit i of ``unset`` is 1 if the combination leaves the i-th trait from the end open.
     bits = {trait: 1 << i for i, trait in enumerate(reversed(TRAITS))}
     nothing = sum(bits.values())
-    known = reduce(lambda a, b: a & b, [F.col(t).isNotNull() | (F.col("unset").bitwiseAND(F.lit(bit)) > 0) for t, bit in bits.items()])
-    overall = counts.agg(F.try_divide(F.sum("late"), F.sum("flights")).alias("overall"))
+    unset = reduce(lambda a, b: a + b, [F.when(F.col(t).isNull(), bit).otherwise(0) for t, bit in bits.items()])
     share = F.col("late") / F.col("flights")
     # One row, the late share of all flights, beside every combination.
-    rated = summed.where(known & (F.col("unset") != nothing) & (F.col("flights") >= min_flights) & (F.col("late") > 0)).crossJoin(F.broadcast(overall))
-    standing_out = rated.withColumns({"late_share": share, "lift": share / F.col("overall")}).where(F.col("lift") >= min_lift)
+    rated = summed.withColumn("unset", unset).where((F.col("unset") != nothing) & (F.col("late") > 0)).crossJoin(F.broadcast(overall))
+    # Few combinations are left, and they are compared with each other.
+    standing_out = rated.withColumns({"late_share": share, "lift": share / F.col("overall")}).where(F.col("lift") >= min_lift).checkpoint()
 
     def key(left_out: int):
         """The combination without some of its traits; all its traits if none are left out."""
