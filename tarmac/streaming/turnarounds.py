@@ -8,6 +8,7 @@ output of a batch overwrites a folder named after it, so a batch that is replaye
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,29 +17,39 @@ from tarmac.operators.reports import LATE_MINUTES
 from tarmac.plans.current import add_versions, latest_per_flight, path_exists, read_versions
 from tarmac.streaming.running import flight_stream, run_to_completion
 
-_FIELDS = "flight_id loaded_at year month day_of_month tail_num cancelled origin_airport_id dest_airport_id crs_dep_time crs_arr_time arr_delay".split()
 _WARNINGS = "arriving_flight_id long, departing_flight_id long, tail_num string, airport_id int, ground_minutes double"
 
 
-def turnarounds_at_risk(current: DataFrame, longest: int = 180, needed: int = 30) -> DataFrame:
-    """Turnarounds of at most ``longest`` planned minutes with under ``needed`` minutes left after a late arrival.
+def planned_minutes(flights: DataFrame) -> DataFrame:
+    """What turnarounds are found from, with the minutes that each flight is planned to depart and arrive at.
 
-    Pass one record per flight. Arrivals meet departures by aircraft, airport and a time slot as long as the longest
-    turnaround, so only flights within two slots are compared.
+    They are null if the flight is cancelled or has an invalid date or clock.
     """
     date = flight_date("year", "month", "day_of_month")
     to_minute = lambda clock: F.unix_date(date) * F.lit(1440) + F.col(clock) - F.floor(F.col(clock) / 100) * 40
     next_day = F.when(F.col("crs_arr_time") < F.col("crs_dep_time"), 1440).otherwise(0)
-    flown = current.where((F.col("cancelled") == 0) & F.col("tail_num").isNotNull() & date.isNotNull() & hhmm_valid("crs_dep_time") & hhmm_valid("crs_arr_time"))
+    flown = (F.col("cancelled") == 0) & hhmm_valid("crs_dep_time") & hhmm_valid("crs_arr_time")
+    return flights.select(
+        "flight_id", "loaded_at", "tail_num", "origin_airport_id", "dest_airport_id", "arr_delay",
+        F.when(flown, to_minute("crs_dep_time")).alias("departs"), F.when(flown, to_minute("crs_arr_time") + next_day).alias("arrives"),
+    )
+
+
+def turnarounds_at_risk(current: DataFrame, longest: int = 180, needed: int = 30) -> DataFrame:
+    """Turnarounds of at most ``longest`` planned minutes with under ``needed`` minutes left after a late arrival.
+
+    Pass one record per flight, with its ``planned_minutes``. Arrivals meet departures by aircraft, airport and a time slot
+    as long as the longest turnaround, so only flights within two slots are compared.
+    """
+    flown = current.where("tail_num is not null and departs is not null")
     width = longest + 1
     arrivals = flown.where(F.col("arr_delay") >= LATE_MINUTES).select(
-        F.col("flight_id").alias("arriving_flight_id"), "tail_num", F.col("dest_airport_id").alias("airport_id"),
-        (to_minute("crs_arr_time") + next_day).alias("arrives"), "arr_delay",
+        F.col("flight_id").alias("arriving_flight_id"), "tail_num", F.col("dest_airport_id").alias("airport_id"), "arrives", "arr_delay"
     )
     slot = F.floor(F.col("arrives") / width)
     arrivals = arrivals.withColumn("slot", F.explode(F.array(slot, slot + 1)))
     departures = flown.select(
-        F.col("flight_id").alias("departing_flight_id"), "tail_num", F.col("origin_airport_id").alias("airport_id"), to_minute("crs_dep_time").alias("departs")
+        F.col("flight_id").alias("departing_flight_id"), "tail_num", F.col("origin_airport_id").alias("airport_id"), "departs"
     ).withColumn("slot", F.floor(F.col("departs") / width))
     planned = F.col("departs") - F.col("arrives")
     left = (planned - F.col("arr_delay")).cast("double")
@@ -50,14 +61,17 @@ def turnarounds_at_risk(current: DataFrame, longest: int = 180, needed: int = 30
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> None:
     """Add one micro-batch of flight records and renew the warnings of the aircraft it concerns."""
     add_versions(spark, batch, f"{folder}/versions")
-    versions = read_versions(spark, f"{folder}/versions").select(*_FIELDS)
+    versions = planned_minutes(read_versions(spark, f"{folder}/versions"))
     concerned = versions.join(batch.select("flight_id"), "flight_id", "left_semi").where("tail_num is not null").select("tail_num").distinct()
     concerned.write.mode("overwrite").parquet(f"{folder}/aircraft/batch={batch_id}")
     aircraft = spark.read.schema("tail_num string").parquet(f"{folder}/aircraft/batch={batch_id}")
     # Flights that any delivery gives to these aircraft, each with all of its versions.
     flights = versions.join(aircraft, "tail_num", "left_semi").select("flight_id")
     current = latest_per_flight(versions.join(flights, "flight_id", "left_semi")).join(aircraft, "tail_num", "left_semi")
+    # Arrivals and departures are both taken from these flights.
+    current = current.persist(StorageLevel.DISK_ONLY)
     turnarounds_at_risk(current).write.mode("overwrite").parquet(f"{folder}/warnings/batch={batch_id}")
+    current.unpersist()
 
 
 def read_warnings(spark: SparkSession, folder: str) -> DataFrame:

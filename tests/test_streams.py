@@ -94,6 +94,36 @@ def test_ingest_of_a_file_delivered_twice_with_other_columns(spark):
     assert [r.line_id for r in ingest.read_ingested(spark, f"{root}/state", "quarantine").collect()] == [12]
 
 
+def test_arrivals_and_departures_share_one_search_for_current_flights(spark, odd, monkeypatch):
+    find, plans, given = turnarounds.turnarounds_at_risk, [], []
+
+    def watched(current):
+        found = find(current)
+        given.append(current)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        return found
+
+    monkeypatch.setattr(turnarounds, "turnarounds_at_risk", watched)
+    root = tempfile.mkdtemp(prefix="tarmac-turnarounds-")
+    turnarounds.run_turnaround_warnings(spark, f"{odd}/ontime_flights.parquet", root)
+    assert plans and all(plan.count("InMemoryRelation") == 2 for plan in plans)
+    # Nothing is kept after the batch.
+    assert not any(current.storageLevel.useDisk for current in given)
+
+
+def test_flights_without_planned_times_cause_no_warnings(spark):
+    """Made-up flights of one aircraft: each arrival is late for the departure from airport 2."""
+    fields = "flight_id long, loaded_at timestamp, year int, month int, day_of_month int, tail_num string, cancelled double, origin_airport_id int, dest_airport_id int, crs_dep_time int, crs_arr_time int, arr_delay double"
+    arrival = lambda number, tail="N1", day=1, cancelled=0.0, clock=900: (number, None, 2019, 2, day, tail, cancelled, 1, 2, 800, clock, 40.0)
+    rows = [
+        arrival(1), arrival(2, tail=None), arrival(3, day=30), arrival(4, cancelled=1.0), arrival(5, cancelled=None), arrival(6, clock=875), arrival(7, clock=None),
+        (8, None, 2019, 2, 1, "N1", 0.0, 2, 3, 930, 1100, None), (9, None, 2019, 2, 1, None, 0.0, 2, 3, 930, 1100, None),
+    ]
+    found = turnarounds.turnarounds_at_risk(turnarounds.planned_minutes(spark.createDataFrame(rows, fields)))
+    assert [tuple(r) for r in found.collect()] == [(1, 8, "N1", 2, -10.0)]
+    assert turnarounds.turnarounds_at_risk(turnarounds.planned_minutes(spark.createDataFrame([], fields))).count() == 0
+
+
 def test_warnings_are_withdrawn_by_later_deliveries(spark, odd):
     root = tempfile.mkdtemp(prefix="tarmac-turnarounds-")
     source = f"{root}/incoming"
